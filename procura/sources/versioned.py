@@ -1,0 +1,109 @@
+"""Versioned Parquet tables with atomic commits.
+
+Plain Parquet folders cannot be replaced or upserted safely: a reader may
+see half-written files and a stopped job leaves partial output.  A versioned
+table keeps each written state in its own data folder and publishes it by
+writing a one-row commit record afterwards.  Readers take the newest commit,
+so a job stopped between writing and committing leaves the table unchanged,
+and a replay of the same step is recognised by its step id.  Commit records
+also carry the job's high-water marks, so incremental jobs restart where the
+last committed run ended.  Nothing is ever deleted; earlier versions stay
+readable for audits.
+
+Layout under the table root::
+
+    data/<run id>/part-*.parquet     one folder per written version
+    _commits/<n>/part-*.parquet      one row per committed version
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("data_folder", T.StringType()),
+        T.StructField("step", T.StringType()),
+        T.StructField("marks", T.StringType()),
+    ]
+)
+
+
+@dataclass
+class Commit:
+    version: int
+    data_folder: str | None
+    step: str | None
+    marks: dict = field(default_factory=dict)
+
+
+def _commits_path(root: str) -> str:
+    return f"{root.rstrip('/')}/_commits"
+
+
+def last_commit(spark: SparkSession, root: str) -> Commit:
+    """The newest commit of the table at ``root``; version 0 when none."""
+    try:
+        commits = (
+            spark.read.schema(COMMIT_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .parquet(_commits_path(root))
+        )
+        row = (
+            commits.orderBy(F.col("version").desc())
+            .select("version", "data_folder", "step", "marks")
+            .first()
+        )
+    except AnalysisException:
+        row = None
+    if row is None:
+        return Commit(0, None, None, {})
+    return Commit(row.version, row.data_folder, row.step, json.loads(row.marks or "{}"))
+
+
+def read_version(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The committed content of the table, or None when nothing is committed."""
+    commit = last_commit(spark, root)
+    if commit.data_folder is None:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(commit.data_folder)
+
+
+def write_version(
+    df: DataFrame,
+    root: str,
+    step: str | None = None,
+    marks: dict | None = None,
+    partition_by: list[str] | None = None,
+) -> Commit:
+    """Write ``df`` as the next version of the table and commit it.
+
+    The data goes to a new folder first; only then is the commit record
+    written.  Two writers racing for the same version conflict on the commit
+    folder, and the loser fails instead of overwriting.
+    """
+    spark = df.sparkSession
+    previous = last_commit(spark, root)
+    data_folder = f"{root.rstrip('/')}/data/{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(data_folder)
+    commit = Commit(previous.version + 1, data_folder, step, marks or {})
+    record = spark.createDataFrame(
+        [(commit.version, data_folder, step, json.dumps(commit.marks, sort_keys=True))],
+        COMMIT_SCHEMA,
+    )
+    record.coalesce(1).write.mode("errorifexists").parquet(
+        f"{_commits_path(root)}/{commit.version:012d}"
+    )
+    return commit
