@@ -80,14 +80,28 @@ def first_invoices(invoice_header: DataFrame) -> DataFrame:
     )
 
 
-def unique_invoices(invoice_header: DataFrame) -> DataFrame:
-    """One row per ``invoice_id`` (rows sharing it are identical)."""
-    return invoice_header.dropDuplicates(["invoice_id"])
+def _unique_by_key(df: DataFrame, key: list[str], columns: tuple) -> DataFrame:
+    """One row per ``key``, keeping ``key`` and ``columns`` (all when none).
+
+    Rows that share a key are identical copies in the extracts, so a plain
+    ``distinct`` over the needed columns is a deduplication by key.  Unlike
+    a keyed ``dropDuplicates`` it runs as a hash aggregate, and the unused
+    columns are never read.
+    """
+    if columns:
+        keep = key + [c for c in columns if c not in key]
+        df = df.select(*keep)
+    return df.distinct()
+
+
+def unique_invoices(invoice_header: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``invoice_id`` with ``columns`` (rows sharing it are identical)."""
+    return _unique_by_key(invoice_header, ["invoice_id"], columns)
 
 
-def unique_movements(goods_receipt: DataFrame) -> DataFrame:
-    """One row per movement (``receipt_id``, ``receipt_line``)."""
-    return goods_receipt.dropDuplicates(["receipt_id", "receipt_line"])
+def unique_movements(goods_receipt: DataFrame, *columns: str) -> DataFrame:
+    """One row per movement (``receipt_id``, ``receipt_line``) with ``columns``."""
+    return _unique_by_key(goods_receipt, ["receipt_id", "receipt_line"], columns)
 
 
 def key_flag(df: DataFrame, keys: list[str], flag: str) -> DataFrame:

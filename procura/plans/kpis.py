@@ -46,7 +46,7 @@ def summarize(ex: Extracts) -> DataFrame:
     )
     items = D.unique_items(ex.po_item).agg(F.count(F.lit(1)).alias("n_items"))
     flow = D.flow_lines(ex.po_header, ex.po_item, ex.goods_receipt).agg(*_delivery_stats())
-    invoiced = D.unique_invoices(ex.invoice_header).agg(
+    invoiced = D.unique_invoices(ex.invoice_header, "invoice_amount").agg(
         C.money_total("invoice_amount").alias("invoiced_amount")
     )
     row = _rates(merge_one_row(headers, items, flow, invoiced))
@@ -153,7 +153,7 @@ def monthly(ex: Extracts) -> DataFrame:
     )
     per_line = _rates(lines.groupBy("month").agg(*_delivery_stats()))
     invoiced = (
-        D.unique_invoices(ex.invoice_header)
+        D.unique_invoices(ex.invoice_header, "po_id", "invoice_amount")
         .join(hv.select("po_id", "month"), "po_id", "inner")
         .groupBy("month")
         .agg(C.money_total("invoice_amount").alias("invoiced"))

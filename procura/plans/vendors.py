@@ -146,7 +146,7 @@ def exposure_by_vendor(ex: Extracts) -> DataFrame:
     """Ordered value, invoiced amount, exposure and uninvoiced orders per vendor."""
     hv = D.headers_with_values(ex.po_header, ex.po_item).filter(F.col("vendor_id").isNotNull())
     invoiced = (
-        D.unique_invoices(ex.invoice_header)
+        D.unique_invoices(ex.invoice_header, "po_id", "invoice_amount")
         .filter(F.col("po_id").isNotNull())
         .groupBy("po_id")
         .agg(F.sum("invoice_amount").alias("_invoiced"))
@@ -222,7 +222,7 @@ def distinct_materials_per_vendor(spark: SparkSession, folder: str) -> DataFrame
 def reversal_rates(ex: Extracts) -> DataFrame:
     """Receipts, reversals, reversed quantity and reversal rate per vendor."""
     hdr = D.current_headers(ex.po_header).select("po_id", "vendor_id").filter(F.col("vendor_id").isNotNull())
-    moves = D.unique_movements(ex.goods_receipt).join(hdr, "po_id")
+    moves = D.unique_movements(ex.goods_receipt, "po_id", "movement_type", "quantity").join(hdr, "po_id")
     is_in = F.col("movement_type") == "101"
     is_out = F.col("movement_type") == "102"
     out = moves.groupBy("vendor_id").agg(
@@ -262,7 +262,7 @@ def gr_ir_balance(ex: Extracts) -> DataFrame:
     )
     sign = F.when(F.col("movement_type") == "101", 1).when(F.col("movement_type") == "102", -1)
     received = (
-        D.unique_movements(ex.goods_receipt)
+        D.unique_movements(ex.goods_receipt, "po_id", "item_no", "movement_type", "quantity", "receipt_date")
         .filter(sign.isNotNull())
         .join(prices, ["po_id", "item_no"])
         .join(hdr, "po_id")
@@ -270,7 +270,7 @@ def gr_ir_balance(ex: Extracts) -> DataFrame:
         .agg(F.sum(sign * F.col("quantity") * F.col("unit_price")).cast(MONEY_TOTAL).alias("received"))
     )
     invoiced = (
-        D.unique_invoices(ex.invoice_header)
+        D.unique_invoices(ex.invoice_header, "po_id", "posting_date", "invoice_amount")
         .select("po_id", "posting_date", "invoice_amount")
         .join(hdr, "po_id")
         .groupBy("vendor_id", C.month_index("posting_date").alias("midx"))
