@@ -20,12 +20,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from procura.session import shared_folder
+
 
 def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
     """(``left``, ``component_id``) for every left vertex with an edge.
 
     ``edges`` holds non-null ``left`` and ``right`` columns; repeats are fine.
     """
+    shared_folder(edges.sparkSession)
     pairs = edges.select(left, right).distinct().checkpoint()
     labels = pairs.groupBy(left).agg(F.min(left).alias("label")).checkpoint()
     for _ in range(max_rounds):

@@ -35,20 +35,19 @@ def build_session(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide work folder: ``spark.checkpoint.dir``.
 
-    Jobs keep checkpoints, stream state and intermediate tables there, since
-    it is reachable from every executor.  The setting must be present.
+    Jobs keep checkpoints, stream state and written tables there, since it is
+    reachable from every executor.  When the setting is absent, the session's
+    warehouse folder (the shared home of managed tables) is used instead.
+    ``DataFrame.checkpoint`` is pointed at the same place.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach"
-        )
-    spark.sparkContext.setCheckpointDir(folder)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = f"{warehouse.rstrip('/')}/procura_work"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{folder.rstrip('/')}/checkpoints")
     return folder.rstrip("/")
 
 
