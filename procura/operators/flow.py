@@ -35,19 +35,41 @@ def build_flow(
     bulk_prefix: str = "RM",
 ) -> DataFrame:
     """The document flow with the columns of :data:`FLOW_COLUMNS`."""
-    hdr = D.current_headers(po_header).select(
+    return assemble_flow(
+        D.current_headers(po_header),
+        po_item,
+        D.line_receipt_dates(goods_receipt),
+        D.first_invoices(invoice_header),
+        sla_days, at_risk_days, bulk_prefix,
+    )
+
+
+def assemble_flow(
+    headers: DataFrame,
+    po_item: DataFrame,
+    receipt_dates: DataFrame,
+    invoices: DataFrame,
+    sla_days: int = C.ON_TIME_DAYS,
+    at_risk_days: int = C.AT_RISK_DAYS,
+    bulk_prefix: str = "RM",
+) -> DataFrame:
+    """The flow from prepared parts.
+
+    ``headers`` holds one current header per order, ``receipt_dates`` one
+    ``gr_date`` per line and ``invoices`` one first invoice per order, so the
+    same code serves a full build and an incremental refresh of a few orders.
+    """
+    hdr = headers.select(
         "po_id", "vendor_id", "purch_org", F.col("plant").alias("plant_hdr"),
         "doc_type", "order_date", "currency",
     )
     items = D.valued_items(po_item).withColumnRenamed("plant", "plant_itm")
     values = D.order_values(items).select("po_id", "po_value")
-    invoices = D.first_invoices(invoice_header).select(
-        "po_id", "invoice_date", "invoice_amount", "invoice_status"
-    )
+    invoices = invoices.select("po_id", "invoice_date", "invoice_amount", "invoice_status")
     flow = (
         hdr.join(items, "po_id", "inner")
         .join(values, "po_id", "left")
-        .join(D.line_receipt_dates(goods_receipt), ["po_id", "item_no"], "left")
+        .join(receipt_dates.select("po_id", "item_no", "gr_date"), ["po_id", "item_no"], "left")
         .join(invoices, "po_id", "left")
     )
     lead = C.days_between("gr_date", "order_date")

@@ -69,13 +69,44 @@ def last_commit(spark: SparkSession, root: str) -> Commit:
     return Commit(row.version, row.data_folder, row.step, json.loads(row.marks or "{}"))
 
 
-def read_version(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The committed content of the table, or None when nothing is committed."""
+def read_version(spark: SparkSession, root: str, schema: T.StructType | None = None,
+                 part: str | None = None) -> DataFrame | None:
+    """The committed content of the table (or of one ``part`` of a bundle),
+    or None when nothing is committed."""
     commit = last_commit(spark, root)
     if commit.data_folder is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(commit.data_folder)
+    path = commit.data_folder if part is None else f"{commit.data_folder}/{part}"
+    return reader.parquet(path)
+
+
+def _commit(spark: SparkSession, root: str, previous: Commit, data_folder: str,
+            step: str | None, marks: dict | None) -> Commit:
+    commit = Commit(previous.version + 1, data_folder, step, marks or {})
+    record = spark.createDataFrame(
+        [(commit.version, data_folder, step, json.dumps(commit.marks, sort_keys=True))],
+        COMMIT_SCHEMA,
+    )
+    record.coalesce(1).write.mode("errorifexists").parquet(
+        f"{_commits_path(root)}/{commit.version:012d}"
+    )
+    return commit
+
+
+def write_bundle(tables: dict[str, DataFrame], root: str, step: str | None = None,
+                 marks: dict | None = None) -> Commit:
+    """Write several tables as one version and commit them together.
+
+    Each table goes to ``<data folder>/<name>``; readers ask for a part with
+    :func:`read_version`.  Either all parts of a version are visible or none.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    previous = last_commit(spark, root)
+    data_folder = f"{root.rstrip('/')}/data/{uuid.uuid4().hex}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{data_folder}/{name}")
+    return _commit(spark, root, previous, data_folder, step, marks)
 
 
 def write_version(
@@ -98,12 +129,4 @@ def write_version(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(data_folder)
-    commit = Commit(previous.version + 1, data_folder, step, marks or {})
-    record = spark.createDataFrame(
-        [(commit.version, data_folder, step, json.dumps(commit.marks, sort_keys=True))],
-        COMMIT_SCHEMA,
-    )
-    record.coalesce(1).write.mode("errorifexists").parquet(
-        f"{_commits_path(root)}/{commit.version:012d}"
-    )
-    return commit
+    return _commit(spark, root, previous, data_folder, step, marks)
