@@ -155,6 +155,9 @@ def refresh_flow(ex: Extracts, table_root: str, upto=None) -> versioned.Commit:
         .filter(F.col("po_id").isNotNull())
         .distinct()
     )
+    # Each state feeds both its own table and the recomputed flow rows, so
+    # it is computed once for the run.
+    kept = [headers.persist(), receipts.persist(), invoices.persist(), touched.persist()]
     fresh_rows = assemble_flow(
         headers.join(touched, "po_id", "left_semi"),
         ex.po_item.join(touched, "po_id", "left_semi"),
@@ -165,10 +168,14 @@ def refresh_flow(ex: Extracts, table_root: str, upto=None) -> versioned.Commit:
     flow = fresh_rows if old_flow is None else (
         old_flow.join(touched, "po_id", "left_anti").select(*FLOW_COLUMNS).unionByName(fresh_rows)
     )
-    return versioned.write_bundle(
-        {"headers": headers, "receipts": receipts, "invoices": invoices, "flow": flow},
-        table_root, step="refresh", marks=marks,
-    )
+    try:
+        return versioned.write_bundle(
+            {"headers": headers, "receipts": receipts, "invoices": invoices, "flow": flow},
+            table_root, step="refresh", marks=marks,
+        )
+    finally:
+        for df in kept:
+            df.unpersist()
 
 
 def read_flow(spark: SparkSession, table_root: str) -> DataFrame:
@@ -177,7 +184,7 @@ def read_flow(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def incremental_flow_refresh(spark: SparkSession, folder: str, table_root: str | None = None,
-                             runs: int = 3) -> DataFrame:
+                             runs: int = 2) -> DataFrame:
     """Refresh the flow table in ``runs`` runs over the extracts' arrival span.
 
     Each run but the last takes the rows that had arrived by an evenly spaced

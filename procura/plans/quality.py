@@ -131,7 +131,9 @@ def extract_validation(spark: SparkSession, folder: str, log_root: str | None =
     Every extract is read with its declared schema, so a missing column
     fails the load at once.
     """
-    ex = load_extracts(spark, folder)
+    ex = load_extracts(spark, folder, strict=True)
+    for name in VALIDATION_RULES:
+        getattr(ex, name)
     root = log_root or f"{shared_folder(spark)}/procura/tables/load_log"
     return write_load_log(validate(ex), root)
 

@@ -31,9 +31,16 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "extract") -> DataF
     )
 
 
-def read_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one Parquet extract and conform it to ``schema``."""
-    return conform(spark.read.parquet(path), schema, path)
+def read_extract(spark: SparkSession, path: str, schema: T.StructType, strict: bool = False) -> DataFrame:
+    """Read one Parquet extract with its declared schema.
+
+    By default the schema is handed to the reader, so no file footer is read
+    while planning.  With ``strict`` the files' own schema is read first and
+    a missing column fails the load (:class:`MissingColumnsError`).
+    """
+    if strict:
+        return conform(spark.read.parquet(path), schema, path)
+    return spark.read.schema(schema).parquet(path)
 
 
 class Extracts:
@@ -44,9 +51,11 @@ class Extracts:
     extracts come from a catalog: ``Extracts(spark, po_header=df, ...)``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str | None = None, strict: bool = False,
+                 **tables: DataFrame):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
+        self.strict = strict
         for name, df in tables.items():
             if name not in schemas.EXTRACTS:
                 raise KeyError(f"unknown extract {name}")
@@ -56,7 +65,7 @@ class Extracts:
         if self.folder is None:
             raise KeyError(f"extract {name} was not given")
         return read_extract(
-            self.spark, f"{self.folder}/{name}.parquet", schemas.EXTRACTS[name]
+            self.spark, f"{self.folder}/{name}.parquet", schemas.EXTRACTS[name], self.strict
         )
 
     @cached_property
@@ -90,11 +99,11 @@ class Extracts:
             for name in schemas.EXTRACTS
             if name in tables or name in self.__dict__ or self.folder
         }
-        out = Extracts(self.spark, self.folder)
+        out = Extracts(self.spark, self.folder, self.strict)
         out.__dict__.update(merged)
         return out
 
 
-def load_extracts(spark: SparkSession, folder: str) -> Extracts:
+def load_extracts(spark: SparkSession, folder: str, strict: bool = False) -> Extracts:
     """The extracts stored as ``<folder>/<name>.parquet``."""
-    return Extracts(spark, folder)
+    return Extracts(spark, folder, strict)

@@ -10,14 +10,9 @@ content.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from procura.operators import documents as D
 from procura.plans.matching import PO_MATCH_STATUS_SQL
@@ -207,58 +202,51 @@ def streaming_match_status(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- vendor spend as header versions arrive ----------------------------------------------
 
-ASSIGNMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("po_id", T.LongType()),
-        T.StructField("old_vendor", T.LongType()),
-        T.StructField("new_vendor", T.LongType()),
-    ]
-)
-ASSIGNMENT_STATE = T.StructType(
-    [T.StructField("changed_at", T.TimestampType()), T.StructField("vendor_id", T.LongType())]
-)
-
 
-def _reassign(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: when a newer header version arrives, emit (old, new) vendor.
+def vendor_moves(versions: DataFrame) -> DataFrame:
+    """Per order touched in a micro-batch: its vendor before and after the batch.
 
-    The state is the newest version seen: its time and vendor.  Versions
-    older than the state change nothing.
+    ``versions`` holds, per order, every header version seen so far as
+    (changed_at, vendor_id, arrived_at), where ``arrived_at`` is the
+    timestamp of the micro-batch that delivered it.  Versions of the latest
+    micro-batch are new; the newest version by ``changed_at`` among the
+    earlier ones gives the old vendor, among all of them the new vendor.
     """
-    frame = pd.concat(list(batches), ignore_index=True)
-    newest = frame.loc[frame["changed_at"].idxmax()]
-    if state.exists:
-        seen_at, old_vendor = state.get
-        if pd.Timestamp(newest["changed_at"]) <= pd.Timestamp(seen_at):
-            return
-    else:
-        old_vendor = None
-    new_vendor = None if pd.isna(newest["vendor_id"]) else int(newest["vendor_id"])
-    state.update((newest["changed_at"].to_pydatetime(), new_vendor))
-    if old_vendor != new_vendor:
-        yield pd.DataFrame({"po_id": [int(key[0])], "old_vendor": [old_vendor], "new_vendor": [new_vendor]},
-                           dtype="Int64")
+    arrived = F.array_max(F.transform("versions", lambda v: v["arrived_at"]))
+    earlier = F.filter("versions", lambda v: v["arrived_at"] < arrived)
+    old = F.array_max(earlier)
+    new = F.array_max(F.col("versions"))
+    return versions.select(
+        "po_id",
+        F.when(F.size(earlier) > 0, old["vendor_id"]).alias("old_vendor"),
+        new["vendor_id"].alias("new_vendor"),
+        (F.size(earlier) > 0).alias("_seen_before"),
+    ).filter(~F.col("_seen_before") | ~F.col("old_vendor").eqNullSafe(F.col("new_vendor"))).drop("_seen_before")
 
 
 def vendor_spend_job(spark: SparkSession, landing: str, po_item: DataFrame, table_root: str,
                      checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Keep ordered spend per vendor as header versions stream in.
 
-    A stateful step keyed by order keeps each order's newest version and
-    emits a move whenever the order's vendor changes.  Each micro-batch
-    turns moves into signed spend and order-count deltas (order values come
-    from the order-line table) and adds them to the vendor table.
+    The per-order state is a streaming aggregation: the set of versions seen
+    (change time, vendor, micro-batch time), a handful per order, kept in the
+    state store.  Each micro-batch emits the orders it touched; their vendor
+    before and after the batch become signed spend and order-count deltas
+    (order values come from the order-line table) that are added to the
+    vendor table.  Everything runs as built-in expressions.
     """
-    headers = stream_extract(spark, landing, "po_header").select("po_id", "vendor_id", "changed_at").filter(
-        F.col("po_id").isNotNull()
+    headers = (
+        stream_extract(spark, landing, "po_header")
+        .filter(F.col("po_id").isNotNull())
+        .withColumn("arrived_at", F.current_timestamp())
     )
-    moves = headers.groupBy("po_id").applyInPandasWithState(
-        _reassign, ASSIGNMENT_SCHEMA, ASSIGNMENT_STATE, "append", GroupStateTimeout.NoTimeout
+    versions = headers.groupBy("po_id").agg(
+        F.collect_set(F.struct("changed_at", "vendor_id", "arrived_at")).alias("versions")
     )
     values = D.order_values(D.valued_items(po_item)).select("po_id", "po_value")
 
     def add(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        valued = batch.join(values, "po_id", "left").withColumn(
+        valued = vendor_moves(batch).join(values, "po_id", "left").withColumn(
             "v", F.coalesce(F.col("po_value"), F.lit(0)).cast(MONEY_TOTAL)
         )
         gains = valued.filter(F.col("new_vendor").isNotNull()).select(
@@ -274,7 +262,7 @@ def vendor_spend_job(spark: SparkSession, landing: str, po_item: DataFrame, tabl
             F.sum("spend").cast(MONEY_TOTAL).alias("spend"), F.sum("n_pos").cast("long").alias("n_pos")
         )
 
-    return _start(moves, checkpoint, trigger_once, mode="append", foreach_batch=keyed_sink(table_root, add))
+    return _start(versions, checkpoint, trigger_once, mode="update", foreach_batch=keyed_sink(table_root, add))
 
 
 def read_vendor_spend(spark: SparkSession, table_root: str) -> DataFrame:
