@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from procura.functions import columns as C
 from procura.operators import documents as D
+from procura.session import shared_folder
 from procura.sources.extracts import Extracts, load_extracts
 
 # Lines ordered before this date train the lead-time model; later ones test it.
@@ -145,13 +146,16 @@ def receipt_likelihood(ex: Extracts, within_days: int = 30, split: dt.date = LEA
     vendor_rate = train.groupBy("vendor_id").agg(
         ((F.sum("label") + F.lit(prior * overall)) / (F.count(F.lit(1)) + F.lit(prior))).alias("vendor_rate")
     )
+    # Fitting passes over the features several times; a reliable checkpoint
+    # in the shared folder runs the joins once and cuts the lineage.
+    shared_folder(ex.spark)
     feats = orders.join(vendor_rate, "vendor_id", "left").withColumns(
         {
             "vendor_rate": F.coalesce("vendor_rate", F.lit(overall)),
             "doc_type": F.coalesce("doc_type", F.lit("?")),
             "plant": F.coalesce("plant", F.lit("?")),
         }
-    )
+    ).checkpoint()
     stages = [
         StringIndexer(inputCols=["doc_type", "plant"], outputCols=["_dt", "_pl"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["_dt", "_pl"], outputCols=["_dt_v", "_pl_v"], handleInvalid="keep"),
@@ -159,7 +163,7 @@ def receipt_likelihood(ex: Extracts, within_days: int = 30, split: dt.date = LEA
             inputCols=["_dt_v", "_pl_v", "n_lines", "log_value", "month_of_year", "vendor_rate"],
             outputCol="features",
         ),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
     ]
     training = feats.filter(F.col("label").isNotNull() & (F.col("order_date") < F.lit(split).cast("date")))
     scored = Pipeline(stages=stages).fit(training).transform(feats)
@@ -223,7 +227,8 @@ def segments(ex: Extracts, k: int = 4, seed: int = 11) -> DataFrame:
     Missing features (no deliveries, no invoices) are filled with the
     feature's mean over vendors before scaling.
     """
-    feats = vendor_features(ex)
+    shared_folder(ex.spark)
+    feats = vendor_features(ex).checkpoint()
     means = feats.agg(*[F.avg(c).alias(c) for c in SEGMENT_FEATURES]).first().asDict()
     filled = feats.fillna({c: float(means[c] or 0.0) for c in SEGMENT_FEATURES})
     pipeline = Pipeline(
