@@ -39,8 +39,14 @@ def current_headers(po_header: DataFrame) -> DataFrame:
 
 
 def unique_items(po_item: DataFrame) -> DataFrame:
-    """Order lines with exact repeats removed."""
-    return po_item.distinct()
+    """Order lines with exact repeats removed, hash-partitioned by ``po_id``.
+
+    Partitioning by the order key first lets the deduplication, the order
+    totals and every join on ``po_id`` reuse one shuffle of the lines
+    instead of shuffling them again for each.  Lines without an order key
+    belong to no order and are dropped here.
+    """
+    return po_item.filter(F.col("po_id").isNotNull()).repartition("po_id").distinct()
 
 
 def valued_items(po_item: DataFrame) -> DataFrame:

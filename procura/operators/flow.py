@@ -66,11 +66,14 @@ def assemble_flow(
     items = D.valued_items(po_item).withColumnRenamed("plant", "plant_itm")
     values = D.order_values(items).select("po_id", "po_value")
     invoices = invoices.select("po_id", "invoice_date", "invoice_amount", "invoice_status")
+    # All joins on po_id first: they share the lines' partitioning by order.
+    # The receipt join on (po_id, item_no) comes last, so the lines are
+    # shuffled once more at most.
     flow = (
         hdr.join(items, "po_id", "inner")
         .join(values, "po_id", "left")
-        .join(receipt_dates.select("po_id", "item_no", "gr_date"), ["po_id", "item_no"], "left")
         .join(invoices, "po_id", "left")
+        .join(receipt_dates.select("po_id", "item_no", "gr_date"), ["po_id", "item_no"], "left")
     )
     lead = C.days_between("gr_date", "order_date")
     flow = flow.withColumns(
