@@ -8,6 +8,8 @@ invoice amounts repeat on every line.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from procura.functions import columns as C
 from procura.operators import documents as D
 from procura.operators.combine import merge_one_row
 from procura.plans.common_sql import with_documents
+from procura.session import shared_folder
 from procura.sources.extracts import Extracts, load_extracts
 from procura.sources.schemas import MONEY_TOTAL
 
@@ -62,10 +65,23 @@ def summarize(ex: Extracts) -> DataFrame:
     )
 
 
-def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+def write_summary(summary: DataFrame, results_folder: str) -> DataFrame:
+    """Write the one-row summary as a new run under ``results_folder``.
+
+    Each run gets its own folder, so earlier summaries stay; the returned
+    DataFrame reads the written row back.
+    """
+    path = f"{results_folder.rstrip('/')}/kpi_summary/run_id={uuid.uuid4().hex}"
+    summary.coalesce(1).write.mode("errorifexists").parquet(path)
+    return summary.sparkSession.read.parquet(path)
+
+
+def kpi_summary(spark: SparkSession, folder: str, results_folder: str | None = None) -> DataFrame:
     """One row: n_pos, n_items, gr_rate, avg_lead_time, on_time_rate,
-    total_po_value, invoiced_amount and open_exposure."""
-    return summarize(load_extracts(spark, folder))
+    total_po_value, invoiced_amount and open_exposure, written to the results
+    folder (by default ``results`` under the shared folder)."""
+    root = results_folder or f"{shared_folder(spark)}/procura/results"
+    return write_summary(summarize(load_extracts(spark, folder)), root)
 
 
 KPI_SUMMARY_SQL = with_documents(
@@ -124,7 +140,7 @@ def report_rows(kpis: DataFrame) -> DataFrame:
 
 def kpi_report(spark: SparkSession, folder: str) -> DataFrame:
     """The KPI summary as labelled display text, one row per KPI."""
-    return report_rows(kpi_summary(spark, folder))
+    return report_rows(summarize(load_extracts(spark, folder)))
 
 
 KPI_REPORT_SQL = (
