@@ -19,14 +19,3 @@ def merge_one_row(*frames: DataFrame) -> DataFrame:
     names = [c for f in frames for c in f.columns]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in names])
-
-
-def fill_keys(keys: DataFrame, values: DataFrame, on: list[str], zeros: dict) -> DataFrame:
-    """Left-join ``values`` onto a complete key list and fill gaps.
-
-    ``zeros`` maps value columns to the literal used where a key has no row.
-    """
-    joined = keys.join(values, on, "left")
-    return joined.withColumns(
-        {c: F.coalesce(F.col(c), F.lit(v).cast(values.schema[c].dataType)) for c, v in zeros.items()}
-    )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from procura.functions import columns as C
 from procura.operators import documents as D
 from procura.operators.flow import FLOW_COLUMNS, assemble_flow
 from procura.plans.delivery import DOCUMENT_FLOW_SQL
@@ -26,6 +27,25 @@ from procura.sources.extracts import Extracts, load_extracts
 
 HEADER_COLUMNS = [f.name for f in schemas.PO_HEADER.fields]
 
+# Column types of the document flow table.
+FLOW_SCHEMA = T.StructType(
+    [
+        T.StructField("po_id", T.LongType()), T.StructField("item_no", T.IntegerType()),
+        T.StructField("vendor_id", T.LongType()), T.StructField("purch_org", T.StringType()),
+        T.StructField("plant_hdr", T.StringType()), T.StructField("doc_type", T.StringType()),
+        T.StructField("order_date", T.DateType()), T.StructField("currency", T.StringType()),
+        T.StructField("po_value", schemas.MONEY_TOTAL), T.StructField("material_id", T.StringType()),
+        T.StructField("material_group", T.StringType()), T.StructField("unit", T.StringType()),
+        T.StructField("quantity", T.IntegerType()), T.StructField("unit_price", schemas.MONEY),
+        T.StructField("item_value", schemas.MONEY_TOTAL), T.StructField("plant_itm", T.StringType()),
+        T.StructField("gr_date", T.DateType()), T.StructField("invoice_date", T.DateType()),
+        T.StructField("invoice_amount", schemas.MONEY), T.StructField("invoice_status", T.StringType()),
+        T.StructField("lead_time_days", T.IntegerType()), T.StructField("is_gr_posted", T.BooleanType()),
+        T.StructField("is_invoiced", T.BooleanType()), T.StructField("is_sla_met", T.BooleanType()),
+        T.StructField("sla_zone", T.StringType()),
+    ]
+)
+
 # -- current headers -----------------------------------------------------------
 
 
@@ -98,6 +118,14 @@ def _arrived(df: DataFrame, column: str, after: str | None, upto) -> DataFrame:
     return df.filter(cond)
 
 
+def _month_of_touched(headers: DataFrame | None, touched: DataFrame) -> set[str]:
+    """The order months ('yyyy-MM') of the touched orders in a header state."""
+    if headers is None:
+        return set()
+    months = headers.join(touched, "po_id", "left_semi").select(C.month_text("order_date").alias("m")).distinct()
+    return {r.m for r in months.collect() if r.m is not None}
+
+
 def refresh_flow(ex: Extracts, table_root: str, upto=None) -> versioned.Commit:
     """Merge rows that arrived since the last committed run into the flow.
 
@@ -105,8 +133,14 @@ def refresh_flow(ex: Extracts, table_root: str, upto=None) -> versioned.Commit:
     by default everything present is taken.  Order lines carry no arrival
     time and are read whole.  The run keeps three small per-key states next
     to the flow (current header per order, first receipt date per line,
-    first invoice per order), recomputes the flow rows of the orders touched
-    by new rows, and commits states, flow and new marks as one version.
+    first invoice per order) and recomputes the flow rows of the orders
+    touched by new rows.
+
+    The flow is stored split by order month.  New movements and invoices
+    mostly concern recent orders, so a run rewrites only the months holding
+    a touched order (before or after a header change moved it) and keeps
+    every other month's files from earlier versions.  States, rewritten
+    months and new marks are committed as one version.
     """
     spark = ex.spark
     last = versioned.last_commit(spark, table_root)
@@ -158,20 +192,32 @@ def refresh_flow(ex: Extracts, table_root: str, upto=None) -> versioned.Commit:
     # Each state feeds both its own table and the recomputed flow rows, so
     # it is computed once for the run.
     kept = [headers.persist(), receipts.persist(), invoices.persist(), touched.persist()]
-    fresh_rows = assemble_flow(
-        headers.join(touched, "po_id", "left_semi"),
-        ex.po_item.join(touched, "po_id", "left_semi"),
-        receipts.join(touched, "po_id", "left_semi"),
-        invoices.join(touched, "po_id", "left_semi"),
-    )
-    old_flow = previous("flow")
-    flow = fresh_rows if old_flow is None else (
-        old_flow.join(touched, "po_id", "left_anti").select(*FLOW_COLUMNS).unionByName(fresh_rows)
-    )
     try:
+        months = _month_of_touched(old_headers, touched) | _month_of_touched(headers, touched)
+        fresh_rows = assemble_flow(
+            headers.join(touched, "po_id", "left_semi"),
+            ex.po_item.join(touched, "po_id", "left_semi"),
+            receipts.join(touched, "po_id", "left_semi"),
+            invoices.join(touched, "po_id", "left_semi"),
+        )
+        flow_parts = dict(last.marks.get("flow_parts", {}))
+        kept_paths = [flow_parts[m] for m in sorted(months) if m in flow_parts]
+        rewritten = fresh_rows
+        if kept_paths:
+            old_rows = spark.read.schema(FLOW_SCHEMA).parquet(*kept_paths)
+            rewritten = old_rows.join(touched, "po_id", "left_anti").select(*FLOW_COLUMNS).unionByName(fresh_rows)
+        rewritten = rewritten.withColumn("_month", C.month_text("order_date")).persist()
+        kept.append(rewritten)
+        written_months = {r._month for r in rewritten.select("_month").distinct().collect()}
+        data_folder = versioned.new_data_folder(table_root)
+        for m in months | written_months:
+            flow_parts.pop(m, None)
+        for m in written_months:
+            flow_parts[m] = f"{data_folder}/flow/_month={m}"
         return versioned.write_bundle(
-            {"headers": headers, "receipts": receipts, "invoices": invoices, "flow": flow},
-            table_root, step="refresh", marks=marks,
+            {"headers": headers, "receipts": receipts, "invoices": invoices},
+            table_root, step="refresh", marks={**marks, "flow_parts": flow_parts},
+            partitioned={"flow": (rewritten, "_month")}, data_folder=data_folder,
         )
     finally:
         for df in kept:
@@ -180,7 +226,10 @@ def refresh_flow(ex: Extracts, table_root: str, upto=None) -> versioned.Commit:
 
 def read_flow(spark: SparkSession, table_root: str) -> DataFrame:
     """The committed document flow of an incrementally refreshed table."""
-    return versioned.read_version(spark, table_root, part="flow").select(*FLOW_COLUMNS)
+    parts = versioned.last_commit(spark, table_root).marks.get("flow_parts", {})
+    if not parts:
+        return spark.createDataFrame([], FLOW_SCHEMA)
+    return spark.read.schema(FLOW_SCHEMA).parquet(*[parts[m] for m in sorted(parts)]).select(*FLOW_COLUMNS)
 
 
 def incremental_flow_refresh(spark: SparkSession, folder: str, table_root: str | None = None,

@@ -94,39 +94,29 @@ def _commit(spark: SparkSession, root: str, previous: Commit, data_folder: str,
     return commit
 
 
+def new_data_folder(root: str) -> str:
+    """A fresh folder for the data of a version not yet written."""
+    return f"{root.rstrip('/')}/data/{uuid.uuid4().hex}"
+
+
 def write_bundle(tables: dict[str, DataFrame], root: str, step: str | None = None,
-                 marks: dict | None = None) -> Commit:
+                 marks: dict | None = None,
+                 partitioned: dict[str, tuple[DataFrame, str]] | None = None,
+                 data_folder: str | None = None) -> Commit:
     """Write several tables as one version and commit them together.
 
     Each table goes to ``<data folder>/<name>``; readers ask for a part with
-    :func:`read_version`.  Either all parts of a version are visible or none.
+    :func:`read_version`.  ``partitioned`` tables are written split by a
+    column, ``<data folder>/<name>/<column>=<value>``, so a later version can
+    point at some of these folders instead of rewriting them; pass
+    ``data_folder`` (from :func:`new_data_folder`) when the marks must name
+    those folders.  Either all parts of a version are visible or none.
     """
     spark = next(iter(tables.values())).sparkSession
     previous = last_commit(spark, root)
-    data_folder = f"{root.rstrip('/')}/data/{uuid.uuid4().hex}"
+    data_folder = data_folder or new_data_folder(root)
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{data_folder}/{name}")
-    return _commit(spark, root, previous, data_folder, step, marks)
-
-
-def write_version(
-    df: DataFrame,
-    root: str,
-    step: str | None = None,
-    marks: dict | None = None,
-    partition_by: list[str] | None = None,
-) -> Commit:
-    """Write ``df`` as the next version of the table and commit it.
-
-    The data goes to a new folder first; only then is the commit record
-    written.  Two writers racing for the same version conflict on the commit
-    folder, and the loser fails instead of overwriting.
-    """
-    spark = df.sparkSession
-    previous = last_commit(spark, root)
-    data_folder = f"{root.rstrip('/')}/data/{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(data_folder)
+    for name, (df, column) in (partitioned or {}).items():
+        df.write.mode("errorifexists").partitionBy(column).parquet(f"{data_folder}/{name}")
     return _commit(spark, root, previous, data_folder, step, marks)

@@ -124,11 +124,14 @@ def test_incremental_flow_after_stop_and_rerun(spark, small, scratch):
     first = versioned.last_commit(spark, root)
     # A run stopped after writing data but before committing leaves an
     # orphan data folder that readers never see.
-    versioned.read_version(spark, root, part="flow").write.parquet(f"{root}/data/stopped-run/flow")
+    publish.read_flow(spark, root).write.parquet(f"{root}/data/stopped-run/flow")
     assert versioned.last_commit(spark, root).version == first.version
     publish.refresh_flow(ex, root, upto=cuts[1])
     publish.refresh_flow(ex, root)
     done = versioned.last_commit(spark, root)
     assert publish.refresh_flow(ex, root).version == done.version
+    # Months no later run touched still point at the first run's files.
+    folders = {path.split("/flow/")[0] for path in done.marks["flow_parts"].values()}
+    assert len(folders) > 1
     out = publish.read_flow(spark, root)
     assert not check_against_sql(spark, lambda s, f: out, publish.INCREMENTAL_FLOW_REFRESH_SQL, small)
