@@ -131,7 +131,7 @@ def test_incremental_flow_after_stop_and_rerun(spark, small, scratch):
     done = versioned.last_commit(spark, root)
     assert publish.refresh_flow(ex, root).version == done.version
     # Months no later run touched still point at the first run's files.
-    folders = {path.split("/flow/")[0] for path in done.marks["flow_parts"].values()}
+    folders = {path.rsplit("/flow/", 1)[0] for path in done.marks["flow_parts"].values()}
     assert len(folders) > 1
     out = publish.read_flow(spark, root)
     assert not check_against_sql(spark, lambda s, f: out, publish.INCREMENTAL_FLOW_REFRESH_SQL, small)
