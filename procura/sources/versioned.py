@@ -120,3 +120,26 @@ def write_bundle(tables: dict[str, DataFrame], root: str, step: str | None = Non
     for name, (df, column) in (partitioned or {}).items():
         df.write.mode("errorifexists").partitionBy(column).parquet(f"{data_folder}/{name}")
     return _commit(spark, root, previous, data_folder, step, marks)
+
+
+def write_version(
+    df: DataFrame,
+    root: str,
+    step: str | None = None,
+    marks: dict | None = None,
+    partition_by: list[str] | None = None,
+) -> Commit:
+    """Write ``df`` as the next version of the table and commit it.
+
+    The data goes to a new folder first; only then is the commit record
+    written.  Two writers racing for the same version conflict on the commit
+    folder, and the loser fails instead of overwriting.
+    """
+    spark = df.sparkSession
+    previous = last_commit(spark, root)
+    data_folder = new_data_folder(root)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(data_folder)
+    return _commit(spark, root, previous, data_folder, step, marks)
