@@ -143,3 +143,41 @@ def write_version(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(data_folder)
     return _commit(spark, root, previous, data_folder, step, marks)
+
+
+def upsert_partitions(batch: DataFrame, root: str, keys: list[str], part_col: str,
+                      step: str | None = None, marks: dict | None = None) -> Commit:
+    """Replace the rows of ``batch``'s keys, rewriting only touched partitions.
+
+    The table is split by ``part_col`` (kept inside the files as well); each
+    commit records which data folder holds every partition.  A batch reads
+    and rewrites just the partitions its rows fall in; all other partitions
+    keep pointing at the files of earlier versions.  A key must always fall
+    in the same partition (e.g. an order's month), since only the batch's
+    partitions are searched for its old rows.  ``marks["parts"]`` is reserved
+    for that map.
+    """
+    spark = batch.sparkSession
+    previous = last_commit(spark, root)
+    parts = dict(previous.marks.get("parts", {}))
+    touched = sorted(str(r[0]) for r in batch.select(part_col).distinct().collect())
+    content = batch
+    old_paths = [parts[v] for v in touched if v in parts]
+    if old_paths:
+        old = spark.read.schema(batch.schema).parquet(*old_paths)
+        content = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+    data_folder = new_data_folder(root)
+    for v in touched:
+        parts[v] = f"{data_folder}/_part={v}"
+    content.withColumn("_part", F.col(part_col).cast("string")).write.mode("errorifexists").partitionBy(
+        "_part"
+    ).parquet(data_folder)
+    return _commit(spark, root, previous, data_folder, step, {**(marks or {}), "parts": parts})
+
+
+def read_partitions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """The committed content of a table written by :func:`upsert_partitions`."""
+    parts = last_commit(spark, root).marks.get("parts", {})
+    if not parts:
+        return None
+    return spark.read.schema(schema).parquet(*[parts[v] for v in sorted(parts)])

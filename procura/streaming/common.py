@@ -54,6 +54,29 @@ def keyed_sink(table_root: str, merge: Callable[[DataFrame | None, DataFrame], D
     return write
 
 
+def partitioned_sink(table_root: str, keys: list[str], part_col: str, prepare=None):
+    """A ``foreachBatch`` function upserting each micro-batch by ``keys``,
+    rewriting only the partitions (values of ``part_col``) the batch touches.
+
+    ``prepare(batch)`` may reshape the batch first (e.g. attach the
+    partition column); replayed batches are skipped by their id.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last = versioned.last_commit(spark, table_root)
+        if last.marks.get("batch_id", -1) >= batch_id:
+            return
+        rows = (prepare(batch) if prepare else batch).persist()
+        try:
+            versioned.upsert_partitions(rows, table_root, keys, part_col, step=f"batch {batch_id}",
+                                        marks={"batch_id": batch_id})
+        finally:
+            rows.unpersist()
+
+    return write
+
+
 def replace_by_key(keys: list[str]):
     """Merge that replaces the rows of the batch's keys with the batch's rows."""
 

@@ -20,7 +20,14 @@ from procura.session import run_folder
 from procura.sources import versioned
 from procura.sources.extracts import load_extracts
 from procura.sources.schemas import MONEY_TOTAL
-from procura.streaming.common import keyed_sink, replace_by_key, run_until_caught_up, stream_extract
+from procura.functions import columns as C
+from procura.streaming.common import (
+    keyed_sink,
+    partitioned_sink,
+    replace_by_key,
+    run_until_caught_up,
+    stream_extract,
+)
 
 # How long after a document's arrival a copy of it may still arrive.
 DUPLICATE_HORIZON = "7 days"
@@ -140,6 +147,9 @@ FROM mv GROUP BY receipt_date
 # -- match status ----------------------------------------------------------------------
 
 
+STATUS_FLAGS_SCHEMA = "po_id bigint, has_gr boolean, has_invoice boolean, order_month string"
+
+
 def match_status_job(spark: SparkSession, landing: str, po_header: DataFrame, table_root: str,
                      checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Keep per-order document flags and match status current.
@@ -160,21 +170,24 @@ def match_status_job(spark: SparkSession, landing: str, po_header: DataFrame, ta
         .groupBy("po_id")
         .agg(F.max("gr").alias("has_gr"), F.max("inv").alias("has_invoice"))
     )
-    orders = D.current_headers(po_header).select("po_id")
-    merge = replace_by_key(["po_id"])
+    orders = D.current_headers(po_header).select("po_id", C.month_text("order_date").alias("order_month"))
 
-    def upsert(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return merge(current, batch.join(orders, "po_id", "left_semi"))
+    def known_orders(batch: DataFrame) -> DataFrame:
+        return batch.join(orders, "po_id").select("po_id", "has_gr", "has_invoice", "order_month")
 
-    return _start(flags, checkpoint, trigger_once, foreach_batch=keyed_sink(table_root, upsert))
+    # Documents mostly concern recent orders, so a micro-batch rewrites the
+    # few order months it touches, not the whole status table.
+    sink = partitioned_sink(table_root, ["po_id"], "order_month", prepare=known_orders)
+    return _start(flags, checkpoint, trigger_once, foreach_batch=sink)
 
 
 def read_match_status(spark: SparkSession, table_root: str, po_header: DataFrame) -> DataFrame:
     """Status of every current order: documents seen so far, 'open' without."""
-    flags = versioned.read_version(spark, table_root)
+    flags = versioned.read_partitions(spark, table_root, STATUS_FLAGS_SCHEMA)
     orders = D.current_headers(po_header).select("po_id")
     if flags is None:
-        flags = spark.createDataFrame([], "po_id bigint, has_gr boolean, has_invoice boolean")
+        flags = spark.createDataFrame([], STATUS_FLAGS_SCHEMA)
+    flags = flags.select("po_id", "has_gr", "has_invoice")
     joined = orders.join(flags, "po_id", "left").select(
         "po_id",
         F.coalesce("has_gr", F.lit(False)).alias("has_gr"),
