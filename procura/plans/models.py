@@ -122,15 +122,16 @@ def _order_features(ex: Extracts) -> DataFrame:
 
 
 def receipt_likelihood(ex: Extracts, within_days: int = 30, split: dt.date = LEAD_TIME_SPLIT,
-                       risk_threshold: float = 0.5) -> DataFrame:
+                       risky_share: float = 0.1) -> DataFrame:
     """Probability that each order is received within ``within_days`` of ordering.
 
     Orders younger than ``within_days`` at the end of the extract cannot be
     labelled yet (their outcome is censored) and are only scored.  A
     logistic regression over the order's document type, plant, size, value,
     month and its vendor's historical rate is trained on labelled orders
-    before ``split`` and scores every order.  ``is_risky`` flags orders whose
-    probability is below ``risk_threshold``.
+    before ``split`` and scores every order.  ``is_risky`` flags the
+    ``risky_share`` of orders with the lowest probability (the cut is a
+    quantile of the scores, taken from a distributed quantile summary).
     """
     orders = _order_features(ex)
     as_of = ex.goods_receipt.agg(F.max("receipt_date")).first()[0]
@@ -166,13 +167,14 @@ def receipt_likelihood(ex: Extracts, within_days: int = 30, split: dt.date = LEA
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
     ]
     training = feats.filter(F.col("label").isNotNull() & (F.col("order_date") < F.lit(split).cast("date")))
-    scored = Pipeline(stages=stages).fit(training).transform(feats)
-    p = vector_to_array(F.col("probability")).getItem(1)
-    return scored.select(
+    scored = Pipeline(stages=stages).fit(training).transform(feats).select(
         "po_id", "order_date", "vendor_id",
-        p.alias("p_received"),
-        (p < risk_threshold).alias("is_risky"),
+        vector_to_array(F.col("probability")).getItem(1).alias("p_received"),
         F.col("label").cast("boolean").alias("received_in_time"),
+    ).checkpoint()
+    cut = scored.agg(F.percentile_approx("p_received", risky_share, 10_000)).first()[0]
+    return scored.withColumn("is_risky", F.col("p_received") <= F.lit(cut if cut is not None else -1.0)).select(
+        "po_id", "order_date", "vendor_id", "p_received", "is_risky", "received_in_time"
     )
 
 
