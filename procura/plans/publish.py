@@ -27,6 +27,13 @@ from procura.sources.extracts import Extracts, load_extracts
 
 HEADER_COLUMNS = [f.name for f in schemas.PO_HEADER.fields]
 
+# Column types of the current-header table.
+HEADER_STATE_SCHEMA = T.StructType(
+    [*schemas.PO_HEADER.fields,
+     T.StructField("versions", T.ArrayType(T.TimestampType())),
+     T.StructField("po_range", T.LongType())]
+)
+
 # Column types of the document flow table.
 FLOW_SCHEMA = T.StructType(
     [
@@ -71,18 +78,34 @@ def merge_header_states(*states: DataFrame) -> DataFrame:
     return merged.select("_row.*", "versions")
 
 
+# Orders per partition of the header table.  Order ids grow over time, so
+# new orders and recent changes fall in the newest ranges and an upsert
+# rewrites only those.
+ORDER_RANGE = 1_000_000
+
+
 def upsert_headers(extract: DataFrame, table_root: str, step: str | None = None) -> versioned.Commit:
-    """Upsert one extract of header rows into the header table at ``table_root``."""
-    spark = extract.sparkSession
-    previous = versioned.read_version(spark, table_root)
-    batch = header_state(extract)
-    merged = batch if previous is None else merge_header_states(previous, batch)
-    return versioned.write_version(merged, table_root, step=step)
+    """Upsert one extract of header rows into the header table at ``table_root``.
+
+    The table is split into ranges of order ids; only the ranges holding an
+    order of the extract are read, merged (newest version wins, version sets
+    unite) and rewritten.
+    """
+    def with_range(df: DataFrame) -> DataFrame:
+        return df.withColumn("po_range", F.floor(F.col("po_id") / ORDER_RANGE).cast("long"))
+
+    batch = with_range(header_state(extract))
+    return versioned.upsert_partitions(
+        batch, table_root, ["po_id"], "po_range", step=step,
+        merge=lambda old, new: with_range(merge_header_states(old.drop("po_range"), new.drop("po_range"))),
+    )
 
 
 def read_current_headers(spark: SparkSession, table_root: str) -> DataFrame:
     """The header table as one current row per order with its version count."""
-    table = versioned.read_version(spark, table_root)
+    table = versioned.read_partitions(spark, table_root, HEADER_STATE_SCHEMA)
+    if table is None:
+        table = spark.createDataFrame([], HEADER_STATE_SCHEMA)
     return table.select(*HEADER_COLUMNS, F.size("versions").cast("int").alias("n_versions"))
 
 

@@ -146,7 +146,7 @@ def write_version(
 
 
 def upsert_partitions(batch: DataFrame, root: str, keys: list[str], part_col: str,
-                      step: str | None = None, marks: dict | None = None) -> Commit:
+                      step: str | None = None, marks: dict | None = None, merge=None) -> Commit:
     """Replace the rows of ``batch``'s keys, rewriting only touched partitions.
 
     The table is split by ``part_col`` (kept inside the files as well); each
@@ -155,7 +155,9 @@ def upsert_partitions(batch: DataFrame, root: str, keys: list[str], part_col: st
     keep pointing at the files of earlier versions.  A key must always fall
     in the same partition (e.g. an order's month), since only the batch's
     partitions are searched for its old rows.  ``marks["parts"]`` is reserved
-    for that map.
+    for that map.  ``merge(old_rows, batch)`` combines the touched
+    partitions' rows with the batch; by default the batch's rows replace the
+    old rows of the same keys.
     """
     spark = batch.sparkSession
     previous = last_commit(spark, root)
@@ -165,7 +167,10 @@ def upsert_partitions(batch: DataFrame, root: str, keys: list[str], part_col: st
     old_paths = [parts[v] for v in touched if v in parts]
     if old_paths:
         old = spark.read.schema(batch.schema).parquet(*old_paths)
-        content = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        if merge is not None:
+            content = merge(old, batch)
+        else:
+            content = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
     data_folder = new_data_folder(root)
     for v in touched:
         parts[v] = f"{data_folder}/_part={v}"
