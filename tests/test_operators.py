@@ -70,3 +70,30 @@ def test_components_follow_long_chains(spark):
     df = spark.createDataFrame(edges, "vendor_id bigint, material_id string")
     got = {r.vendor_id: r.component_id for r in bipartite_components(df, "vendor_id", "material_id").collect()}
     assert got == {**{i: 0 for i in range(13)}, 100: 100, 101: 100}
+
+
+def test_partitioned_upsert_rewrites_only_touched_partitions(spark):
+    root = tempfile.mkdtemp(prefix="procura-parts-")
+    schema = "k bigint, part string, v bigint"
+    first = spark.createDataFrame([(1, "a", 10), (2, "a", 20), (3, "b", 30)], schema)
+    c1 = versioned.upsert_partitions(first, root, ["k"], "part")
+    second = spark.createDataFrame([(2, "a", 21), (4, "a", 40)], schema)
+    c2 = versioned.upsert_partitions(second, root, ["k"], "part")
+    # Partition "b" was not touched and still points at the first version's files.
+    assert c2.marks["parts"]["b"] == c1.marks["parts"]["b"]
+    assert c2.marks["parts"]["a"] != c1.marks["parts"]["a"]
+    rows = {(r.k, r.v) for r in versioned.read_partitions(spark, root, spark.createDataFrame([], schema).schema).collect()}
+    assert rows == {(1, 10), (2, 21), (3, 30), (4, 40)}
+
+
+def test_partitioned_upsert_with_merge(spark):
+    root = tempfile.mkdtemp(prefix="procura-merge-")
+    schema = "k bigint, part string, v bigint"
+
+    def add(old, new):
+        return old.unionByName(new).groupBy("k", "part").agg(F.sum("v").alias("v"))
+
+    versioned.upsert_partitions(spark.createDataFrame([(1, "a", 1)], schema), root, ["k"], "part", merge=add)
+    versioned.upsert_partitions(spark.createDataFrame([(1, "a", 2), (2, "a", 5)], schema), root, ["k"], "part", merge=add)
+    table = versioned.read_partitions(spark, root, spark.createDataFrame([], schema).schema)
+    assert {(r.k, r.v) for r in table.collect()} == {(1, 3), (2, 5)}
