@@ -141,11 +141,16 @@ def _arrived(df: DataFrame, column: str, after: str | None, upto) -> DataFrame:
     return df.filter(cond)
 
 
-def _month_of_touched(headers: DataFrame | None, touched: DataFrame) -> set[str]:
-    """The order months ('yyyy-MM') of the touched orders in a header state."""
-    if headers is None:
+def _months_of_touched(states: list[DataFrame | None], touched: DataFrame) -> set[str]:
+    """The order months ('yyyy-MM') of the touched orders in header states.
+
+    One small aggregate over all states: the set has at most one entry per
+    calendar month.
+    """
+    present = [s.join(touched, "po_id", "left_semi").select("order_date") for s in states if s is not None]
+    if not present:
         return set()
-    months = headers.join(touched, "po_id", "left_semi").select(C.month_text("order_date").alias("m")).distinct()
+    months = reduce(DataFrame.unionByName, present).select(C.month_text("order_date").alias("m")).distinct()
     return {r.m for r in months.collect() if r.m is not None}
 
 
@@ -216,7 +221,7 @@ def refresh_flow(ex: Extracts, table_root: str, upto=None) -> versioned.Commit:
     # it is computed once for the run.
     kept = [headers.persist(), receipts.persist(), invoices.persist(), touched.persist()]
     try:
-        months = _month_of_touched(old_headers, touched) | _month_of_touched(headers, touched)
+        months = _months_of_touched([old_headers, headers], touched)
         fresh_rows = assemble_flow(
             headers.join(touched, "po_id", "left_semi"),
             ex.po_item.join(touched, "po_id", "left_semi"),
