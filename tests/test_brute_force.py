@@ -111,7 +111,12 @@ def name_key(text):
     return "".join(c for c in unicodedata.normalize("NFKC", text).casefold() if c.isalnum())
 
 
-def test_vendor_duplicate_names(spark, folder):
+def test_vendor_duplicate_names_with_real_groups(spark, data_root):
+    # The larger extract holds vendors whose names differ only in spacing.
+    test_vendor_duplicate_names(spark, f"{data_root}/sf0.1", expect_groups=True)
+
+
+def test_vendor_duplicate_names(spark, folder, expect_groups=False):
     master = rows(f"SELECT vendor_id, vendor_name FROM read_parquet('{folder}/vendor_master.parquet') WHERE vendor_name IS NOT NULL")
     groups = {}
     for v, n in master:
@@ -122,6 +127,7 @@ def test_vendor_duplicate_names(spark, folder):
     got = {r.vendor_id: (r.name_key, r.group_id, r.n_in_group)
            for r in vendors.vendor_duplicate_candidates(spark, folder).collect()}
     assert got == expected
+    assert bool(expected) or not expect_groups
 
 
 def test_duplicate_invoices(spark, folder):
