@@ -149,3 +149,13 @@ def test_negative_and_zero_lead_times_are_on_time(spark):
     zones = {(r.po_id, r.item_no): r.sla_zone for r in delivery.delivered(ex).collect()}
     assert zones == {(1, 10): "on_time", (1, 20): "on_time", (2, 10): "breach"}
     assert sum(r.n_lines for r in delivery.histogram(ex).collect()) == 0
+
+
+def test_kpi_summary_is_written_to_the_results_folder(spark, small):
+    import glob
+    import tempfile
+
+    results = tempfile.mkdtemp(prefix="procura-results-")
+    row = kpis.kpi_summary(spark, small, results_folder=results).collect()
+    assert len(row) == 1 and row[0].n_pos > 0
+    assert glob.glob(f"{results}/kpi_summary/run_id=*/*.parquet")
