@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procura.llm.grouping import smallest_reachable
 from procura.operators.graph import connected_components
 from procura.session import shared_folder
 
@@ -121,15 +122,8 @@ def _linked_in_bucket(prefix_bits: int, distance: int):
         spent = np.bitwise_count((prints >> np.uint64(64 - prefix_bits)) ^ np.uint64(key[0])).astype(np.int64)
         pairs: list = []
         _collisions(prints, np.arange(len(prints)), spent, 64 - prefix_bits, distance, pairs)
-        label = np.arange(len(prints))
-        if pairs:
-            a, b = (np.concatenate(x) for x in zip(*pairs))
-            before = None
-            while before is None or (before != label).any():
-                before = label.copy()
-                np.minimum.at(label, a, before[b])
-                np.minimum.at(label, b, label[a])
-                label = label[label]
+        a, b = (np.concatenate(x) for x in zip(*pairs)) if pairs else (np.empty(0, np.int64),) * 2
+        label = smallest_reachable(len(prints), a, b)
         docs, moved = rows["first_doc"].to_numpy(np.int64), label != np.arange(len(prints))
         return pd.DataFrame({"doc": docs[moved], "other": docs[label[moved]]})
 
