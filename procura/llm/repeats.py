@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 WINDOW_WORDS = 13
 #: Text in one shard, and text whose suffixes meet in one task, in bytes, about.
-SHARD_BYTES = 16 << 20
-PARTITION_BYTES = 32 << 20
+SHARD_BYTES = 8 << 20
+PARTITION_BYTES = 16 << 20
 LAST = (1 << 63) - 1
 
 
