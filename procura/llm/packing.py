@@ -26,7 +26,9 @@ VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 #: Words whose tokens a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
+#: Documents that a task tokenizes at once.
+DOCUMENTS_AT_ONCE = 1000
 #: Pieces that a task hands over at once.
 PIECES_AT_ONCE = 4096
 
@@ -113,7 +115,7 @@ def _cut(path: str, longest: int):
     """A function that turns batches of documents into batches of pieces."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, DOCUMENTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
             tokens, stops = _encoder(path).encode(batch.column("text"))
             tokens = np.insert(tokens, stops, END_OF_DOCUMENT)
             sizes = np.diff(stops, prepend=0) + 1
