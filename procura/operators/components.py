@@ -1,18 +1,11 @@
-"""Connected components of a bipartite graph by min-label propagation.
-
-Left vertices carry numeric ids (e.g. vendors), right vertices any key
-(e.g. materials); each edge links one of each.  Every left vertex starts
-with its own id as label.  Each round gives every right vertex the smallest
-label among its left neighbours, then every left vertex the smallest label
-among its right neighbours; labels only shrink, and when no label changes
-each label is the smallest left id of its component.
-
-Each round is two joins and two aggregations, all partitioned by vertex.
-A hot right vertex (one material on a tenth of all lines) is handled by
-partial aggregation before the shuffle.  Labels are checkpointed every
-round into the shared checkpoint folder, so the lineage stays short and a
-lost executor recomputes one round, not the whole loop.  The driver only
-sees the count of changed labels per round.
+"""Connected components of a bipartite graph.
+
+Left vertices carry numeric ids (e.g. vendors), right vertices any key (e.g.
+materials).  All left neighbours of a right vertex belong together, so each
+is linked to the smallest of them; :mod:`procura.operators.graph` joins these
+links in a number of rounds that grows with the logarithm of the longest
+chain.  A hot right vertex (one material on a tenth of all lines) is reduced
+to its smallest neighbour by partial aggregation before the shuffle.
 """
 
 from __future__ import annotations
@@ -20,33 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procura.session import shared_folder
+from procura.operators.graph import connected_components
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """(``left``, ``component_id``) for every left vertex with an edge.
 
     ``edges`` holds non-null ``left`` and ``right`` columns; repeats are fine.
+    ``component_id`` is the smallest left id of the component.
     """
-    shared_folder(edges.sparkSession)
-    pairs = edges.select(left, right).distinct().checkpoint()
-    labels = pairs.groupBy(left).agg(F.min(left).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        right_labels = pairs.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        proposed = (
-            pairs.join(right_labels, right)
-            .groupBy(left)
-            .agg(F.min("label").alias("proposed"))
-        )
-        updated = labels.join(proposed, left).select(
-            left,
-            F.least("label", "proposed").alias("label"),
-            (F.col("proposed") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.filter("_changed").count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component_id")
+    pairs = edges.select(left, right).distinct()
+    smallest = pairs.groupBy(right).agg(F.min(left).alias("_smallest"))
+    components = connected_components(pairs.join(smallest, right), left, "_smallest")
+    return (
+        pairs.select(left).distinct()
+        .join(components.withColumnRenamed("node", left), left, "left")
+        .select(left, F.coalesce("component", left).alias("component_id"))
+    )

@@ -10,6 +10,8 @@ lines whatever the number of receipts or invoices.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,7 +125,12 @@ def flow_of(ex: Extracts, **options) -> DataFrame:
 
 def extracts_as_of(ex: Extracts, moment) -> Extracts:
     """The extracts as known at ``moment``: later header versions, movements
-    and invoices are left out.  Order lines carry no arrival time and stay."""
+    and invoices are left out.  Order lines carry no arrival time and stay.
+
+    A text without a zone is in UTC, whatever the session's time zone.
+    """
+    if isinstance(moment, str) and not re.search(r"([+-]\d\d:?\d\d|[A-Za-z])$", moment):
+        moment = f"{moment} UTC"
     t = F.lit(moment).cast("timestamp")
     return ex.replace(
         po_header=ex.po_header.filter(F.col("changed_at") <= t),

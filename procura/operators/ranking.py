@@ -8,6 +8,10 @@ with ``monotonically_increasing_id``, whose upper bits are the partition
 index and lower bits the position inside the partition.  Counting rows per
 partition gives a table with one row per partition; a running sum over it
 yields each partition's offset, and offset + position is the global number.
+
+The tagged rows are checkpointed before they are counted.  Split points are
+sampled, so a second evaluation could place rows elsewhere; counts and numbers
+have to come from the same rows.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from procura.session import shared_folder
+
 _POSITION_BITS = 33
 
 
@@ -25,6 +31,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     ``order`` should be a total order (add a unique key last); equal sort
     keys are numbered in an arbitrary but consistent order.
     """
+    shared_folder(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumns(
@@ -32,7 +39,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
             "_part": F.shiftright(F.col("_mid"), _POSITION_BITS),
             "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
         }
-    )
+    ).checkpoint()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition, so this window and the broadcast stay small.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

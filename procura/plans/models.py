@@ -265,7 +265,7 @@ def anomaly_scores(ex: Extracts) -> DataFrame:
     fixed penalty each.  ``score`` is the sum.
     """
     hv = D.headers_with_values(ex.po_header, ex.po_item).select(
-        "po_id", F.col("vendor_id").alias("order_vendor"), "po_value"
+        "po_id", F.col("vendor_id").alias("order_vendor"), "po_value", F.lit(True).alias("_has_order")
     )
     first_receipt = ex.goods_receipt.filter(F.col("movement_type") == "101").groupBy("po_id").agg(
         F.min("receipt_date").alias("_first_receipt")
@@ -275,7 +275,7 @@ def anomaly_scores(ex: Extracts) -> DataFrame:
         "invoice_id", "po_id", "vendor_id", "invoice_amount", "po_value",
         F.when(F.col("po_value") != 0, F.col("invoice_amount").cast("double") / F.col("po_value").cast("double")).alias("amount_ratio"),
         F.datediff("invoice_date", "_first_receipt").alias("days_after_receipt"),
-        F.col("order_vendor").isNull().alias("_no_order"),
+        F.col("_has_order").isNull().alias("_no_order"),
         (F.col("vendor_id").isNotNull() & F.col("order_vendor").isNotNull() & (F.col("vendor_id") != F.col("order_vendor"))).alias("vendor_mismatch"),
         (F.col("invoice_date") < F.col("_first_receipt")).alias("_before_receipt"),
     )

@@ -97,12 +97,15 @@ def price_trend(ex: Extracts) -> DataFrame:
     return out.select(
         "material_id", C.month_text(C.month_from_index("midx")).alias("month"), "qty", "avg_price",
         "prev_avg_price",
-        (F.lit(100.0) * (F.col("avg_price") - F.col("prev_avg_price")) / F.col("prev_avg_price")).alias("pct_change"),
+        F.try_divide(F.lit(100.0) * (F.col("avg_price") - F.col("prev_avg_price")), F.col("prev_avg_price")).alias("pct_change"),
     )
 
 
 def material_price_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Quantity-weighted average unit price per material and month."""
+    """Quantity-weighted average unit price per material and month.
+
+    The change is null after a month in which the average price was zero.
+    """
     return price_trend(load_extracts(spark, folder))
 
 

@@ -9,7 +9,6 @@ so reruns never remove earlier results.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +18,7 @@ from procura.functions import columns as C
 from procura.operators import documents as D
 from procura.plans.common_sql import with_documents
 from procura.session import shared_folder
+from procura.sources import versioned
 from procura.sources.extracts import Extracts, load_extracts
 
 # -- extract validation ------------------------------------------------------
@@ -185,30 +185,26 @@ def classify_receipts(ex: Extracts) -> DataFrame:
     return moves.select(*cols, reason.alias("reason"))
 
 
-def write_receipt_split(classified: DataFrame, clean_root: str, quarantine_root: str) -> tuple[str, str]:
-    """Write clean movements and rejected movements (with reason) to new folders."""
-    run_id = uuid.uuid4().hex
-    clean_path = f"{clean_root.rstrip('/')}/run_id={run_id}"
-    quarantine_path = f"{quarantine_root.rstrip('/')}/run_id={run_id}"
-    classified.filter(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(clean_path)
-    classified.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
-    return clean_path, quarantine_path
+def write_receipt_split(classified: DataFrame, table_root: str) -> DataFrame:
+    """Write clean and rejected movements as the table's next version and read it back.
+
+    One pass writes both, split by ``clean``.  Readers see one version, so a
+    rerun replaces the rows of the run before.
+    """
+    flagged = classified.withColumn("clean", F.col("reason").isNull())
+    versioned.write_version(flagged, table_root, partition_by=["clean"])
+    return versioned.read_version(classified.sparkSession, table_root, flagged.schema)
 
 
 def clean_receipts(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Split goods movements into clean and quarantined rows and write both.
 
-    Returns every distinct movement with its reason, read back from the two
-    written tables.
+    Returns every distinct movement with its reason, as the table
+    ``receipts`` below ``output_root`` now holds them.
     """
     root = (output_root or f"{shared_folder(spark)}/procura/tables").rstrip("/")
     classified = classify_receipts(load_extracts(spark, folder))
-    clean_path, quarantine_path = write_receipt_split(
-        classified, f"{root}/clean_receipts", f"{root}/receipt_quarantine"
-    )
-    clean = spark.read.parquet(clean_path).withColumn("reason", F.lit(None).cast("string"))
-    rejected = spark.read.parquet(quarantine_path)
-    return clean.unionByName(rejected).select(*classified.columns)
+    return write_receipt_split(classified, f"{root}/receipts").select(*classified.columns)
 
 
 CLEAN_RECEIPTS_SQL = """

@@ -39,13 +39,17 @@ def shared_folder(spark: SparkSession) -> str:
 
     Jobs keep checkpoints, stream state and written tables there, since it is
     reachable from every executor.  When the setting is absent, the session's
-    warehouse folder (the shared home of managed tables) is used instead.
+    warehouse folder (the shared home of managed tables) is used instead; on a
+    cluster it must not be a folder of one machine.
     ``DataFrame.checkpoint`` is pointed at the same place.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = f"{warehouse.rstrip('/')}/procura_work"
+        on_one_machine = folder.startswith(("file:", "/")) and not folder.startswith("//")
+        if on_one_machine and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{folder.rstrip('/')}/checkpoints")
     return folder.rstrip("/")

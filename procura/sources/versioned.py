@@ -88,12 +88,27 @@ def _commit(spark: SparkSession, root: str, previous: Commit, data_folder: str,
         [(commit.version, data_folder, step, json.dumps(commit.marks, sort_keys=True))],
         COMMIT_SCHEMA,
     )
-    record.coalesce(1).write.mode("errorifexists").parquet(
-        f"{_commits_path(root)}/{commit.version:012d}"
-    )
+    pending = f"{root.rstrip('/')}/pending/{uuid.uuid4().hex}"
+    record.coalesce(1).write.parquet(pending)
+    _publish(spark, pending, f"{_commits_path(root)}/{commit.version:012d}")
     return commit
 
 
+def _publish(spark: SparkSession, pending: str, record: str) -> None:
+    """Rename a complete commit record to its place; fails if another writer was first.
+
+    A job that stops before the rename leaves a pending record that nobody
+    reads, and the next write goes on as if it had not run.
+    """
+    jvm = spark._jvm
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (pending, record))
+    configuration = spark._jsc.hadoopConfiguration()
+    target.getFileSystem(configuration).mkdirs(target.getParent())
+    no_overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), configuration)
+    files.rename(source, target, no_overwrite)
+
+
 def new_data_folder(root: str) -> str:
     """A fresh folder for the data of a version not yet written."""
     return f"{root.rstrip('/')}/data/{uuid.uuid4().hex}"
@@ -180,9 +195,12 @@ def upsert_partitions(batch: DataFrame, root: str, keys: list[str], part_col: st
     return _commit(spark, root, previous, data_folder, step, {**(marks or {}), "parts": parts})
 
 
-def read_partitions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    """The committed content of a table written by :func:`upsert_partitions`."""
+def read_partitions(spark: SparkSession, root: str, schema: T.StructType,
+                    only: list[str] | None = None) -> DataFrame | None:
+    """The committed content of a table written by :func:`upsert_partitions`,
+    or of the partitions ``only``."""
     parts = last_commit(spark, root).marks.get("parts", {})
+    parts = {k: v for k, v in parts.items() if only is None or k in only}
     if not parts:
         return None
     return spark.read.schema(schema).parquet(*[parts[v] for v in sorted(parts)])

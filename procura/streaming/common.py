@@ -1,8 +1,8 @@
 """Stream sources and exactly-once keyed sinks.
 
 Extracts arrive as Parquet files in a landing folder, named after their
-extract (``goods_receipt*.parquet``).  A stream reads them with the declared
-schema, in file arrival order.
+extract (``goods_receipt*.parquet``), either single files or folders of part
+files.  A stream reads them with the declared schema, in file arrival order.
 
 Keyed sinks are versioned tables (see :mod:`procura.sources.versioned`)
 updated by ``foreachBatch``.  The commit of each version records the
@@ -24,10 +24,10 @@ from procura.sources import schemas, versioned
 def stream_extract(spark: SparkSession, landing_folder: str, name: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the ``name`` extract's files arriving in ``landing_folder``."""
-    reader = spark.readStream.schema(schemas.EXTRACTS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schemas.EXTRACTS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_folder)
+    return reader.parquet(f"{landing_folder.rstrip('/')}/{name}*.parquet")
 
 
 def keyed_sink(table_root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
@@ -54,12 +54,14 @@ def keyed_sink(table_root: str, merge: Callable[[DataFrame | None, DataFrame], D
     return write
 
 
-def partitioned_sink(table_root: str, keys: list[str], part_col: str, prepare=None):
+def partitioned_sink(table_root: str, keys: list[str], part_col: str, prepare=None, merge=None):
     """A ``foreachBatch`` function upserting each micro-batch by ``keys``,
     rewriting only the partitions (values of ``part_col``) the batch touches.
 
     ``prepare(batch)`` may reshape the batch first (e.g. attach the
-    partition column); replayed batches are skipped by their id.
+    partition column); replayed batches are skipped by their id.  ``merge``
+    combines the touched partitions' rows with the batch, which by default
+    replaces the rows of its keys.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -70,7 +72,7 @@ def partitioned_sink(table_root: str, keys: list[str], part_col: str, prepare=No
         rows = (prepare(batch) if prepare else batch).persist()
         try:
             versioned.upsert_partitions(rows, table_root, keys, part_col, step=f"batch {batch_id}",
-                                        marks={"batch_id": batch_id})
+                                        marks={"batch_id": batch_id}, merge=merge)
         finally:
             rows.unpersist()
 
@@ -88,6 +90,15 @@ def replace_by_key(keys: list[str]):
     return merge
 
 
+def add_new(keys: list[str]):
+    """Merge that adds the batch's rows whose keys the table does not have yet."""
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return stored.unionByName(batch.join(stored.select(*keys), keys, "left_anti"))
+
+    return merge
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, raising its error if any."""
     query.awaitTermination()

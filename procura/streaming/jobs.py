@@ -12,16 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from procura.operators import documents as D
 from procura.plans.matching import PO_MATCH_STATUS_SQL
 from procura.session import run_folder
-from procura.sources import versioned
+from procura.sources import schemas, versioned
 from procura.sources.extracts import load_extracts
 from procura.sources.schemas import MONEY_TOTAL
 from procura.functions import columns as C
 from procura.streaming.common import (
+    add_new,
     keyed_sink,
     partitioned_sink,
     replace_by_key,
@@ -29,8 +31,8 @@ from procura.streaming.common import (
     stream_extract,
 )
 
-# How long after a document's arrival a copy of it may still arrive.
-DUPLICATE_HORIZON = "7 days"
+# Invoice ids in one partition of the stream's invoice table.
+INVOICE_RANGE = 1_000_000
 
 
 def _start(df: DataFrame, checkpoint: str, trigger_once: bool, **sink) -> StreamingQuery:
@@ -44,94 +46,98 @@ def _start(df: DataFrame, checkpoint: str, trigger_once: bool, **sink) -> Stream
 # -- invoices appended once per id ------------------------------------------------
 
 
-def invoice_dedup_job(spark: SparkSession, landing: str, sink_path: str, checkpoint: str,
+def invoice_dedup_job(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
                       trigger_once: bool = True) -> StreamingQuery:
-    """Append each invoice document to a Parquet table once per ``invoice_id``.
+    """Keep each invoice document once per ``invoice_id`` in a table.
 
-    Copies of a document carry its arrival time, so deduplication state is
-    kept only for the duplicate horizon after arrival.  The file sink's
-    commit log makes the appends exactly once across restarts.
+    The table itself tells which invoices are known, so a copy is recognised
+    however late it arrives and in whatever order files land.  It is split by
+    ranges of invoice ids, and a micro-batch reads and rewrites only the
+    ranges that its invoices fall in.
     """
-    invoices = (
-        stream_extract(spark, landing, "invoice_header")
-        .withWatermark("entered_at", DUPLICATE_HORIZON)
-        .dropDuplicatesWithinWatermark(["invoice_id"])
-    )
-    return _start(invoices, checkpoint, trigger_once, path=sink_path)
+    def prepare(batch: DataFrame) -> DataFrame:
+        return batch.dropDuplicates(["invoice_id"]).withColumn("id_range", F.expr(f"invoice_id div {INVOICE_RANGE}"))
+
+    keys = ["invoice_id"]
+    sink = partitioned_sink(table_root, keys, "id_range", prepare, add_new(keys))
+    return _start(stream_extract(spark, landing, "invoice_header"), checkpoint, trigger_once,
+                  mode="append", foreach_batch=sink)
+
+
+def read_invoices(spark: SparkSession, table_root: str) -> DataFrame:
+    """The invoices that :func:`invoice_dedup_job` has kept."""
+    schema = schemas.EXTRACTS["invoice_header"]
+    stored = versioned.read_partitions(spark, table_root, schema)
+    return stored if stored is not None else spark.createDataFrame([], schema)
 
 
 def streaming_invoice_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices streamed into a clean table once per invoice id."""
     run = run_folder(spark, "invoice_dedup")
     run_until_caught_up(invoice_dedup_job(spark, folder, f"{run}/invoices", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/invoices")
+    return read_invoices(spark, f"{run}/invoices")
 
 
 STREAMING_INVOICE_DEDUP_SQL = "SELECT DISTINCT * FROM invoice_header"
 
 # -- running daily receipt totals ---------------------------------------------------
 
-def daily_receipts_jobs(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
-                        trigger_once: bool = True) -> list[StreamingQuery]:
-    """Two queries keeping per-day receipt totals current.
-
-    The first removes repeated movements (copies arrive with the original's
-    arrival time, so its state is bounded by the duplicate horizon) and
-    keeps movement count and quantities per receipt day.  The second keeps
-    the distinct order lines with a '101' movement per day.  Days are
-    aggregated without a watermark on the business date, so a movement
-    arriving months late still updates its own day; that state holds one
-    row per day.  Each query upserts its changed days into its own table.
-    """
-    moves = stream_extract(spark, landing, "goods_receipt")
-    is_in = F.col("movement_type") == "101"
-    is_out = F.col("movement_type") == "102"
-    totals = (
-        moves.withWatermark("entered_at", DUPLICATE_HORIZON)
-        .dropDuplicatesWithinWatermark(["receipt_id", "receipt_line"])
-        .groupBy("receipt_date")
-        .agg(
-            F.count(F.lit(1)).alias("n_movements"),
-            F.coalesce(F.sum(F.when(is_in, F.col("quantity"))), F.lit(0)).cast("long").alias("qty_in"),
-            F.coalesce(F.sum(F.when(is_out, F.col("quantity"))), F.lit(0)).cast("long").alias("qty_out"),
-        )
+DAILY_RECEIPTS = "receipt_date date, n_movements long, n_lines long, qty_in long, qty_out long"
+
+
+def daily_totals(moves: DataFrame) -> DataFrame:
+    """Movements, received lines and quantities per receipt day of distinct movements."""
+    is_in, is_out = (F.col("movement_type") == t for t in ("101", "102"))
+    quantity = lambda which: F.coalesce(F.sum(F.when(which, F.col("quantity"))), F.lit(0)).cast("long")
+    return moves.groupBy("receipt_date").agg(
+        F.count(F.lit(1)).alias("n_movements"),
+        F.count_distinct(F.when(is_in, F.struct("po_id", "item_no"))).alias("n_lines"),
+        quantity(is_in).alias("qty_in"),
+        quantity(is_out).alias("qty_out"),
     )
-    lines = (
-        moves.filter(is_in)
-        .select("receipt_date", "po_id", "item_no")
-        .dropDuplicates(["receipt_date", "po_id", "item_no"])
-        .groupBy("receipt_date")
-        .agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+def daily_receipts_job(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
+                       trigger_once: bool = True) -> StreamingQuery:
+    """Keep per-day receipt totals current, however late movements arrive.
+
+    Movements are stored once per document line, split by receipt month.
+    After each micro-batch the totals of the months it touched are derived
+    from their stored movements, so no state grows outside the tables.
+    """
+    moves_root, totals_root = f"{table_root}/movements", f"{table_root}/totals"
+    month = F.coalesce(F.date_format("receipt_date", "yyyy-MM"), F.lit("none")).alias("month")
+    keys = ["receipt_id", "receipt_line"]
+    store = partitioned_sink(
+        moves_root, keys, "month", lambda batch: batch.dropDuplicates(keys).select("*", month), add_new(keys)
     )
-    keys = ["receipt_date"]
-    return [
-        _start(totals, f"{checkpoint}/totals", trigger_once,
-               foreach_batch=keyed_sink(f"{table_root}/totals", replace_by_key(keys))),
-        _start(lines, f"{checkpoint}/lines", trigger_once,
-               foreach_batch=keyed_sink(f"{table_root}/lines", replace_by_key(keys))),
-    ]
+
+    def totals_of_touched_months(batch: DataFrame) -> DataFrame:
+        touched = [row["month"] for row in batch.select(month).distinct().collect()]
+        schema = schemas.EXTRACTS["goods_receipt"]
+        stored = versioned.read_partitions(spark, moves_root, schema, touched)
+        return daily_totals(stored if stored is not None else spark.createDataFrame([], schema)).select("*", month)
+
+    update = partitioned_sink(totals_root, ["receipt_date"], "month", totals_of_touched_months)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        update(batch, batch_id)
+
+    return _start(stream_extract(spark, landing, "goods_receipt"), checkpoint, trigger_once,
+                  mode="append", foreach_batch=write)
 
 
 def read_daily_receipts(spark: SparkSession, table_root: str) -> DataFrame:
-    totals = versioned.read_version(spark, f"{table_root}/totals")
-    lines = versioned.read_version(spark, f"{table_root}/lines")
-    if totals is None:
-        schema = "receipt_date date, n_movements bigint, n_lines bigint, qty_in bigint, qty_out bigint"
-        return spark.createDataFrame([], schema)
-    joined = totals.join(lines, "receipt_date", "left") if lines is not None else totals.withColumn(
-        "n_lines", F.lit(None)
-    )
-    return joined.select(
-        "receipt_date", F.col("n_movements").cast("long"),
-        F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"), "qty_in", "qty_out",
-    )
+    """The totals that :func:`daily_receipts_job` has written."""
+    totals = versioned.read_partitions(spark, f"{table_root}/totals", T.StructType.fromDDL(DAILY_RECEIPTS))
+    return totals if totals is not None else spark.createDataFrame([], DAILY_RECEIPTS)
 
 
 def streaming_daily_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-day receipt totals from the movement stream."""
     run = run_folder(spark, "daily_receipts")
-    for q in daily_receipts_jobs(spark, folder, f"{run}/tables", f"{run}/checkpoint"):
-        run_until_caught_up(q)
+    run_until_caught_up(daily_receipts_job(spark, folder, f"{run}/tables", f"{run}/checkpoint"))
     return read_daily_receipts(spark, f"{run}/tables")
 
 

@@ -45,21 +45,44 @@ def scratch():
     return tempfile.mkdtemp(prefix="procura-restart-")
 
 
-def test_invoice_dedup_survives_restarts_and_redelivery(spark, small, scratch):
+def test_invoice_dedup_in_any_order_with_redelivery(spark, small, scratch):
     ex = load_extracts(spark, small)
     sink, checkpoint, feed = f"{scratch}/sink", f"{scratch}/checkpoint", f"{scratch}/feed"
-    for _ in feed_slices(spark, ex.invoice_header, "entered_at", 3, scratch, "invoice_header"):
+    cuts = cut_points(ex.invoice_header, "entered_at", 3)
+    parts = list(land(ex.invoice_header, f"{scratch}/parts", "invoice_header", "entered_at", cuts))
+    # The newest slice lands first, and again at the end under a new name.
+    for i, part in enumerate([parts[2], parts[0], parts[1], parts[2]]):
+        _publish(spark, part, feed, "invoice_header", i)
         jobs.run_until_caught_up(jobs.invoice_dedup_job(spark, feed, sink, checkpoint))
-        # A rerun with nothing new appends nothing.
-        jobs.run_until_caught_up(jobs.invoice_dedup_job(spark, feed, sink, checkpoint))
-    # The first slice delivered a second time under a new file name.
-    _publish(spark, f"{scratch}/parts-invoice_header/slice-0", feed, "invoice_header", 99)
-    jobs.run_until_caught_up(jobs.invoice_dedup_job(spark, feed, sink, checkpoint))
-    out = spark.read.parquet(sink)
-    assert out.count() == out.select("invoice_id").distinct().count()
+    out = jobs.read_invoices(spark, sink)
     assert not check_against_sql(spark, lambda s, f: out, jobs.STREAMING_INVOICE_DEDUP_SQL, small)
 
 
+def test_streams_read_extracts_stored_as_folders(spark, small, scratch):
+    ex = load_extracts(spark, small)
+    for name in ("invoice_header", "goods_receipt"):
+        getattr(ex, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for report, sql in (
+        (jobs.streaming_invoice_dedup, jobs.STREAMING_INVOICE_DEDUP_SQL),
+        (jobs.streaming_daily_receipts, jobs.STREAMING_DAILY_RECEIPTS_SQL),
+    ):
+        out = report(spark, scratch)
+        assert not check_against_sql(spark, lambda s, f: out, sql, small)
+
+
+def test_commit_after_a_stop_and_with_two_writers(spark, scratch):
+    root = f"{scratch}/table"
+    versioned.write_version(spark.range(3), root)
+    before = versioned.last_commit(spark, root)
+    # A stop while the record is written leaves part of it behind.
+    os.makedirs(f"{root}/pending/stopped/_temporary")
+    versioned.write_version(spark.range(5), root)
+    assert versioned.read_version(spark, root).count() == 5
+    with pytest.raises(Exception, match="[Ee]xist"):
+        versioned._commit(spark, root, before, f"{root}/data/late", None, None)
+    assert versioned.last_commit(spark, root).version == 2
+
+
 def _publish(spark, written, feed, name, i):
     """Copy the Parquet files of ``written`` into ``feed`` as <name>-<i>-<j>.parquet."""
     os.makedirs(feed, exist_ok=True)
@@ -79,8 +102,7 @@ def test_daily_receipts_with_restarts(spark, small, scratch):
     ex = load_extracts(spark, small)
     tables, checkpoint = f"{scratch}/tables", f"{scratch}/checkpoint"
     for _ in feed_slices(spark, ex.goods_receipt, "entered_at", 3, scratch, "goods_receipt"):
-        for q in jobs.daily_receipts_jobs(spark, f"{scratch}/feed", tables, checkpoint):
-            jobs.run_until_caught_up(q)
+        jobs.run_until_caught_up(jobs.daily_receipts_job(spark, f"{scratch}/feed", tables, checkpoint))
     out = jobs.read_daily_receipts(spark, tables)
     assert not check_against_sql(spark, lambda s, f: out, jobs.STREAMING_DAILY_RECEIPTS_SQL, small)
 
