@@ -45,6 +45,8 @@ ORDINARY = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}"
 SAMPLE_DOCUMENTS = 20_000
 #: Log-likelihood ratio per character from which a string counts as random.
 THRESHOLD = 1.0
+#: Different characters that a random string has at least, unlike a ruled line.
+LEAST_CHARACTERS = 8
 
 
 SEARCHED = {kind: pattern for kind, (pattern, _, _) in PATTERNS.items()} | {RANDOM: CANDIDATE}
@@ -93,7 +95,8 @@ def _labelled_strings(docs: DataFrame) -> DataFrame:
     strings = docs.select(matches.alias("secret"), F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0)).alias("any"))
     known = F.transform("secret", lambda v: F.regexp_extract(v, "^[A-Za-z0-9+/_=-]{12,}$", 0))
     labelled = lambda strings, label: F.transform(strings, lambda v: F.struct(F.lit(label).alias("random"), v.alias("string")))
-    both = F.concat(labelled(known, True), labelled(F.array_except("any", known), False))
+    holds_secret = lambda string: F.exists("secret", lambda v: (v != "") & F.contains(string, v))
+    both = F.concat(labelled(known, True), labelled(F.filter("any", lambda v: ~holds_secret(v)), False))
     return strings.select(F.explode(both).alias("s")).select("s.*").filter("string <> ''").distinct()
 
 
@@ -115,15 +118,24 @@ def learn_ratios(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> list[list[f
         .collect()
     )
     size = len(ALPHABET)
-    counts = {label: [[0.5] * size for _ in range(size)] for label in (True, False)}
+    counts = {label: [[0] * size for _ in range(size)] for label in (True, False)}
     for row in pairs:
         counts[row["random"]][ALPHABET.index(row["pair"][0])][ALPHABET.index(row["pair"][1])] += row["count"]
     if len({row["random"] for row in pairs}) < 2:
         return [[0.0] * size for _ in range(size)]
-    return [
-        [math.log(r / sum(random)) - math.log(o / sum(ordinary)) for r, o in zip(random, ordinary)]
-        for random, ordinary in zip(counts[True], counts[False])
-    ]
+    random, ordinary = (_transitions(counts[label]) for label in (True, False))
+    return [[math.log(r / o) for r, o in zip(*rows)] for rows in zip(random, ordinary)]
+
+
+def _transitions(counts: list[list[int]], weight: float = 500.0) -> list[list[float]]:
+    """Probabilities of each character after each other.
+
+    Rare characters lean on how frequent the next one is after any other, so
+    a few secrets among the ordinary strings do not pass for ordinary.
+    """
+    total = sum(map(sum, counts))
+    after_any = [0.9 * sum(column) / total + 0.1 / len(counts) for column in zip(*counts)]
+    return [[(n + weight * a) / (sum(row) + weight) for n, a in zip(row, after_any)] for row in counts]
 
 
 def _randomness(string: Column, ratios: list[list[float]]) -> Column:
@@ -149,7 +161,9 @@ def find_secrets(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     found = _with_matches(docs).withColumn("base_spans", F.array_sort(F.concat(*[_spans(kind) for kind in PATTERNS])))
     found = found.withColumn("_candidates", _spans(RANDOM))
     clear = lambda c: ~F.exists("base_spans", lambda b: (b["start"] < c["end"]) & (b["end"] > c["start"]))
-    random = lambda c: _randomness(F.substring("text", c["start"] + 1, c["end"] - c["start"]), ratios) > threshold
+    string = lambda c: F.substring("text", c["start"] + 1, c["end"] - c["start"])
+    varied = lambda c: F.size(F.array_distinct(F.split(string(c), ""))) >= LEAST_CHARACTERS
+    random = lambda c: varied(c) & (_randomness(string(c), ratios) > threshold)
     added = F.filter("_candidates", lambda c: clear(c) & random(c))
     return found.select(*docs.columns, "base_spans", F.array_sort(F.concat("base_spans", added)).alias("all_spans"))
 
@@ -195,8 +209,12 @@ def without_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
         "all_spans", start, cut, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring("text", s["at"] + 1, F.char_length("text")))
     )
     changed = F.size("all_spans") > 0
-    new = {"text": F.when(changed, masked).otherwise(F.col("text")), "n_chars": F.when(changed, F.char_length(masked).cast("long")).otherwise(F.col("row.n_chars"))}
-    return find_secrets(whole).select(*[new.get(c, F.col("row")[c]).alias(c) for c in columns])
+    found = find_secrets(whole).select("row", changed.alias("changed"), F.when(changed, masked).otherwise(F.col("text")).alias("masked"))
+    new = {
+        "text": F.col("masked"),
+        "n_chars": F.when(F.col("changed"), F.char_length("masked").cast("long")).otherwise(F.col("row.n_chars")),
+    }
+    return found.select(*[new.get(c, F.col("row")[c]).alias(c) for c in columns])
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
