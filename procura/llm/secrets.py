@@ -44,7 +44,7 @@ ORDINARY = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}"
 #: Documents whose strings train the models, at most.
 SAMPLE_DOCUMENTS = 20_000
 #: Log-likelihood ratio per character from which a string counts as random.
-THRESHOLD = 1.0
+THRESHOLD = 0.5
 #: Different characters that a random string has at least, unlike a ruled line.
 LEAST_CHARACTERS = 8
 
