@@ -123,6 +123,18 @@ def key_flag(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
     return df.filter(cond).select(*keys).distinct().withColumn(flag, F.lit(True))
 
 
+def with_order_facts(rows: DataFrame, *facts: DataFrame) -> DataFrame:
+    """``rows`` left-joined with per-order ``facts`` on ``po_id``.
+
+    Rows without an order match nothing.  They are set aside before the joins,
+    so that they do not all travel to one task.
+    """
+    placed = rows.filter(F.col("po_id").isNotNull())
+    for fact in facts:
+        placed = placed.join(fact, "po_id", "left")
+    return placed.unionByName(rows.filter(F.col("po_id").isNull()), allowMissingColumns=True)
+
+
 def flow_lines(po_header: DataFrame, po_item: DataFrame, goods_receipt: DataFrame) -> DataFrame:
     """Distinct order lines of orders with a current header, with delivery data.
 

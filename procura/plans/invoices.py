@@ -24,7 +24,7 @@ def context(ex: Extracts) -> DataFrame:
     hv = D.headers_with_values(ex.po_header, ex.po_item).select("po_id", "order_date", "po_value")
     first_receipt = ex.goods_receipt.groupBy("po_id").agg(F.min("receipt_date").alias("first_receipt_date"))
     inv = D.unique_invoices(ex.invoice_header, "po_id", "invoice_date", "invoice_amount")
-    return inv.join(hv, "po_id", "left").join(first_receipt, "po_id", "left").select(
+    return D.with_order_facts(inv, hv, first_receipt).select(
         "invoice_id", "po_id", "invoice_date", "invoice_amount", "order_date", "po_value", "first_receipt_date"
     )
 
@@ -77,11 +77,17 @@ FROM invs JOIN hv USING (po_id) WHERE po_value IS NOT NULL AND po_value <> 0
 
 
 def duplicates(ex: Extracts) -> DataFrame:
-    """Invoices sharing vendor, normalised reference and amount with another."""
+    """Invoices sharing vendor, normalised reference and amount with another.
+
+    References are normalised only where a vendor billed an amount twice.
+    """
     inv = D.unique_invoices(
         ex.invoice_header, "vendor_id", "vendor_ref", "invoice_amount", "invoice_date"
     ).filter(F.col("vendor_id").isNotNull() & F.col("vendor_ref").isNotNull())
-    keyed = inv.select(
+    bill = ["vendor_id", "invoice_amount"]
+    twice = inv.groupBy(*bill).count().filter("count > 1").select(*[F.col(c).alias(f"_{c}") for c in bill])
+    repeated = inv.join(twice, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in bill], "left_semi")
+    keyed = repeated.select(
         "invoice_id", "vendor_id", reference_key("vendor_ref").alias("norm_ref"), "invoice_amount", "invoice_date"
     ).filter(F.col("norm_ref") != "")
     # A group is one bill and its resubmissions: a handful of rows.
@@ -108,7 +114,7 @@ def orphans(ex: Extracts) -> DataFrame:
     """Invoices with no order reference or one absent from the headers."""
     inv = D.unique_invoices(ex.invoice_header, "po_id", "vendor_id", "invoice_date", "invoice_amount")
     known = D.key_flag(ex.po_header, ["po_id"], "_known")
-    joined = inv.join(known, "po_id", "left")
+    joined = D.with_order_facts(inv, known)
     reason = F.when(F.col("po_id").isNull(), F.lit("null_po")).when(F.col("_known").isNull(), F.lit("unknown_po"))
     return joined.select(
         "invoice_id", "po_id", "vendor_id", "invoice_date", "invoice_amount", reason.alias("reason")

@@ -271,7 +271,7 @@ def anomaly_scores(ex: Extracts) -> DataFrame:
         F.min("receipt_date").alias("_first_receipt")
     )
     inv = D.unique_invoices(ex.invoice_header, "po_id", "vendor_id", "invoice_date", "invoice_amount")
-    base = inv.join(hv, "po_id", "left").join(first_receipt, "po_id", "left").select(
+    base = D.with_order_facts(inv, hv, first_receipt).select(
         "invoice_id", "po_id", "vendor_id", "invoice_amount", "po_value",
         F.when(F.col("po_value") != 0, F.col("invoice_amount").cast("double") / F.col("po_value").cast("double")).alias("amount_ratio"),
         F.datediff("invoice_date", "_first_receipt").alias("days_after_receipt"),

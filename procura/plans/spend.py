@@ -486,13 +486,17 @@ def by_vendor_country(ex: Extracts) -> DataFrame:
     hv = D.headers_with_values(ex.po_header, ex.po_item)
     countries = ex.vendor_master.select("vendor_id", "country")
     received = D.key_flag(ex.goods_receipt, ["po_id"], "_received")
-    joined = hv.join(countries, "vendor_id", "left").join(received, "po_id", "left")
-    country = F.coalesce(F.col("country"), F.lit("UNKNOWN"))
-    out = joined.groupBy(country.alias("country")).agg(
+    vendors = hv.join(received, "po_id", "left").groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("n_pos"),
         C.money_total("po_value").alias("spend"),
         F.count_if(F.col("_received")).alias("_n_received"),
     )
+    country = F.coalesce(F.col("country"), F.lit("UNKNOWN"))
+    out = vendors.join(countries, "vendor_id", "left").groupBy(country.alias("country")).agg(
+        F.sum("n_pos").alias("n_pos"),
+        C.money_total("spend").alias("spend"),
+        F.sum("_n_received").alias("_n_received"),
+    )
     return out.select(
         "country", F.col("n_pos").cast("long"), "spend",
         C.percent("_n_received", "n_pos").alias("gr_rate"),
@@ -518,11 +522,10 @@ GROUP BY 1
 def unknown_material_usage(ex: Extracts) -> DataFrame:
     """Material ids on lines that the material master lacks, with usage."""
     master = ex.material_master.select("material_id")
-    items = D.valued_items(ex.po_item)
-    unknown = items.join(master, "material_id", "left_anti")
-    usage = unknown.groupBy("material_id").agg(
+    materials = D.valued_items(ex.po_item).groupBy("material_id").agg(
         F.count(F.lit(1)).alias("n_lines"), C.money_total("item_value").alias("spend")
     )
+    usage = materials.join(master, "material_id", "left_anti")
     upper_known = master.select(F.col("material_id").alias("_upper"), F.lit(True).alias("upper_match"))
     out = usage.join(upper_known, F.upper(F.trim(usage["material_id"])) == F.col("_upper"), "left")
     return out.select(

@@ -13,13 +13,18 @@ delivers a batch to the sink at least once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from procura.sources import schemas, versioned
 
+# Order ids in one folder of an order snapshot.
+ORDER_RANGE = 1_000_000
+
 
 def stream_extract(spark: SparkSession, landing_folder: str, name: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
@@ -69,25 +74,35 @@ def partitioned_sink(table_root: str, keys: list[str], part_col: str, prepare=No
         last = versioned.last_commit(spark, table_root)
         if last.marks.get("batch_id", -1) >= batch_id:
             return
+        batch = batch.persist()
         rows = (prepare(batch) if prepare else batch).persist()
         try:
             versioned.upsert_partitions(rows, table_root, keys, part_col, step=f"batch {batch_id}",
                                         marks={"batch_id": batch_id}, merge=merge)
         finally:
             rows.unpersist()
+            batch.unpersist()
 
     return write
 
 
-def replace_by_key(keys: list[str]):
-    """Merge that replaces the rows of the batch's keys with the batch's rows."""
+def order_snapshot(orders: DataFrame, root: str) -> Callable[[DataFrame], DataFrame]:
+    """Write ``orders`` (one row per ``po_id``) once, split by ranges of order ids.
 
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            return batch
-        return current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+    Returns a function that gives the stored rows of the ranges that a
+    micro-batch touches, so that a batch neither prepares nor reads all orders.
+    """
+    place = F.floor(F.col("po_id") / ORDER_RANGE).cast("long")
+    placed = orders.withColumn("order_range", place)
+    folder = f"{root.rstrip('/')}/orders/{uuid.uuid4().hex}"
+    placed.repartition("order_range").write.partitionBy("order_range").parquet(folder)
 
-    return merge
+    def near(batch: DataFrame) -> DataFrame:
+        touched = [row["place"] for row in batch.select(place.alias("place")).distinct().collect()]
+        stored = batch.sparkSession.read.schema(placed.schema).parquet(folder)
+        return stored.filter(F.col("order_range").isin(touched)).drop("order_range")
+
+    return near
 
 
 def add_new(keys: list[str]):

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from procura.operators import documents as D
-from procura.plans.matching import PO_MATCH_STATUS_SQL
+from procura.plans.matching import PO_MATCH_STATUS_SQL, existence_status
 from procura.session import run_folder
 from procura.sources import schemas, versioned
 from procura.sources.extracts import load_extracts
@@ -25,8 +25,8 @@ from procura.functions import columns as C
 from procura.streaming.common import (
     add_new,
     keyed_sink,
+    order_snapshot,
     partitioned_sink,
-    replace_by_key,
     run_until_caught_up,
     stream_extract,
 )
@@ -153,7 +153,7 @@ FROM mv GROUP BY receipt_date
 # -- match status ----------------------------------------------------------------------
 
 
-STATUS_FLAGS_SCHEMA = "po_id bigint, has_gr boolean, has_invoice boolean, order_month string"
+STATUS_SCHEMA = "po_id bigint, has_gr boolean, has_invoice boolean, match_status string, order_month string"
 
 
 def match_status_job(spark: SparkSession, landing: str, po_header: DataFrame, table_root: str,
@@ -162,7 +162,8 @@ def match_status_job(spark: SparkSession, landing: str, po_header: DataFrame, ta
 
     Movements and invoices are merged into one stream of (order, flag)
     events and folded per order; each micro-batch upserts the orders whose
-    flags changed, restricted to known orders, into the status table.
+    flags changed, restricted to known orders, with their status into the
+    status table.  Current headers are prepared once when the job starts.
     """
     receipts = stream_extract(spark, landing, "goods_receipt").select(
         "po_id", F.lit(True).alias("gr"), F.lit(False).alias("inv")
@@ -176,10 +177,14 @@ def match_status_job(spark: SparkSession, landing: str, po_header: DataFrame, ta
         .groupBy("po_id")
         .agg(F.max("gr").alias("has_gr"), F.max("inv").alias("has_invoice"))
     )
-    orders = D.current_headers(po_header).select("po_id", C.month_text("order_date").alias("order_month"))
+    orders = order_snapshot(
+        D.current_headers(po_header).select("po_id", C.month_text("order_date").alias("order_month")), table_root
+    )
 
     def known_orders(batch: DataFrame) -> DataFrame:
-        return batch.join(orders, "po_id").select("po_id", "has_gr", "has_invoice", "order_month")
+        return batch.join(orders(batch), "po_id").select(
+            "po_id", "has_gr", "has_invoice", existence_status().alias("match_status"), "order_month"
+        )
 
     # Documents mostly concern recent orders, so a micro-batch rewrites the
     # few order months it touches, not the whole status table.
@@ -189,22 +194,16 @@ def match_status_job(spark: SparkSession, landing: str, po_header: DataFrame, ta
 
 def read_match_status(spark: SparkSession, table_root: str, po_header: DataFrame) -> DataFrame:
     """Status of every current order: documents seen so far, 'open' without."""
-    flags = versioned.read_partitions(spark, table_root, STATUS_FLAGS_SCHEMA)
+    stored = versioned.read_partitions(spark, table_root, STATUS_SCHEMA)
+    if stored is None:
+        stored = spark.createDataFrame([], STATUS_SCHEMA)
     orders = D.current_headers(po_header).select("po_id")
-    if flags is None:
-        flags = spark.createDataFrame([], STATUS_FLAGS_SCHEMA)
-    flags = flags.select("po_id", "has_gr", "has_invoice")
-    joined = orders.join(flags, "po_id", "left").select(
+    return orders.join(stored, "po_id", "left").select(
         "po_id",
         F.coalesce("has_gr", F.lit(False)).alias("has_gr"),
         F.coalesce("has_invoice", F.lit(False)).alias("has_invoice"),
+        F.coalesce("match_status", F.lit("open")).alias("match_status"),
     )
-    status = (
-        F.when(F.col("has_gr") & F.col("has_invoice"), F.lit("fully_processed"))
-        .when(F.col("has_gr"), F.lit("gr_no_invoice"))
-        .otherwise(F.lit("open"))
-    )
-    return joined.withColumn("match_status", status)
 
 
 # Once both streams are consumed the statuses equal the batch report's.
@@ -252,7 +251,8 @@ def vendor_spend_job(spark: SparkSession, landing: str, po_item: DataFrame, tabl
     state store.  Each micro-batch emits the orders it touched; their vendor
     before and after the batch become signed spend and order-count deltas
     (order values come from the order-line table) that are added to the
-    vendor table.  Everything runs as built-in expressions.
+    vendor table.  Order values are summed once when the job starts.
+    Everything runs as built-in expressions.
     """
     headers = (
         stream_extract(spark, landing, "po_header")
@@ -262,10 +262,10 @@ def vendor_spend_job(spark: SparkSession, landing: str, po_item: DataFrame, tabl
     versions = headers.groupBy("po_id").agg(
         F.collect_set(F.struct("changed_at", "vendor_id", "arrived_at")).alias("versions")
     )
-    values = D.order_values(D.valued_items(po_item)).select("po_id", "po_value")
+    values = order_snapshot(D.order_values(D.valued_items(po_item)).select("po_id", "po_value"), table_root)
 
     def add(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        valued = vendor_moves(batch).join(values, "po_id", "left").withColumn(
+        valued = vendor_moves(batch).join(values(batch), "po_id", "left").withColumn(
             "v", F.coalesce(F.col("po_value"), F.lit(0)).cast(MONEY_TOTAL)
         )
         gains = valued.filter(F.col("new_vendor").isNotNull()).select(
