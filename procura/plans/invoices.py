@@ -7,12 +7,15 @@ an order with several invoices never multiplies order rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procura.functions import columns as C
 from procura.functions.text import reference_key
 from procura.operators import documents as D
+from procura.operators.ranking import global_row_number
 from procura.operators.sampling import stratified_sample
 from procura.plans.common_sql import with_documents
 from procura.sources.extracts import Extracts, load_extracts
@@ -227,3 +230,125 @@ def audit_sample(ex: Extracts, k: int = 25, seed: int = 7) -> DataFrame:
 def audit_invoice_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A stratified random audit sample: 25 invoices per status and band."""
     return audit_sample(load_extracts(spark, folder))
+
+
+def _first_receipts(ex: Extracts) -> DataFrame:
+    """Per order: ``first_receipt``, the date of its earliest '101' movement."""
+    received = ex.goods_receipt.filter(F.col("movement_type") == "101")
+    return received.groupBy("po_id").agg(F.min("receipt_date").alias("first_receipt"))
+
+
+def _in_band(amount: str, value: str) -> Column:
+    """Whether an invoice amount lies within 97 to 102 % of an order value."""
+    return F.col(amount).between(F.lit(Decimal("0.97")) * F.col(value), F.lit(Decimal("1.02")) * F.col(value))
+
+
+def order_proposals(ex: Extracts) -> DataFrame:
+    """For each invoice without a known order, the uninvoiced order it most likely bills.
+
+    An order is a candidate if its vendor agrees, its value is close to the
+    amount, and it was first received 1 to 7 days before.  Invoices look for
+    their candidates by vendor, day and size of the value, so an invoice
+    never meets all orders of a large vendor.
+    """
+    # A step of 5 % in value; the amount's range touches two or three steps.
+    step = lambda value: F.floor(F.log(F.greatest(value.cast("double"), F.lit(0.001))) * 20)
+    billed = ex.invoice_header.filter("po_id is not null").select("po_id").distinct()
+    free = (
+        D.headers_with_values(ex.po_header, ex.po_item)
+        .filter("vendor_id is not null and po_value is not null")
+        .join(billed, "po_id", "left_anti")
+        .join(_first_receipts(ex), "po_id")
+        .select(F.col("po_id").alias("proposed_po"), "vendor_id", "po_value", F.col("first_receipt").alias("day"), step(F.col("po_value")).alias("step"))
+    )
+    lost = orphans(ex).select("invoice_id", "vendor_id", "invoice_date", "invoice_amount")
+    days = F.explode(F.sequence(F.date_sub("invoice_date", 7), F.date_sub("invoice_date", 1))).alias("day")
+    steps = F.explode(F.sequence(step(F.col("invoice_amount") / 1.021), step(F.col("invoice_amount") / 0.969))).alias("step")
+    searched = lost.filter("vendor_id is not null").select("*", days).select("*", steps)
+    found = searched.join(free, ["vendor_id", "day", "step"]).filter(_in_band("invoice_amount", "po_value"))
+    nearest = F.min(F.struct(F.abs(F.col("po_value") - F.col("invoice_amount")).alias("apart"), "proposed_po", "po_value"))
+    best = found.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("n_candidates"), nearest.alias("best"))
+    return lost.join(best, "invoice_id", "left").select(
+        "invoice_id", "invoice_amount", F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"), "best.proposed_po", "best.po_value"
+    )
+
+
+def orphan_invoice_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    """The order that each invoice without a known order most likely bills."""
+    return order_proposals(load_extracts(spark, folder))
+
+
+ORPHAN_INVOICE_PROPOSALS_SQL = with_documents(
+    """
+fr AS (SELECT po_id, min(receipt_date) AS day FROM goods_receipt WHERE movement_type = '101' GROUP BY po_id),
+free AS (SELECT * FROM hv JOIN fr USING (po_id) WHERE po_id NOT IN (SELECT po_id FROM invoice_header WHERE po_id IS NOT NULL)),
+lost AS (SELECT * FROM invs WHERE po_id IS NULL OR po_id NOT IN (SELECT po_id FROM po_header)),
+c AS (
+  SELECT l.invoice_id, l.invoice_amount, f.po_id AS proposed_po, f.po_value,
+    row_number() OVER (PARTITION BY l.invoice_id ORDER BY abs(f.po_value - l.invoice_amount), f.po_id) AS place
+  FROM lost l LEFT JOIN free f ON f.vendor_id = l.vendor_id AND l.invoice_amount BETWEEN 0.97 * f.po_value AND 1.02 * f.po_value
+    AND l.invoice_date - f.day BETWEEN 1 AND 7
+)
+SELECT invoice_id, max(invoice_amount) AS invoice_amount, count(proposed_po) AS n_candidates,
+  max(proposed_po) FILTER (place = 1) AS proposed_po, max(po_value) FILTER (place = 1) AS po_value
+FROM c GROUP BY invoice_id
+"""
+)
+
+
+def review_signals(ex: Extracts, least_invoices: int = 20, deviations: float = 3.0) -> DataFrame:
+    """Signs of something unusual in each invoice, ranked for payment review.
+
+    The signals concern its order, amount, timing and vendor, and how far the
+    amount is from the vendor's others; ``score`` counts them.
+    """
+    inv = D.unique_invoices(ex.invoice_header, "po_id", "vendor_id", "invoice_date", "invoice_amount")
+    orders = D.headers_with_values(ex.po_header, ex.po_item).select(
+        "po_id", "po_value", F.col("vendor_id").alias("order_vendor"), F.lit(True).alias("known")
+    )
+    usual = inv.filter("vendor_id is not null").groupBy("vendor_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("invoice_amount").cast("double")).alias("mean"),
+        F.stddev_pop(F.col("invoice_amount").cast("double")).alias("spread"),
+    ).filter(F.col("n") >= least_invoices)
+    facts = D.with_order_facts(inv, orders, _first_receipts(ex)).join(usual, "vendor_id", "left")
+    known = F.coalesce("known", F.lit(False))
+    in_time = F.coalesce(F.datediff("invoice_date", "first_receipt").between(1, 7), F.lit(False))
+    signals = {
+        "no_order": ~known,
+        "amount_off": ~_in_band("invoice_amount", "po_value"),
+        "timing_off": known & ~in_time,
+        "other_vendor": F.col("vendor_id") != F.col("order_vendor"),
+        "unusual_amount": F.abs(F.col("invoice_amount").cast("double") - F.col("mean")) > deviations * F.col("spread"),
+    }
+    scored = facts.select(
+        "invoice_id", "invoice_amount", *[F.coalesce(signal, F.lit(False)).alias(name) for name, signal in signals.items()]
+    ).withColumn("score", sum(F.col(name).cast("int") for name in signals))
+    order = [F.desc("score"), F.abs("invoice_amount").desc(), F.asc("invoice_id")]
+    return global_row_number(scored, order, "review_rank").select("invoice_id", *signals, "score", "review_rank")
+
+
+def invoice_review_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice with its signs of something unusual, ranked for payment review."""
+    return review_signals(load_extracts(spark, folder))
+
+
+INVOICE_REVIEW_RANKING_SQL = with_documents(
+    """
+fr AS (SELECT po_id, min(receipt_date) AS day FROM goods_receipt WHERE movement_type = '101' GROUP BY po_id),
+u AS (
+  SELECT vendor_id, avg(invoice_amount::DOUBLE) AS mean, stddev_pop(invoice_amount::DOUBLE) AS spread
+  FROM invs WHERE vendor_id IS NOT NULL GROUP BY vendor_id HAVING count(*) >= 20
+),
+s AS (
+  SELECT i.invoice_id, i.invoice_amount, hv.po_id IS NULL AS no_order,
+    coalesce(i.invoice_amount NOT BETWEEN 0.97 * po_value AND 1.02 * po_value, false) AS amount_off,
+    hv.po_id IS NOT NULL AND NOT coalesce(i.invoice_date - fr.day BETWEEN 1 AND 7, false) AS timing_off,
+    coalesce(i.vendor_id <> hv.vendor_id, false) AS other_vendor,
+    coalesce(abs(i.invoice_amount::DOUBLE - mean) > 3 * spread, false) AS unusual_amount
+  FROM invs i LEFT JOIN hv ON hv.po_id = i.po_id LEFT JOIN fr ON fr.po_id = i.po_id LEFT JOIN u ON u.vendor_id = i.vendor_id
+),
+t AS (SELECT *, no_order::INT + amount_off::INT + timing_off::INT + other_vendor::INT + unusual_amount::INT AS score FROM s)
+SELECT invoice_id, no_order, amount_off, timing_off, other_vendor, unusual_amount, score,
+  row_number() OVER (ORDER BY score DESC, abs(invoice_amount) DESC, invoice_id) AS review_rank FROM t
+"""
+)

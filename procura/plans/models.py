@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procura.functions import columns as C
@@ -105,42 +105,38 @@ def lead_time_baseline(ex: Extracts, split: dt.date = LEAD_TIME_SPLIT) -> DataFr
 
 
 def _order_features(ex: Extracts) -> DataFrame:
-    """Per current order with lines: attributes, size, value and first receipt."""
-    hv = D.headers_with_values(ex.po_header, ex.po_item)
-    lines = D.unique_items(ex.po_item).groupBy("po_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    """Per current order: attributes, size, value and first receipt."""
+    values = D.order_values(D.valued_items(ex.po_item))
+    hv = D.current_headers(ex.po_header).join(values, "po_id", "left").fillna(0, ["n_lines"])
     first = (
         ex.goods_receipt.filter(F.col("movement_type") == "101")
         .groupBy("po_id")
         .agg(F.min("receipt_date").alias("first_receipt"))
     )
-    return hv.join(lines, "po_id").join(first, "po_id", "left").select(
+    return hv.join(first, "po_id", "left").select(
         "po_id", "vendor_id", "doc_type", "plant", "order_date", "n_lines",
+        (F.col("n_lines") > 0).cast("double").alias("has_lines"),
         F.log1p(F.greatest(F.coalesce(F.col("po_value").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_value"),
         F.month("order_date").cast("double").alias("month_of_year"),
         C.days_between("first_receipt", "order_date").alias("days_to_receipt"),
     )
 
 
-def receipt_likelihood(ex: Extracts, within_days: int = 30, split: dt.date = LEAD_TIME_SPLIT,
-                       risky_share: float = 0.1) -> DataFrame:
-    """Probability that each order is received within ``within_days`` of ordering.
+def receipt_chances(ex: Extracts, within_days: int = 30, split: dt.date = LEAD_TIME_SPLIT) -> DataFrame:
+    """Chance of each order to be received within ``within_days``, and whether it was so far.
 
     Orders younger than ``within_days`` at the end of the extract cannot be
     labelled yet (their outcome is censored) and are only scored.  A
     logistic regression over the order's document type, plant, size, value,
     month and its vendor's historical rate is trained on labelled orders
-    before ``split`` and scores every order.  ``is_risky`` flags the
-    ``risky_share`` of orders with the lowest probability (the cut is a
-    quantile of the scores, taken from a distributed quantile summary).
+    before ``split`` and scores every order.
     """
     orders = _order_features(ex)
     as_of = ex.goods_receipt.agg(F.max("receipt_date")).first()[0]
     horizon = F.date_sub(F.lit(as_of).cast("date"), within_days)
     labelled = F.col("order_date") <= horizon
-    orders = orders.withColumn(
-        "label",
-        F.when(labelled, F.coalesce((F.col("days_to_receipt") <= within_days), F.lit(False)).cast("double")),
-    )
+    orders = orders.withColumn("received", F.coalesce(F.col("days_to_receipt") <= within_days, F.lit(False)))
+    orders = orders.withColumn("label", F.when(labelled, F.col("received").cast("double")))
     train = orders.filter(F.col("label").isNotNull() & (F.col("order_date") < F.lit(split).cast("date")))
     overall = train.agg(F.avg("label")).first()[0] or 0.0
     prior = 20.0
@@ -161,23 +157,41 @@ def receipt_likelihood(ex: Extracts, within_days: int = 30, split: dt.date = LEA
         StringIndexer(inputCols=["doc_type", "plant"], outputCols=["_dt", "_pl"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["_dt", "_pl"], outputCols=["_dt_v", "_pl_v"], handleInvalid="keep"),
         VectorAssembler(
-            inputCols=["_dt_v", "_pl_v", "n_lines", "log_value", "month_of_year", "vendor_rate"],
+            inputCols=["_dt_v", "_pl_v", "n_lines", "has_lines", "log_value", "month_of_year", "vendor_rate"],
             outputCol="features",
         ),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
     ]
     training = feats.filter(F.col("label").isNotNull() & (F.col("order_date") < F.lit(split).cast("date")))
-    scored = Pipeline(stages=stages).fit(training).transform(feats).select(
+    return Pipeline(stages=stages).fit(training).transform(feats).select(
         "po_id", "order_date", "vendor_id",
         vector_to_array(F.col("probability")).getItem(1).alias("p_received"),
-        F.col("label").cast("boolean").alias("received_in_time"),
-    ).checkpoint()
+        "received", F.col("label").cast("boolean").alias("received_in_time"),
+    )
+
+
+def receipt_likelihood(ex: Extracts, within_days: int = 30, split: dt.date = LEAD_TIME_SPLIT,
+                       risky_share: float = 0.1) -> DataFrame:
+    """Probability that each order is received within ``within_days`` of ordering.
+
+    ``is_risky`` flags the ``risky_share`` of orders with the lowest
+    probability (the cut is a quantile of the scores, taken from a
+    distributed quantile summary).  ``received_in_time`` is null while it
+    cannot be known.
+    """
+    scored = receipt_chances(ex, within_days, split).checkpoint()
     cut = scored.agg(F.percentile_approx("p_received", risky_share, 10_000)).first()[0]
     return scored.withColumn("is_risky", F.col("p_received") <= F.lit(cut if cut is not None else -1.0)).select(
         "po_id", "order_date", "vendor_id", "p_received", "is_risky", "received_in_time"
     )
 
 
+def recent_receipt_chances(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of each order since July 2025 to be received within 30 days, with the outcome so far."""
+    recent = receipt_chances(load_extracts(spark, folder)).filter(F.col("order_date") >= F.lit(LEAD_TIME_SPLIT))
+    return recent.select("po_id", F.col("received").alias("received_30"), F.col("p_received").alias("probability"))
+
+
 def receipt_likelihood_model(spark: SparkSession, folder: str) -> DataFrame:
     """Probability per order of being received within 30 days of ordering."""
     return receipt_likelihood(load_extracts(spark, folder))
@@ -204,7 +218,9 @@ def vendor_features(ex: Extracts) -> DataFrame:
         hv.join(received, "po_id", "left").join(first_receipt, "po_id", "left").join(first_invoice, "po_id", "left")
         .groupBy("vendor_id")
         .agg(
-            F.log1p(F.coalesce(F.sum("po_value"), F.lit(0)).cast("double")).alias("log_spend"),
+            F.count(F.lit(1)).alias("n_pos"),
+            C.money_total("po_value").alias("spend"),
+            F.log1p(F.greatest(C.money_total("po_value").cast("double"), F.lit(0.0))).alias("log_spend"),
             F.log1p(F.count(F.lit(1)).cast("double")).alias("log_orders"),
             C.percent(F.count_if(F.col("_received")), F.count(F.lit(1))).alias("gr_rate"),
             C.percent(F.count_if(F.col("_first_invoice").isNotNull()), F.count(F.lit(1))).alias("invoice_rate"),
@@ -250,6 +266,42 @@ def vendor_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments(load_extracts(spark, folder))
 
 
+STRATEGY_FEATURES = ["log_spend", "log_pos", "gr_rate", "invoice_rate", "lead"]
+
+
+def strategy_segments(ex: Extracts, k: int = 4, seeds: int = 5) -> DataFrame:
+    """Vendors in ``k`` segments of similar spend, order count, reliability and invoicing.
+
+    Segments are numbered by falling mean spend.  Of several starts, the
+    clustering with the smallest squared distances is kept.  A vendor without
+    deliveries gets the mean lead time of the others.
+    """
+    shared_folder(ex.spark)
+    vendors = vendor_features(ex).withColumn("log_pos", F.log("n_pos")).checkpoint()
+    mean_lead = vendors.agg(F.avg("avg_lead")).first()[0] or 0.0
+    filled = vendors.withColumn("lead", F.coalesce("avg_lead", F.lit(mean_lead)))
+    scaling = Pipeline(stages=[
+        VectorAssembler(inputCols=STRATEGY_FEATURES, outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
+    ])
+    scaled = scaling.fit(filled).transform(filled).checkpoint()
+    fitted = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-6).fit(scaled) for seed in range(1, seeds + 1)]
+    grouped = min(fitted, key=lambda model: model.summary.trainingCost).transform(scaled)
+    # One row per segment.
+    by_spend = Window.orderBy(F.desc("_mean"), "prediction")
+    numbers = grouped.groupBy("prediction").agg(F.avg("spend").alias("_mean")).select(
+        "prediction", F.row_number().over(by_spend).alias("segment")
+    )
+    return grouped.join(F.broadcast(numbers), "prediction").select(
+        "vendor_id", "n_pos", "spend", "gr_rate", "invoice_rate", "avg_lead", "segment"
+    )
+
+
+def vendor_strategy_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendors in four segments for sourcing strategy, numbered by falling mean spend."""
+    return strategy_segments(load_extracts(spark, folder))
+
+
 # -- invoice anomaly scores ----------------------------------------------------------
 
 

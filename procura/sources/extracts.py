@@ -44,7 +44,7 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType, strict: b
 
 
 class Extracts:
-    """The six extracts of one folder, each read lazily on first use.
+    """The extracts of one folder, each read lazily on first use.
 
     ``folder`` holds ``po_header.parquet``, ``po_item.parquet`` and so on.
     Tables can also be passed in directly, e.g. in tests or when the
@@ -84,6 +84,14 @@ class Extracts:
     def invoice_header(self) -> DataFrame:
         return self._load("invoice_header")
 
+    @cached_property
+    def payment(self) -> DataFrame:
+        return self._load("payment")
+
+    @cached_property
+    def vendor_terms(self) -> DataFrame:
+        return self._load("vendor_terms")
+
     @cached_property
     def vendor_master(self) -> DataFrame:
         return self._load("vendor_master")
@@ -94,13 +102,9 @@ class Extracts:
 
     def replace(self, **tables: DataFrame) -> "Extracts":
         """A copy with some extracts swapped, e.g. filtered to a moment."""
-        merged = {
-            name: tables[name] if name in tables else getattr(self, name)
-            for name in schemas.EXTRACTS
-            if name in tables or name in self.__dict__ or self.folder
-        }
         out = Extracts(self.spark, self.folder, self.strict)
-        out.__dict__.update(merged)
+        loaded = {name: df for name, df in self.__dict__.items() if name in schemas.EXTRACTS}
+        out.__dict__.update(loaded | tables)
         return out
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the six purchasing extracts.
+"""Declared schemas of the purchasing extracts.
 
 Money is DECIMAL(18,2), business dates are DATE and arrival times are
 TIMESTAMP (instants).  Ids are kept as the integers the extracts carry.
@@ -65,6 +65,31 @@ INVOICE_HEADER = T.StructType(
     ]
 )
 
+PAYMENT = T.StructType(
+    [
+        T.StructField("payment_id", T.LongType()),
+        T.StructField("payment_line", T.IntegerType()),
+        T.StructField("invoice_id", T.LongType()),
+        T.StructField("vendor_id", T.LongType()),
+        T.StructField("payment_date", T.DateType()),
+        T.StructField("amount", MONEY),
+        T.StructField("discount", MONEY),
+        T.StructField("currency", T.StringType()),
+        T.StructField("entered_at", T.TimestampType()),
+    ]
+)
+
+VENDOR_TERMS = T.StructType(
+    [
+        T.StructField("terms_id", T.LongType()),
+        T.StructField("vendor_id", T.LongType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("net_days", T.IntegerType()),
+        T.StructField("discount_days", T.IntegerType()),
+        T.StructField("discount_pct", MONEY),
+    ]
+)
+
 VENDOR_MASTER = T.StructType(
     [
         T.StructField("vendor_id", T.LongType()),
@@ -90,6 +115,8 @@ EXTRACTS = {
     "po_item": PO_ITEM,
     "goods_receipt": GOODS_RECEIPT,
     "invoice_header": INVOICE_HEADER,
+    "payment": PAYMENT,
+    "vendor_terms": VENDOR_TERMS,
     "vendor_master": VENDOR_MASTER,
     "material_master": MATERIAL_MASTER,
 }

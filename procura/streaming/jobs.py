@@ -307,3 +307,90 @@ v AS (SELECT po_id, sum(quantity * unit_price) AS po_value FROM (SELECT DISTINCT
 SELECT vendor_id, coalesce(sum(po_value), 0)::DECIMAL(38,2) AS spend, count(*)::BIGINT AS n_pos
 FROM hdr LEFT JOIN v USING (po_id) WHERE vendor_id IS NOT NULL GROUP BY vendor_id
 """
+
+# -- open balance of every invoice --------------------------------------------------
+
+BALANCES = (
+    "invoice_id long, invoice_amount decimal(18,2), n_payments long, paid decimal(38,2), "
+    "open_amount decimal(38,2), last_paid date"
+)
+CLEARING_DOCUMENTS = "invoice_id long, entry string, invoice_amount decimal(18,2), settled decimal(38,2), payment_date date"
+
+
+def balances(documents: DataFrame) -> DataFrame:
+    """What was paid on each invoice and what is open, from invoices and payments stored together."""
+    paid = C.money_total("settled")
+    return (
+        documents.groupBy("invoice_id")
+        .agg(
+            F.max("invoice_amount").alias("invoice_amount"), F.count_if(F.col("entry") != "").alias("n_payments"),
+            paid.alias("paid"), F.max("payment_date").alias("last_paid"), F.min("entry").alias("first_entry"),
+        )
+        .filter("first_entry = ''")
+        .select(
+            "invoice_id", "invoice_amount", "n_payments", "paid",
+            (F.col("invoice_amount") - F.col("paid")).cast(MONEY_TOTAL).alias("open_amount"), "last_paid",
+        )
+    )
+
+
+def payment_clearing_job(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
+                         trigger_once: bool = True) -> StreamingQuery:
+    """Keep the open balance of every invoice current, whichever of its documents comes first.
+
+    Invoices and payments are one stream.  They are stored once per document
+    line, split by ranges of invoice ids, so a payment waits there for its
+    invoice.  After each micro-batch the balances of the ranges it touched
+    are derived from their stored documents.
+    """
+    documents_root, balances_root = f"{table_root}/documents", f"{table_root}/balances"
+    invoices = stream_extract(spark, landing, "invoice_header").select(
+        "invoice_id", F.lit("").alias("entry"), "invoice_amount",
+        F.lit(None).cast(MONEY_TOTAL).alias("settled"), F.lit(None).cast("date").alias("payment_date"),
+    )
+    payments = stream_extract(spark, landing, "payment").filter("invoice_id is not null").select(
+        "invoice_id", F.concat_ws("/", "payment_id", "payment_line").alias("entry"),
+        F.lit(None).cast(schemas.MONEY).alias("invoice_amount"),
+        (F.col("amount") + F.coalesce("discount", F.lit(0))).cast(MONEY_TOTAL).alias("settled"), "payment_date",
+    )
+    id_range, keys = F.expr(f"invoice_id div {INVOICE_RANGE}").alias("id_range"), ["invoice_id", "entry"]
+    store = partitioned_sink(
+        documents_root, keys, "id_range", lambda batch: batch.dropDuplicates(keys).select("*", id_range), add_new(keys)
+    )
+
+    def touched_balances(batch: DataFrame) -> DataFrame:
+        touched = [str(row["id_range"]) for row in batch.select(id_range).distinct().collect()]
+        stored = versioned.read_partitions(spark, documents_root, T.StructType.fromDDL(CLEARING_DOCUMENTS), touched)
+        return balances(stored if stored is not None else spark.createDataFrame([], CLEARING_DOCUMENTS)).select("*", id_range)
+
+    update = partitioned_sink(balances_root, ["invoice_id"], "id_range", touched_balances)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        update(batch, batch_id)
+
+    return _start(invoices.unionByName(payments), checkpoint, trigger_once, mode="append", foreach_batch=write)
+
+
+def read_balances(spark: SparkSession, table_root: str) -> DataFrame:
+    """The balances that :func:`payment_clearing_job` has written."""
+    stored = versioned.read_partitions(spark, f"{table_root}/balances", T.StructType.fromDDL(BALANCES))
+    return stored if stored is not None else spark.createDataFrame([], BALANCES)
+
+
+def streaming_payment_clearing(spark: SparkSession, folder: str) -> DataFrame:
+    """Open balance of every invoice from the streams of invoices and payments."""
+    run = run_folder(spark, "payment_clearing")
+    run_until_caught_up(payment_clearing_job(spark, folder, f"{run}/tables", f"{run}/checkpoint"))
+    return read_balances(spark, f"{run}/tables")
+
+
+STREAMING_PAYMENT_CLEARING_SQL = """
+WITH p AS (
+  SELECT invoice_id, count(*) AS n, sum(amount + coalesce(discount, 0)) AS paid, max(payment_date) AS last_paid
+  FROM (SELECT DISTINCT * FROM payment) GROUP BY invoice_id
+)
+SELECT invoice_id, invoice_amount, coalesce(n, 0) AS n_payments, coalesce(paid, 0)::DECIMAL(38,2) AS paid,
+  (invoice_amount - coalesce(paid, 0))::DECIMAL(38,2) AS open_amount, last_paid
+FROM (SELECT DISTINCT invoice_id, invoice_amount FROM invoice_header) LEFT JOIN p USING (invoice_id)
+"""

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("po_header", "po_item", "goods_receipt", "invoice_header", "vendor_master", "material_master")
+TABLES = ("po_header", "po_item", "goods_receipt", "invoice_header", "vendor_master", "material_master", "payment", "vendor_terms")
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

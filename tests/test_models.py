@@ -1,8 +1,9 @@
 """Models without a fixed output: what they are for must show in their results."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from procura.plans import models
+from procura.plans import models, sourcing
 from procura.sources.extracts import load_extracts
 
 
@@ -24,3 +25,49 @@ def test_segments_cover_each_vendor_once_and_repeat(spark, small):
     assert first == again
     assert len({vendor for vendor, _ in first}) == len(first) > 0
     assert len({segment for _, segment in first}) > 1
+
+
+def test_receipt_chances_beat_vendor_rates(spark, small):
+    """Log-loss on recent orders against the share of each vendor's earlier orders that arrived in time."""
+    scored = models.receipt_chances(load_extracts(spark, small)).checkpoint()
+    recent = F.col("order_date") >= F.lit(models.LEAD_TIME_SPLIT)
+    share = F.avg(F.col("received").cast("double"))
+    overall = scored.filter(~recent).agg(share).first()[0]
+    rates = scored.filter(~recent & F.col("vendor_id").isNotNull()).groupBy("vendor_id").agg(share.alias("rate"))
+    rows = scored.filter(recent).join(rates, "vendor_id", "left").withColumn("rate", F.coalesce("rate", F.lit(overall)))
+
+    def loss(chance):
+        limited = F.greatest(F.least(chance, F.lit(0.99)), F.lit(0.01))
+        return F.avg(-F.log(F.when(F.col("received"), limited).otherwise(1 - limited)))
+
+    received = F.col("received")
+    ours, baseline, hit, missed = rows.agg(
+        loss(F.col("p_received")), loss(F.col("rate")), F.avg(F.when(received, F.col("p_received"))), F.avg(F.when(~received, F.col("p_received")))
+    ).first()
+    assert ours <= baseline
+    assert hit > missed
+
+
+def test_strategy_segments_are_closer_than_a_split_by_spend(spark, small):
+    rows = models.vendor_strategy_segments(spark, small).toPandas().sort_values("spend", ascending=False)
+    features = np.column_stack([
+        np.log1p(rows["spend"].astype(float).clip(lower=0)), np.log(rows["n_pos"]), rows["gr_rate"], rows["invoice_rate"],
+        rows["avg_lead"].fillna(rows["avg_lead"].mean()),
+    ])
+    spread = features.std(axis=0)
+    features = (features - features.mean(axis=0)) / np.where(spread > 0, spread, 1)
+
+    def squares(groups):
+        return sum(((features[groups == g] - features[groups == g].mean(axis=0)) ** 2).sum() for g in set(groups))
+
+    assert squares(rows["segment"].to_numpy()) <= squares(np.arange(len(rows)) * 4 // len(rows))
+    assert rows.groupby("segment")["spend"].apply(lambda s: s.astype(float).mean()).is_monotonic_decreasing
+
+
+def test_demand_forecast_beats_last_years_month(spark, small):
+    rows = sourcing.material_demand_forecast(spark, small).toPandas()
+    lines = sourcing.material_lines(load_extracts(spark, small)).filter("year(order_date) = 2024")
+    earlier = lines.groupBy("material_id", F.date_format(F.add_months("order_date", 12), "yyyy-MM").alias("month")).agg(F.sum("quantity").alias("before"))
+    rows = rows.merge(earlier.toPandas(), "left", ["material_id", "month"]).fillna({"before": 0})
+    assert len(rows) == 6 * rows["material_id"].nunique() > 0
+    assert (rows["forecast_qty"] - rows["actual_qty"]).abs().sum() <= (rows["before"] - rows["actual_qty"]).abs().sum()
