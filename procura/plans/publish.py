@@ -294,9 +294,10 @@ DASHBOARD_INDEX = T.StructType(
 def write_dashboard(ex: Extracts, output_folder: str) -> DataFrame:
     """Write the five chart datasets and the KPI summary under ``output_folder``.
 
-    The shared building blocks (current headers with values, flow lines) are
-    persisted for the run so the six outputs reuse one scan and shuffle of
-    the extracts.  Returns an index of (dataset, path, n_rows).
+    Rows are written in chart order: materials by ascending spend, days,
+    months and vendors ascending.  The extracts they share are persisted for
+    the run.  The index of (dataset, path, n_rows) is written next to the
+    datasets and returned.
     """
     from procura.plans import kpis, matching, spend, vendors
     from procura.plans.delivery import histogram
@@ -308,22 +309,24 @@ def write_dashboard(ex: Extracts, output_folder: str) -> DataFrame:
     )
     datasets = {
         "kpi_summary": kpis.summarize(shared),
-        "material_spend": spend.spend_per_material(shared),
-        "lead_time_histogram": histogram(shared),
-        "monthly_trend": spend.trend(shared),
-        "vendor_scorecard": vendors.scorecard(shared),
+        "material_spend": spend.spend_per_material(shared).orderBy("rank"),
+        "lead_time_histogram": histogram(shared).orderBy("lead_time_days"),
+        "monthly_trend": spend.trend(shared).orderBy("month"),
+        "vendor_scorecard": vendors.scorecard(shared).orderBy("vendor_id"),
         "match_summary": matching.summary_of_status(matching.match_status(shared)),
     }
-    rows = []
+    root, rows = output_folder.rstrip("/"), []
     try:
         for name, df in datasets.items():
-            path = f"{output_folder.rstrip('/')}/{name}"
-            df.coalesce(1).write.mode("errorifexists").parquet(path)
+            path = f"{root}/{name}"
+            df.write.mode("errorifexists").parquet(path)
             rows.append((name, path, ex.spark.read.parquet(path).count()))
     finally:
         for df in (shared.po_header, shared.po_item, shared.goods_receipt):
             df.unpersist()
-    return ex.spark.createDataFrame(rows, DASHBOARD_INDEX)
+    index = ex.spark.createDataFrame(rows, DASHBOARD_INDEX)
+    index.coalesce(1).write.mode("errorifexists").parquet(f"{root}/index")
+    return index
 
 
 def dashboard_datasets(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
