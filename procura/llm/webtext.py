@@ -3,9 +3,9 @@
 Pages of one host are made from one template.  A few pages of each host are
 parsed into trees and aligned by simple tree matching.  Nodes whose text is
 the same on all of them belong to the template; where it varies, there is a
-slot.  The part of the tree that holds the slots with most text, apart from
-menus, adverts and the like, is the host's content region, and its path is
-the wrapper.  Every page is then read through the wrapper of its host.
+slot.  The lowest part of the tree that holds all slots, apart from menus,
+adverts and the like, is the host's content region, and its path is the
+wrapper.  Every page is then read through the wrapper of its host.
 
 The sample for each host is a documented number of pages, so a host with a
 third of all pages needs no large task.  Wrappers are joined to the pages,
@@ -14,6 +14,7 @@ and each page's whole text is extracted in the task that holds it.
 
 from __future__ import annotations
 
+import os
 import re
 from html.parser import HTMLParser
 
@@ -143,24 +144,31 @@ def align(a: Element, b: Element) -> tuple[int, list[tuple[Element, Element]]]:
 def induce(pages: list[str]) -> str:
     """The path of the content region that same-host pages share, from the document down.
 
-    The path ends where text no longer lies in a single container, or at an
-    ``article`` or ``main`` element.  Where nothing varies, as with one page
-    or copies of it, all text outside of boilerplate counts as a slot.
+    The region is the lowest container that holds every slot of every page, or
+    an ``article`` or ``main`` element that does.  Where nothing varies, as
+    with one page or copies of it, all text outside of boilerplate counts as
+    a slot.
     """
-    first, *others = [parse(p) for p in pages]
-    varying = set()
-    for other in others:
-        varying |= {id(x) for x, y in align(first, other)[1] if x.text() != y.text()}
-    slot = lambda element: not element.boilerplate and (not varying or id(element) in varying)
-    node, path = first, [first.label]
+    first, *others = trees = [parse(p) for p in pages]
+    same = [[(id(x), id(y)) for x, y in align(first, other)[1] if x.text() == y.text()] for other in others]
+    template = set.intersection(*[{x for x, _ in pairs} for pairs in same]) if same else set()
+    template |= {y for pairs in same for _, y in pairs}
+    if id(first) in template:
+        template = set()
+    return " ".join(os.path.commonprefix([_slots_path(tree, template) for tree in trees]))
+
+
+def _slots_path(node: Element, template: set[int]) -> list[str]:
+    """Labels from the document down to the lowest container of all text outside of ``template``."""
+    path = [node.label]
     while node.name not in ("article", "main"):
-        inside = [(len(c.text()), c) for c in node.elements() if slot(c) and c.name in CONTAINERS]
-        size, largest = max(inside, key=lambda x: x[0], default=(0, None))
-        if largest is None or 2 * size <= len(node.text()):
+        slots = [c for c in node.elements() if not c.boilerplate and id(c) not in template and c.text()]
+        loose = any(isinstance(c, str) and c.strip() for c in node.children)
+        if loose or len(slots) != 1 or slots[0].name not in CONTAINERS:
             break
-        node = largest
+        node = slots[0]
         path.append(node.label)
-    return " ".join(path)
+    return path
 
 
 def extract(html: str | None, wrapper: str | None) -> str:

@@ -80,6 +80,19 @@ def test_main_text_of_pages_with_and_without_an_article_element(spark):
     assert webtext.main_text(pages.limit(0)).count() == 0
 
 
+def texts_of(spark, bodies: list[str]) -> list[str]:
+    """Main text of pages of one host, in order."""
+    rows = [(n, f"http://one.example.com/{n}", html) for n, html in enumerate(bodies)]
+    found = webtext.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_text_beside_the_largest_container_stays(spark):
+    long = lambda n: " ".join(f"part{n}x{k}" for k in range(60))
+    post = "<body><div class=post><h1>Title {0}</h1><p>Intro {0}</p><div class=section><table><tr><td>{1}</table></div></div>"
+    assert texts_of(spark, [post.format(n, long(n)) for n in range(8)]) == [f"Title {n} Intro {n} {long(n)}" for n in range(8)]
+
+
 def test_alignment_counts_matching_nodes_in_order():
     a, b = (webtext.parse(h) for h in ("<ul><li>a<li>b</ul><p>x", "<ul><li>c</ul><div>y</div><p>z"))
     assert webtext.align(a, b)[0] == 4
