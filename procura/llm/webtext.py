@@ -3,9 +3,9 @@
 Pages of one host are made from one template.  A few pages of each host are
 parsed into trees and aligned by simple tree matching.  Nodes whose text is
 the same on all of them belong to the template; where it varies, there is a
-slot.  The lowest part of the tree that holds all slots, apart from menus,
-adverts and the like, is the host's content region, and its path is the
-wrapper.  Every page is then read through the wrapper of its host.
+slot.  The path to the elements that hold most of the slots' text is the
+wrapper: these are content, whatever their classes say, while menus, adverts
+and the like beside or inside them are left out.  Every page is then read through the wrapper of its host.
 
 The sample for each host is a documented number of pages, so a host with a
 third of all pages needs no large task.  Wrappers are joined to the pages,
@@ -14,8 +14,8 @@ and each page's whole text is extracted in the task that holds it.
 
 from __future__ import annotations
 
-import os
 import re
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 SAMPLE_PAGES = 6
 
 #: Elements that never hold an article's text.
-SKIPPED = frozenset(
-    "head script style noscript template nav header footer aside form button select textarea iframe svg object menu dialog".split()
-)
+SKIPPED = frozenset("head script style noscript template nav footer button select textarea iframe svg object menu".split())
+#: Elements that hold other text than the article's, unless the article itself lies in them.
+ASIDE = frozenset("header aside form dialog".split())
 #: Class and id words of such parts in other elements.
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|nav\w*|menu|header|footer|sidebar|cookies?|notice|consent"
@@ -39,8 +39,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: An element that starts ends an open element of these kinds: paragraphs, items, cells.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-#: Elements that group others; the search for the content region goes down through these only.
-CONTAINERS = frozenset("document html body div section main article table tbody tr td center".split())
+#: Elements that mark an article; one that lies outside of menus, adverts and the like outweighs any of these.
+ARTICLES = frozenset(("article", "main"))
 
 
 class Element:
@@ -52,21 +52,25 @@ class Element:
         marks = " ".join(v or "" for k, v in attributes if k in ("class", "id", "role"))
         self.name = name
         self.label = ".".join([name, *re.sub(r"\d+", "", marks).split()])
-        self.boilerplate = name in SKIPPED or bool(marks and BOILERPLATE.search(marks))
+        self.boilerplate = name in SKIPPED or name in ASIDE or bool(marks and BOILERPLATE.search(marks))
         self.children: list[Element | str] = []
 
     def elements(self) -> list[Element]:
         return [c for c in self.children if isinstance(c, Element)]
 
-    def text(self) -> str:
-        """Text outside of boilerplate: blocks apart, white space as one space."""
+    def text(self, content: set[int] | None = None) -> str:
+        """Text outside of boilerplate: blocks apart, white space as one space.
+
+        Elements whose ids are in ``content`` are no boilerplate; without it,
+        only ``SKIPPED`` elements are.
+        """
         parts: list[str] = []
         waiting: list = [self]
         while waiting:
             node = waiting.pop()
             if isinstance(node, str):
                 parts.append(node)
-            elif not node.boilerplate or node is self:
+            elif not node.boilerplate or (node.name not in SKIPPED if content is None else id(node) in content):
                 if node.name in INLINE:
                     waiting += reversed(node.children)
                 else:
@@ -142,12 +146,11 @@ def align(a: Element, b: Element) -> tuple[int, list[tuple[Element, Element]]]:
 
 
 def induce(pages: list[str]) -> str:
-    """The path of the content region that same-host pages share, from the document down.
+    """The path to the content that same-host pages share, from the document down.
 
-    The region is the lowest container that holds every slot of every page, or
-    an ``article`` or ``main`` element that does.  Where nothing varies, as
-    with one page or copies of it, all text outside of boilerplate counts as
-    a slot.
+    It leads through the elements that hold most of the pages' varying text,
+    whatever their classes say.  Where nothing varies, as with one page or
+    copies of it, all text counts.
     """
     first, *others = trees = [parse(p) for p in pages]
     same = [[(id(x), id(y)) for x, y in align(first, other)[1] if x.text() == y.text()] for other in others]
@@ -155,36 +158,60 @@ def induce(pages: list[str]) -> str:
     template |= {y for pairs in same for _, y in pairs}
     if id(first) in template:
         template = set()
-    return " ".join(os.path.commonprefix([_slots_path(tree, template) for tree in trees]))
+    weights = {i: w for tree in trees for i, w in _weigh(tree, template).items()}
+    nodes, path = trees, [first.label]
+    while nodes[0].name not in ARTICLES:
+        inside: dict[str, list[Element]] = {}
+        for child in (c for node in nodes for c in node.elements() if id(c) in weights):
+            inside.setdefault(child.label, []).append(child)
+        total = {label: _total(weights[id(c)] for c in some) for label, some in inside.items()}
+        largest = max(total, key=lambda label: (total[label], label), default=None)
+        beside = [total[label] for label, some in inside.items() if label != largest and not some[0].boilerplate]
+        loose = sum(len(c.strip()) for node in nodes for c in node.children if isinstance(c, str))
+        if largest is None or total[largest] <= _total([*beside, (False, loose)]):
+            break
+        nodes = inside[largest]
+        path.append(largest)
+    return " ".join(path)
 
 
-def _slots_path(node: Element, template: set[int]) -> list[str]:
-    """Labels from the document down to the lowest container of all text outside of ``template``."""
-    path = [node.label]
-    while node.name not in ("article", "main"):
-        slots = [c for c in node.elements() if not c.boilerplate and id(c) not in template and c.text()]
-        loose = any(isinstance(c, str) and c.strip() for c in node.children)
-        if loose or len(slots) != 1 or slots[0].name not in CONTAINERS:
-            break
-        node = slots[0]
-        path.append(node.label)
-    return path
+def _total(weights: Iterable[tuple[bool, int]]) -> tuple[bool, int]:
+    marked, sizes = zip(*weights)
+    return any(marked), sum(sizes)
+
+
+def _weigh(tree: Element, template: set[int]) -> dict[int, tuple[bool, int]]:
+    """For each element that may hold content: whether an article lies in it, and its characters outside of ``template``."""
+    order = [tree]
+    for node in order:
+        order += [c for c in node.elements() if c.name not in SKIPPED and id(c) not in template]
+    weights: dict[int, tuple[bool, int]] = {}
+    for node in reversed(order):
+        inner = [weights[id(c)] for c in node.elements() if id(c) in weights]
+        own = sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        weights[id(node)] = _total([*inner, (node.name in ARTICLES, own)])
+    return weights
 
 
 def extract(html: str | None, wrapper: str | None) -> str:
-    """A page's text in the region that the wrapper names.
+    """A page's text outside of menus, adverts and the like.
 
-    A page without that region is read through a wrapper of its own.
+    Elements on the path that the wrapper names hold the content and are
+    never left out.  A page without that path, or without text beside
+    boilerplate, is read through a wrapper of its own.
     """
     page = parse(html)
+    text = ""
     for path in (wrapper, None):
         labels = (path if path is not None else induce([html])).split(" ")
-        regions = [page] if labels[0] == page.label else []
+        found, content = [page] if labels[0] == page.label else [], {id(page)}
         for label in labels[1:]:
-            regions = [c for r in regions for c in r.elements() if c.label == label]
-        if text := " ".join(filter(None, (r.text() for r in regions))):
-            return text
-    return ""
+            found = [c for node in found for c in node.elements() if c.label == label]
+            content.update(map(id, found))
+        text = page.text(content)
+        if found and text:
+            break
+    return text
 
 
 def host(url: str) -> Column:

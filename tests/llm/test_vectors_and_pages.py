@@ -93,6 +93,26 @@ def test_text_beside_the_largest_container_stays(spark):
     assert texts_of(spark, [post.format(n, long(n)) for n in range(8)]) == [f"Title {n} Intro {n} {long(n)}" for n in range(8)]
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<body class='has-sidebar'><h1>Title {0}</h1><p>{1}</p><div class=sidebar>Other {0}</div>",
+        "<body><h1>Title {0}</h1><div class='content no-comments'><p>{1}</p><div class=ad>Buy {0}</div></div>",
+        "<body><form id=page><h1>Title {0}</h1><div>{1}</div><select><option>{0}</select></form><footer>{0}</footer>",
+        "<body><article class='post no-sidebar'><h1>Title {0}</h1>{1}</article><div class=comments>Nice {0}</div>",
+    ],
+)
+def test_content_stays_whatever_its_classes_say(spark, body):
+    words = lambda n: " ".join(f"story{n}x{k}" for k in range(30))
+    for pages in (1, 8):
+        assert texts_of(spark, [body.format(n, words(n)) for n in range(pages)]) == [f"Title {n} {words(n)}" for n in range(pages)]
+
+
+def test_adverts_longer_than_a_short_article_are_left_out():
+    assert webtext.extract(f"<body><div class=ad>{'Buy ' * 50}</div><article>Short</article>", None) == "Short"
+    assert webtext.extract(f"<body><div class=ad>{'Buy ' * 50}</div><article></article>", None) == ""
+
+
 def test_alignment_counts_matching_nodes_in_order():
     a, b = (webtext.parse(h) for h in ("<ul><li>a<li>b</ul><p>x", "<ul><li>c</ul><div>y</div><p>z"))
     assert webtext.align(a, b)[0] == 4
