@@ -8,14 +8,18 @@ wrapper: these are content, whatever their classes say, while menus, adverts
 and the like beside or inside them are left out.  Every page is then read through the wrapper of its host.
 
 The sample for each host is a documented number of pages, so a host with a
-third of all pages needs no large task.  Wrappers are joined to the pages,
-and each page's whole text is extracted in the task that holds it.
+third of all pages needs no large task.  It only finds the path.  Text that
+stays the same from page to page, like a notice under every article, is
+counted over all pages of the host and left out.  Wrappers are joined to the
+pages, and each page's whole text is extracted in the task that holds it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Iterable
+import zlib
+from collections.abc import Collection, Iterable
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -24,6 +28,8 @@ from pyspark.sql import functions as F
 
 #: Pages of a host that its wrapper is learned from, at most.
 SAMPLE_PAGES = 6
+#: Different pages that a text is on, at least, to count as part of their template.
+TEMPLATE_PAGES = 3
 
 #: Elements that never hold an article's text.
 SKIPPED = frozenset("head script style noscript template nav footer button select textarea iframe svg object menu".split())
@@ -58,24 +64,38 @@ class Element:
     def elements(self) -> list[Element]:
         return [c for c in self.children if isinstance(c, Element)]
 
-    def text(self, content: set[int] | None = None) -> str:
-        """Text outside of boilerplate: blocks apart, white space as one space.
+    def runs(self, content: set[int] | None = None) -> list[tuple[int, str]]:
+        """Text outside of boilerplate, block by block, with white space as one space.
 
-        Elements whose ids are in ``content`` are no boilerplate; without it,
-        only ``SKIPPED`` elements are.
+        Each run comes with a key of its text and the names of the elements
+        around it.  Elements whose ids are in ``content`` are no boilerplate;
+        without it, only ``SKIPPED`` elements are.
         """
+        found: list[tuple[int, str]] = []
         parts: list[str] = []
-        waiting: list = [self]
+        place = 0
+        waiting: list = [(self, 0), (None, 0)][::-1]
         while waiting:
-            node = waiting.pop()
+            node, path = waiting.pop()
             if isinstance(node, str):
                 parts.append(node)
-            elif not node.boilerplate or (node.name not in SKIPPED if content is None else id(node) in content):
+                place = path
+            elif node is None:
+                if run := " ".join("".join(parts).split()):
+                    digest = hashlib.blake2b(run.encode("utf-8", "replace"), digest_size=8, salt=place.to_bytes(4)).digest()
+                    found.append((int.from_bytes(digest, signed=True), run))
+                parts = []
+            elif node is self or not node.boilerplate or (node.name not in SKIPPED if content is None else id(node) in content):
                 if node.name in INLINE:
-                    waiting += reversed(node.children)
+                    waiting += [(c, path) for c in reversed(node.children)]
                 else:
-                    waiting += [" ", *reversed(node.children), " "]
-        return " ".join("".join(parts).split())
+                    inner = zlib.crc32(node.name.encode("utf-8", "replace"), path)
+                    waiting += [(None, 0), *[(c, inner) for c in reversed(node.children)], (None, 0)]
+        return found
+
+    def text(self) -> str:
+        """All text outside of ``SKIPPED`` elements."""
+        return " ".join(run for _, run in self.runs())
 
 
 class TreeBuilder(HTMLParser):
@@ -193,25 +213,24 @@ def _weigh(tree: Element, template: set[int]) -> dict[int, tuple[bool, int]]:
     return weights
 
 
-def extract(html: str | None, wrapper: str | None) -> str:
-    """A page's text outside of menus, adverts and the like.
+def extract(html: str | None, wrapper: str | None, template: Collection[int] = ()) -> str:
+    """A page's text outside of menus, adverts and the like, and of the host's ``template``.
 
     Elements on the path that the wrapper names hold the content and are
     never left out.  A page without that path, or without text beside
     boilerplate, is read through a wrapper of its own.
     """
     page = parse(html)
-    text = ""
     for path in (wrapper, None):
         labels = (path if path is not None else induce([html])).split(" ")
         found, content = [page] if labels[0] == page.label else [], {id(page)}
         for label in labels[1:]:
             found = [c for node in found for c in node.elements() if c.label == label]
             content.update(map(id, found))
-        text = page.text(content)
-        if found and text:
+        runs = page.runs(content)
+        if found and runs:
             break
-    return text
+    return " ".join(run for key, run in runs if key not in template)
 
 
 def host(url: str) -> Column:
@@ -236,6 +255,35 @@ def learn_wrappers(pages: DataFrame, sample: int = SAMPLE_PAGES) -> DataFrame:
     )
 
 
+def learn_templates(pages: DataFrame) -> DataFrame:
+    """``host`` and ``template``: keys of the runs of text that are the same across the host's pages.
+
+    These are on more than half of all its pages, and on ``TEMPLATE_PAGES`` at
+    least.  Copies of a page count once, so that they do not turn its text
+    into template.  A host has at most twice as many as a page has runs.
+    """
+
+    @F.pandas_udf("array<long>")
+    def keys(html: pd.Series) -> pd.Series:
+        return pd.Series([sorted({key for key, _ in parse(h).runs()}) for h in html], dtype=object)
+
+    different = pages.filter("html is not null").select(host("url").alias("host"), keys("html").alias("keys")).distinct()
+    counts = (
+        different.select("host", F.explode(F.concat("keys", F.array(F.lit(None).cast("long")))).alias("key"))
+        .groupBy("host", "key")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") >= TEMPLATE_PAGES)
+    )
+    sizes = counts.filter("key is null").select("host", F.col("n").alias("pages"))
+    return (
+        counts.filter("key is not null")
+        .join(sizes, "host")
+        .filter("2 * n > pages")
+        .groupBy("host")
+        .agg(F.collect_list("key").alias("template"))
+    )
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
@@ -245,12 +293,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
 
     @F.pandas_udf("string")
-    def read(html: pd.Series, wrapper: pd.Series) -> pd.Series:
+    def read(html: pd.Series, wrapper: pd.Series, template: pd.Series) -> pd.Series:
         whole = lambda w: w if isinstance(w, str) else None
-        return pd.Series([extract(h, whole(w)) for h, w in zip(html, wrapper)], dtype=object)
+        known = lambda t: () if t is None else frozenset(t.tolist())
+        return pd.Series([extract(h, whole(w), known(t)) for h, w, t in zip(html, wrapper, template)], dtype=object)
 
     located = pages.select("page_id", "url", "html", host("url").alias("host"))
-    texts = located.join(learn_wrappers(pages), "host", "left").select("page_id", "url", read("html", "wrapper").alias("text"))
+    wrappers = learn_wrappers(pages).join(learn_templates(pages), "host", "left")
+    texts = located.join(wrappers, "host", "left").select("page_id", "url", read("html", "wrapper", "template").alias("text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

@@ -108,6 +108,16 @@ def test_content_stays_whatever_its_classes_say(spark, body):
         assert texts_of(spark, [body.format(n, words(n)) for n in range(pages)]) == [f"Title {n} {words(n)}" for n in range(pages)]
 
 
+def test_text_that_all_pages_share_is_template(spark):
+    words = lambda n: " ".join(f"story{n}x{k}" for k in range(30))
+    bodies = [f"<body><article class='post n{n}'><p>{words(n)}</p><p>Read <b>more</b> at our shop.</p></article>" for n in range(20)]
+    bodies[3] = "<body><article><p>Without the line</p></article>"
+    expected = [words(n) for n in range(20)]
+    expected[3] = "Without the line"
+    assert texts_of(spark, bodies) == expected
+    assert texts_of(spark, bodies[:1] * 9) == [f"{words(0)} Read more at our shop."] * 9
+
+
 def test_adverts_longer_than_a_short_article_are_left_out():
     assert webtext.extract(f"<body><div class=ad>{'Buy ' * 50}</div><article>Short</article>", None) == "Short"
     assert webtext.extract(f"<body><div class=ad>{'Buy ' * 50}</div><article></article>", None) == ""
