@@ -7,8 +7,8 @@ strings, the other in ordinary identifiers and words.  A long string counts
 as a secret if its log-likelihood ratio per character, random against
 ordinary, exceeds a threshold.
 
-The models are trained on labelled samples from the documents themselves:
-values that the patterns found, and strings outside of them.  Everything runs
+The models are trained on labelled strings from all the documents: values
+that the patterns found, and strings outside of them.  Everything runs
 in built-in Spark expressions; the two models form one table of fixed size
 that travels with the plan as a literal.
 """
@@ -41,8 +41,8 @@ KINDS = [*PATTERNS, RANDOM]
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 ORDINARY = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}"
-#: Documents whose strings train the models, at most.
-SAMPLE_DOCUMENTS = 20_000
+#: Character pairs of a label that the models weigh as counted; more are scaled down to as many.
+FULL_PAIRS = 600_000
 #: Log-likelihood ratio per character from which a string counts as random.
 THRESHOLD = 0.5
 #: Different characters that a random string has at least, unlike a ruled line.
@@ -100,18 +100,16 @@ def _labelled_strings(docs: DataFrame) -> DataFrame:
     return strings.select(F.explode(both).alias("s")).select("s.*").filter("string <> ''").distinct()
 
 
-def learn_ratios(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> list[list[float]]:
+def learn_ratios(docs: DataFrame) -> list[list[float]]:
     """Log-likelihood ratios of each character after each other, random against ordinary.
 
-    The models are fitted on the strings of the ``sample`` documents whose
-    ids have the smallest hashes.  Without strings of both labels all ratios
-    are 0, and no string counts as random.
+    The models are fitted on the strings of all documents, so a single secret
+    that a pattern finds is enough.  Without strings of both labels all
+    ratios are 0, and no string counts as random.
     """
-    order = F.xxhash64("doc_id")
-    last = docs.filter("doc_id is not null").select(order.alias("h")).orderBy("h").limit(sample).agg(F.max("h")).first()[0]
     place = F.explode(F.sequence(F.lit(1), F.char_length("string") - 1))
     pairs = (
-        _labelled_strings(docs.filter(F.col("doc_id").isNotNull() & (order <= F.lit(last))))
+        _labelled_strings(docs)
         .select("random", "string", place.alias("i"))
         .groupBy("random", F.col("string").substr(F.col("i"), F.lit(2)).alias("pair"))
         .count()
@@ -131,8 +129,12 @@ def _transitions(counts: list[list[int]], weight: float = 500.0) -> list[list[fl
     """Probabilities of each character after each other.
 
     Rare characters lean on how frequent the next one is after any other, so
-    a few secrets among the ordinary strings do not pass for ordinary.
+    a few secrets among the ordinary strings do not pass for ordinary.  Counts
+    are scaled down to ``FULL_PAIRS`` in all, so that this holds for any number
+    of documents.
     """
+    scale = min(1.0, FULL_PAIRS / sum(map(sum, counts)))
+    counts = [[n * scale for n in row] for row in counts]
     total = sum(map(sum, counts))
     after_any = [0.9 * sum(column) / total + 0.1 / len(counts) for column in zip(*counts)]
     return [[(n + weight * a) / (sum(row) + weight) for n, a in zip(row, after_any)] for row in counts]

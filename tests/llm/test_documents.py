@@ -174,6 +174,21 @@ def test_random_strings_that_no_pattern_finds_are_added(spark):
     assert spans[400] == "random:4:44" and spans[401] == "" and "random" not in "".join(spans[i] for i in range(400))
 
 
+def test_one_document_with_secrets_among_many_trains_the_models(spark):
+    """The secrets are made up and lie in the document whose id has the largest hash."""
+    draw = random.Random(2)
+    string = lambda n: "".join(draw.choices(secrets.ALPHABET[:62], k=n))
+    many = spark.range(25_000).withColumnRenamed("id", "doc_id")
+    last = many.orderBy(F.xxhash64("doc_id").desc()).first()[0]
+    labelled, hidden = " ".join(f"token={string(32)}" for _ in range(200)), string(40)
+    text = F.when(F.col("doc_id") == last, labelled).when(F.col("doc_id") == -1, "see " + hidden)
+    words = F.array(*[F.lit(w) for w in WORDS])
+    ordinary = F.concat(F.lit("thelongestordinaryname_"), F.get(words, (F.col("doc_id") % len(WORDS)).cast("int")))
+    docs = many.union(spark.createDataFrame([(-1,)], "doc_id long")).withColumn("text", F.coalesce(text, ordinary))
+    spans = secrets.secret_digest(docs).filter("spans like '%random%'").collect()
+    assert [(r.doc_id, r.spans) for r in spans] == [(-1, "random:4:44")]
+
+
 def test_held_out_language_accuracy(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     found = language.identify_languages(docs).join(docs, "doc_id").filter("held_out and lang is not null")
