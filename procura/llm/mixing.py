@@ -57,24 +57,24 @@ def target_sizes(sizes: list[tuple], max_repeats: int = MAX_REPEATS) -> dict:
     return targets
 
 
-def choose_lengths(lengths: np.ndarray, counts: np.ndarray, budget: float) -> np.ndarray:
+def choose_lengths(lengths: np.ndarray, counts: np.ndarray, budget: float, seed: int = SEED) -> np.ndarray:
     """How many documents of each length to take for their words to come nearest to ``budget``.
 
-    Takes the budget's share of every length, then fills up from the longest,
-    and leaves the end to an exact bounded knapsack.
+    Takes the same share of every length and leaves the end to an exact
+    bounded knapsack.  What is rounded off at one length is carried to the
+    next, from a seeded start, so lengths of a single document are taken as
+    often as others.  That moves the sum by less than the longest document.
     """
     total = int((lengths * counts).sum())
     if budget <= 0 or total == 0:
         return np.zeros_like(counts)
-    taken = np.floor(counts * min(budget / total, 1.0)).astype(np.int64)
-    left = budget - int((lengths * taken).sum())
     window = int(lengths.max()) + KNAPSACK_WORDS
-    for i in np.argsort(-lengths, kind="stable"):
-        if lengths[i] and left > window:
-            more = int(min(counts[i] - taken[i], (left - window) // lengths[i]))
-            taken[i] += more
-            left -= more * int(lengths[i])
-    return taken + _knapsack(lengths, counts - taken, left)
+    share = min(max(budget - window, 0) / total, 1.0)
+    order = np.argsort(lengths, kind="stable")
+    upto = np.floor(np.cumsum(counts[order]) * share + np.random.default_rng(seed).random()).astype(np.int64)
+    taken = np.zeros_like(counts)
+    taken[order] = np.diff(upto, prepend=0)
+    return taken + _knapsack(lengths, counts - taken, budget - int((lengths * taken).sum()))
 
 
 def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: float) -> np.ndarray:
@@ -110,11 +110,11 @@ def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: float) -> np.ndar
     return chosen
 
 
-def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
+def _fit_source(rows: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Documents to take of each length, for the length counts of one source."""
     rows = rows.sort_values("size")
     sizes, counts = rows["size"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-    chosen = choose_lengths(sizes, counts, float(rows["budget"].iloc[0]))
+    chosen = choose_lengths(sizes, counts, float(rows["budget"].iloc[0]), seed)
     return rows[["source_key", "size"]].assign(chosen=chosen)
 
 
@@ -150,7 +150,7 @@ def mix_sources(docs: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = SEE
         by_group.groupBy("source_key", "size").agg(F.sum("n").alias("n"))
         .join(plan.select("source_key", "budget"), "source_key")
         .groupBy("source_key")
-        .applyInPandas(_fit_source, "source_key string, size long, chosen long")
+        .applyInPandas(lambda rows: _fit_source(rows, seed), "source_key string, size long, chosen long")
     )
     before = F.sum("n").over(Window.partitionBy("source_key", "size").orderBy("hash_group").rowsBetween(Window.unboundedPreceding, -1))
     quota = by_group.withColumn("before", F.coalesce(before, F.lit(0))).join(chosen, ["source_key", "size"]).select(

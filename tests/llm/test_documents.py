@@ -145,6 +145,14 @@ def test_knapsack_finds_the_nearest_sum():
         assert abs((lengths * chosen).sum() - budget) <= min(abs(s - budget) for s in sums) + 0.5
 
 
+def test_lengths_of_single_documents_are_taken_evenly():
+    lengths = np.arange(1, 2001)
+    taken = mixing.choose_lengths(lengths, np.ones_like(lengths), 1_000_500)
+    assert (lengths * taken).sum() == 1_000_500 and taken.max() == 1
+    assert all(0.4 < part.mean() < 0.6 for part in np.split(taken[200:], 9))
+    assert (taken != mixing.choose_lengths(lengths, np.ones_like(lengths), 1_000_500, seed=5)).any()
+
+
 def test_secrets_match_python_patterns_and_masks_hide_them(spark):
     key, digits = "AKIA" + "Q7" * 9, "0a1b2c3d" * 4  # made up
     texts = [f"é😀 PassWord: 'hunter2x' and {key}", f"token:token:abcdef {digits}", "", None, "secret = abc", f"api_key={digits} end", "plain " * 4000 + digits]
