@@ -9,6 +9,7 @@ so reruns never remove earlier results.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
