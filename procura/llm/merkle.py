@@ -30,8 +30,6 @@ BLOCK = 3**LEVELS
 CHUNK = 100_000
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
-_NO_STEPS = F.array().cast("array<struct<before:string,after:string>>")
-
 
 def record_digest(*fields: Column) -> Column:
     """SHA-256 of a record: each field as its UTF-8 byte count, a colon and its value; ``-`` for null."""
