@@ -16,6 +16,7 @@ Spark merges them.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procura.session import run_folder
@@ -44,9 +45,10 @@ BLOCK_FIELDS = 4
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
-def terms_of(text: str) -> list[str]:
-    """Runs of digits, letters and characters beyond ASCII, with only A-Z in lower case."""
-    return [t.decode() for t in text.encode().translate(_TERM_BYTES).split()]
+def terms_of(text: str) -> Column:
+    """All terms of a text column: runs of digits, letters and characters beyond ASCII, with only A-Z in lower case."""
+    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lower, F.lit(r"[0-9a-z\x{80}-\x{10FFFF}]+"), F.lit(0))
 
 
 def pack_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -249,7 +251,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     blocks = -(-queries.count() // QUERIES_AT_ONCE) or 1
     asked = (
         queries.filter("item_id is not null and text is not null")
-        .select(F.col("item_id").cast("long").alias("item_id"), F.explode(F.udf(terms_of, "array<string>")("text")).alias("term"))
+        .select(F.col("item_id").cast("long").alias("item_id"), F.explode(terms_of("text")).alias("term"))
         .groupBy(F.pmod(F.xxhash64("item_id"), F.lit(blocks)).alias("asked"), "term")
         .agg(F.collect_set("item_id").alias("queries"))
     )
