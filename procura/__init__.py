@@ -8,7 +8,7 @@ and on a cluster.
 
 Layout:
 
-* ``procura.sources``   -- declared schemas, extract loading, versioned tables
+* ``procura.sources``   -- declared schemas, extract loading, result tables
 * ``procura.functions`` -- column expressions (zones, labels, text keys)
 * ``procura.operators`` -- reusable DataFrame -> DataFrame building blocks
 * ``procura.plans``     -- one function per report, taking (spark, folder)

@@ -17,30 +17,20 @@ from procura.operators import documents as D
 from procura.operators.flow import extracts_as_of, flow_of
 from procura.plans.common_sql import ZONE_SQL, with_documents
 from procura.session import shared_folder
-from procura.sources import versioned
+from procura.sources import tables
 from procura.sources.extracts import Extracts, load_extracts
 
 # -- document flow -----------------------------------------------------------
 
 
-def write_flow(flow: DataFrame, table_root: str) -> DataFrame:
-    """Publish ``flow`` as the new version of the flow table at ``table_root``.
-
-    Readers of the table switch to the new version only once it is fully
-    written; the returned DataFrame reads the committed version.
-    """
-    commit = versioned.write_version(flow, table_root, step="document_flow")
-    return flow.sparkSession.read.parquet(commit.data_folder)
-
-
 def document_flow(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
-    """Build the item-level document flow and write it as the flow table.
+    """Build the item-level document flow, write it and return the written rows.
 
     ``table_root`` defaults to ``tables/document_flow`` under the shared
-    folder; each run replaces the table's previous version.
+    folder; each run has a folder of its own there.
     """
     root = table_root or f"{shared_folder(spark)}/procura/tables/document_flow"
-    return write_flow(flow_of(load_extracts(spark, folder)), root)
+    return tables.write_run(flow_of(load_extracts(spark, folder)), root)
 
 
 DOCUMENT_FLOW_SQL = with_documents(

@@ -1,12 +1,9 @@
 """Publishing jobs: the current-header table, the incrementally refreshed
 document flow, and the dashboard datasets.
 
-Tables are versioned Parquet (see :mod:`procura.sources.versioned`): each
-run writes a new version and commits it with the run's high-water marks, so
-a job stopped between writing and committing leaves the published table as
-it was, and the next run starts again from the last committed marks.  Every
-merge below is idempotent (latest version wins, earliest date wins, sets are
-unions), so replaying a batch never double counts.
+Tables only grow (see :mod:`procura.sources.tables`): each run appends the rows
+that changed, and readers take the newest.  A run that stops half-way changes
+nothing for readers, and running it again never counts a row twice.
 """
 
 from __future__ import annotations
@@ -17,23 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from procura.functions import columns as C
 from procura.operators import documents as D
-from procura.operators.flow import FLOW_COLUMNS, assemble_flow
+from procura.operators.flow import FLOW_COLUMNS, extracts_as_of, flow_of
 from procura.plans.delivery import DOCUMENT_FLOW_SQL
-from procura.session import run_folder
-from procura.sources import schemas, versioned
+from procura.session import run_folder, shared_folder
+from procura.sources import schemas, tables
 from procura.sources.extracts import Extracts, load_extracts
 
 HEADER_COLUMNS = [f.name for f in schemas.PO_HEADER.fields]
 
-# Column types of the current-header table.
-HEADER_STATE_SCHEMA = T.StructType(
-    [*schemas.PO_HEADER.fields,
-     T.StructField("versions", T.ArrayType(T.TimestampType())),
-     T.StructField("po_range", T.LongType())]
-)
-
 # Column types of the document flow table.
 FLOW_SCHEMA = T.StructType(
     [
@@ -56,63 +45,35 @@ FLOW_SCHEMA = T.StructType(
 # -- current headers -----------------------------------------------------------
 
 
-def header_state(rows: DataFrame) -> DataFrame:
-    """Per order: its newest header row and the set of version times seen."""
-    keyed = rows.filter(F.col("po_id").isNotNull()).withColumn(
-        "versions", F.array(F.col("changed_at"))
-    )
-    return merge_header_states(keyed)
-
-
-def merge_header_states(*states: DataFrame) -> DataFrame:
-    """Combine header states: newest ``changed_at`` wins, version sets unite.
-
-    The result does not depend on how rows were split into states or in
-    which order the states are merged.
-    """
-    both = reduce(DataFrame.unionByName, states)
-    merged = both.groupBy("po_id").agg(
-        F.max_by(F.struct(*HEADER_COLUMNS), "changed_at").alias("_row"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
-    )
-    return merged.select("_row.*", "versions")
-
-
-# Orders per partition of the header table.  Order ids grow over time, so
-# new orders and recent changes fall in the newest ranges and an upsert
-# rewrites only those.
+# Orders per folder of the header table.  Order ids grow over time, so an
+# extract's orders fall in few ranges.
 ORDER_RANGE = 1_000_000
+HEADER_TABLE = f"{schemas.ddl(schemas.PO_HEADER)}, po_range long"
 
 
-def upsert_headers(extract: DataFrame, table_root: str, step: str | None = None) -> versioned.Commit:
-    """Upsert one extract of header rows into the header table at ``table_root``.
-
-    The table is split into ranges of order ids; only the ranges holding an
-    order of the extract are read, merged (newest version wins, version sets
-    unite) and rewritten.
-    """
-    def with_range(df: DataFrame) -> DataFrame:
-        return df.withColumn("po_range", F.floor(F.col("po_id") / ORDER_RANGE).cast("long"))
-
-    batch = with_range(header_state(extract))
-    return versioned.upsert_partitions(
-        batch, table_root, ["po_id"], "po_range", step=step,
-        merge=lambda old, new: with_range(merge_header_states(old.drop("po_range"), new.drop("po_range"))),
+def upsert_headers(extract: DataFrame, table_root: str) -> None:
+    """Add the header versions of an extract that the table at ``table_root`` does not have yet."""
+    version = ["po_range", "po_id", "changed_at"]
+    placed = extract.filter("po_id is not null").dropDuplicates(["po_id", "changed_at"]).withColumn(
+        "po_range", F.floor(F.col("po_id") / ORDER_RANGE).cast("long")
     )
+    known = tables.read_table(extract.sparkSession, table_root, HEADER_TABLE).select(*version)
+    tables.add_rows(placed.join(known, version, "left_anti").select(*HEADER_COLUMNS, "po_range"), table_root, "po_range")
 
 
 def read_current_headers(spark: SparkSession, table_root: str) -> DataFrame:
-    """The header table as one current row per order with its version count."""
-    table = versioned.read_partitions(spark, table_root, HEADER_STATE_SCHEMA)
-    if table is None:
-        table = spark.createDataFrame([], HEADER_STATE_SCHEMA)
-    return table.select(*HEADER_COLUMNS, F.size("versions").cast("int").alias("n_versions"))
+    """The newest version of each order in the header table, with the number of its versions."""
+    versions = tables.read_table(spark, table_root, HEADER_TABLE)
+    newest = versions.groupBy("po_id").agg(
+        F.max_by(F.struct(*HEADER_COLUMNS), "changed_at").alias("row"), F.count_distinct("changed_at").alias("n")
+    )
+    return newest.select("row.*", F.col("n").cast("int").alias("n_versions"))
 
 
 def current_po_header(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
     """Upsert the header extract into the current-header table and return it."""
     root = table_root or run_folder(spark, "current_po_header")
-    upsert_headers(load_extracts(spark, folder).po_header, root, step="po_header")
+    upsert_headers(load_extracts(spark, folder).po_header, root)
     return read_current_headers(spark, root)
 
 
@@ -129,9 +90,6 @@ FROM r WHERE rn = 1
 # Arrival column of each incrementally read extract.
 ARRIVAL_COLUMNS = {"po_header": "changed_at", "goods_receipt": "entered_at", "invoice_header": "entered_at"}
 
-INVOICE_STATE_COLUMNS = ["po_id", "invoice_id", "invoice_date", "invoice_amount", "invoice_status"]
-
-
 def _arrived(df: DataFrame, column: str, after: str | None, upto) -> DataFrame:
     cond = F.lit(True)
     if after is not None:
@@ -141,123 +99,56 @@ def _arrived(df: DataFrame, column: str, after: str | None, upto) -> DataFrame:
     return df.filter(cond)
 
 
-def _months_of_touched(states: list[DataFrame | None], touched: DataFrame) -> set[str]:
-    """The order months ('yyyy-MM') of the touched orders in header states.
-
-    One small aggregate over all states: the set has at most one entry per
-    calendar month.
-    """
-    present = [s.join(touched, "po_id", "left_semi").select("order_date") for s in states if s is not None]
-    if not present:
-        return set()
-    months = reduce(DataFrame.unionByName, present).select(C.month_text("order_date").alias("m")).distinct()
-    return {r.m for r in months.collect() if r.m is not None}
-
-
-def refresh_flow(ex: Extracts, table_root: str, upto=None) -> versioned.Commit:
-    """Merge rows that arrived since the last committed run into the flow.
+def refresh_flow(ex: Extracts, table_root: str, upto=None) -> int | None:
+    """Bring the flow table up to date with rows that arrived since the last finished run.
 
     ``upto`` (a timestamp) limits the run to rows that had arrived by then;
-    by default everything present is taken.  Order lines carry no arrival
-    time and are read whole.  The run keeps three small per-key states next
-    to the flow (current header per order, first receipt date per line,
-    first invoice per order) and recomputes the flow rows of the orders
-    touched by new rows.
-
-    The flow is stored split by order month.  New movements and invoices
-    mostly concern recent orders, so a run rewrites only the months holding
-    a touched order (before or after a header change moved it) and keeps
-    every other month's files from earlier versions.  States, rewritten
-    months and new marks are committed as one version.
+    by default everything present is taken.  The flow of the orders that the
+    new rows concern is built again, from the extracts as known by then, and
+    appended; all other orders are neither built nor written.  The marks, how
+    far each source is read, are written last.  Returns the run's number, or
+    None if nothing had arrived.
     """
-    spark = ex.spark
-    last = versioned.last_commit(spark, table_root)
+    marks_root = f"{table_root}/marks"
+    runs = list(tables.finished_runs(ex.spark, marks_root).values())
+    last = runs[-1] if runs else {}
     arrived = {
-        name: _arrived(getattr(ex, name), column, last.marks.get(name), upto)
-        for name, column in ARRIVAL_COLUMNS.items()
+        name: _arrived(getattr(ex, name), column, last.get(name), upto) for name, column in ARRIVAL_COLUMNS.items()
     }
-    mark_row = reduce(
-        DataFrame.unionByName,
-        [
-            df.agg(
-                F.date_format(F.max(ARRIVAL_COLUMNS[name]), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("mark")
-            ).withColumn("source", F.lit(name))
-            for name, df in arrived.items()
-        ],
-    ).collect()
-    marks = dict(last.marks)
-    fresh = False
-    for row in mark_row:
-        if row.mark is not None:
-            marks[row.source] = row.mark
-            fresh = True
-    if not fresh:
-        return last
-
-    def previous(part: str) -> DataFrame | None:
-        return versioned.read_version(spark, table_root, part=part) if last.data_folder else None
-
-    new_headers = header_state(arrived["po_header"])
-    old_headers = previous("headers")
-    headers = new_headers if old_headers is None else merge_header_states(old_headers, new_headers)
-
-    new_receipts = D.line_receipt_dates(arrived["goods_receipt"])
-    old_receipts = previous("receipts")
-    receipts = new_receipts if old_receipts is None else (
-        old_receipts.unionByName(new_receipts).groupBy("po_id", "item_no").agg(F.min("gr_date").alias("gr_date"))
-    )
+    newest = [
+        df.agg(F.date_format(F.max(ARRIVAL_COLUMNS[name]), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("mark")).select(
+            F.lit(name).alias("source"), "mark"
+        )
+        for name, df in arrived.items()
+    ]
+    marks = {row["source"]: row["mark"] for row in reduce(DataFrame.unionByName, newest).filter("mark is not null").collect()}
+    if not marks:
+        return None
 
-    new_invoices = arrived["invoice_header"].select(*INVOICE_STATE_COLUMNS)
-    old_invoices = previous("invoices")
-    pool = new_invoices if old_invoices is None else old_invoices.unionByName(new_invoices)
-    invoices = D.first_invoices(pool).select(*INVOICE_STATE_COLUMNS)
+    shared_folder(ex.spark)
+    touched = reduce(DataFrame.unionByName, [df.select("po_id") for df in arrived.values()])
+    touched = touched.filter("po_id is not null").distinct().checkpoint()
+    first, final = touched.agg(F.min("po_id"), F.max("po_id")).first()
 
-    touched = (
-        reduce(DataFrame.unionByName, [df.select("po_id") for df in arrived.values()])
-        .filter(F.col("po_id").isNotNull())
-        .distinct()
-    )
-    # Each state feeds both its own table and the recomputed flow rows, so
-    # it is computed once for the run.
-    kept = [headers.persist(), receipts.persist(), invoices.persist(), touched.persist()]
-    try:
-        months = _months_of_touched([old_headers, headers], touched)
-        fresh_rows = assemble_flow(
-            headers.join(touched, "po_id", "left_semi"),
-            ex.po_item.join(touched, "po_id", "left_semi"),
-            receipts.join(touched, "po_id", "left_semi"),
-            invoices.join(touched, "po_id", "left_semi"),
-        )
-        flow_parts = dict(last.marks.get("flow_parts", {}))
-        kept_paths = [flow_parts[m] for m in sorted(months) if m in flow_parts]
-        rewritten = fresh_rows
-        if kept_paths:
-            old_rows = spark.read.schema(FLOW_SCHEMA).parquet(*kept_paths)
-            rewritten = old_rows.join(touched, "po_id", "left_anti").select(*FLOW_COLUMNS).unionByName(fresh_rows)
-        rewritten = rewritten.withColumn("_month", C.month_text("order_date")).persist()
-        kept.append(rewritten)
-        written_months = {r._month for r in rewritten.select("_month").distinct().collect()}
-        data_folder = versioned.new_data_folder(table_root)
-        for m in months | written_months:
-            flow_parts.pop(m, None)
-        for m in written_months:
-            flow_parts[m] = f"{data_folder}/flow/_month={m}"
-        return versioned.write_bundle(
-            {"headers": headers, "receipts": receipts, "invoices": invoices},
-            table_root, step="refresh", marks={**marks, "flow_parts": flow_parts},
-            partitioned={"flow": (rewritten, "_month")}, data_folder=data_folder,
-        )
-    finally:
-        for df in kept:
-            df.unpersist()
+    def concerned(df: DataFrame) -> DataFrame:
+        """Rows of touched orders; the bounds let the scan skip files of other orders."""
+        return df.filter(F.col("po_id").between(first, final)).join(touched, "po_id", "left_semi")
+
+    known = ex if upto is None else extracts_as_of(ex, upto)
+    names = ("po_header", "po_item", "goods_receipt", "invoice_header")
+    flow = flow_of(known.replace(**{name: concerned(getattr(known, name)) for name in names}))
+    run = tables.new_run()
+    tables.add_rows(flow.withColumn("run", F.lit(run)), f"{table_root}/flow", "run")
+    tables.finish_run(ex.spark, marks_root, run, {**last, **marks})
+    return run
 
 
 def read_flow(spark: SparkSession, table_root: str) -> DataFrame:
-    """The committed document flow of an incrementally refreshed table."""
-    parts = versioned.last_commit(spark, table_root).marks.get("flow_parts", {})
-    if not parts:
-        return spark.createDataFrame([], FLOW_SCHEMA)
-    return spark.read.schema(FLOW_SCHEMA).parquet(*[parts[m] for m in sorted(parts)]).select(*FLOW_COLUMNS)
+    """The document flow of an incrementally refreshed table: each order as its newest finished run built it."""
+    runs = list(tables.finished_runs(spark, f"{table_root}/marks"))
+    written = tables.read_table(spark, f"{table_root}/flow", f"{schemas.ddl(FLOW_SCHEMA)}, run long").filter(F.col("run").isin(runs))
+    newest = written.groupBy("po_id").agg(F.max("run").alias("run"))
+    return written.join(newest, ["po_id", "run"]).select(*FLOW_COLUMNS)
 
 
 def incremental_flow_refresh(spark: SparkSession, folder: str, table_root: str | None = None,
@@ -266,7 +157,7 @@ def incremental_flow_refresh(spark: SparkSession, folder: str, table_root: str |
 
     Each run but the last takes the rows that had arrived by an evenly spaced
     moment of the span of arrival times; the last takes everything.  The
-    committed flow then equals a full build of the document flow.
+    flow then equals a full build of the document flow.
     """
     ex = load_extracts(spark, folder)
     root = table_root or run_folder(spark, "incremental_flow")
@@ -282,30 +173,28 @@ def incremental_flow_refresh(spark: SparkSession, folder: str, table_root: str |
 
 # -- dashboard datasets -------------------------------------------------------------
 
-DASHBOARD_INDEX = T.StructType(
-    [
-        T.StructField("dataset", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("n_rows", T.LongType()),
-    ]
-)
+DASHBOARD_INDEX = "dataset string, path string, n_rows long, run long"
 
 
 def write_dashboard(ex: Extracts, output_folder: str) -> DataFrame:
     """Write the five chart datasets and the KPI summary under ``output_folder``.
 
     Rows are written in chart order: materials by ascending spend, days,
-    months and vendors ascending.  The extracts they share are persisted for
-    the run.  The index of (dataset, path, n_rows) is written next to the
-    datasets and returned.
+    months and vendors ascending.  The current headers, valued lines, distinct
+    movements and invoices that they share are prepared once.  Each run has a
+    folder of its own, and its index of (dataset, path, n_rows) is written last
+    and returned; :func:`dashboard_index` gives the newest, so that a further
+    run replaces all datasets at once.
     """
     from procura.plans import kpis, matching, spend, vendors
     from procura.plans.delivery import histogram
 
+    root, run = output_folder.rstrip("/"), tables.new_run()
+    shared_folder(ex.spark)
     shared = ex.replace(
-        po_header=ex.po_header.persist(),
-        po_item=ex.po_item.persist(),
-        goods_receipt=ex.goods_receipt.persist(),
+        po_header=D.current_headers(ex.po_header).select(*HEADER_COLUMNS).checkpoint(),
+        po_item=D.unique_items(ex.po_item).checkpoint(),
+        goods_receipt=D.unique_movements(ex.goods_receipt, "po_id", "item_no", "movement_type", "receipt_date").checkpoint(),
     )
     datasets = {
         "kpi_summary": kpis.summarize(shared),
@@ -315,18 +204,18 @@ def write_dashboard(ex: Extracts, output_folder: str) -> DataFrame:
         "vendor_scorecard": vendors.scorecard(shared).orderBy("vendor_id"),
         "match_summary": matching.summary_of_status(matching.match_status(shared)),
     }
-    root, rows = output_folder.rstrip("/"), []
-    try:
-        for name, df in datasets.items():
-            path = f"{root}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            rows.append((name, path, ex.spark.read.parquet(path).count()))
-    finally:
-        for df in (shared.po_header, shared.po_item, shared.goods_receipt):
-            df.unpersist()
-    index = ex.spark.createDataFrame(rows, DASHBOARD_INDEX)
-    index.coalesce(1).write.mode("errorifexists").parquet(f"{root}/index")
-    return index
+    rows = []
+    for name, df in datasets.items():
+        path = f"{root}/{name}/run={run}"
+        df.write.parquet(path)
+        rows.append((name, path, ex.spark.read.parquet(path).count(), run))
+    tables.add_rows(ex.spark.createDataFrame(rows, DASHBOARD_INDEX).coalesce(1), f"{root}/index")
+    return dashboard_index(ex.spark, root)
+
+
+def dashboard_index(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The datasets of the newest run under ``output_folder``."""
+    return tables.newest(tables.read_table(spark, f"{output_folder.rstrip('/')}/index", DASHBOARD_INDEX), "dataset", "run")
 
 
 def dashboard_datasets(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from procura.functions import columns as C
 from procura.operators import documents as D
 from procura.plans.common_sql import with_documents
 from procura.session import shared_folder
-from procura.sources import versioned
+from procura.sources import tables
 from procura.sources.extracts import Extracts, load_extracts
 
 # -- extract validation ------------------------------------------------------
@@ -186,26 +186,17 @@ def classify_receipts(ex: Extracts) -> DataFrame:
     return moves.select(*cols, reason.alias("reason"))
 
 
-def write_receipt_split(classified: DataFrame, table_root: str) -> DataFrame:
-    """Write clean and rejected movements as the table's next version and read it back.
-
-    One pass writes both, split by ``clean``.  Readers see one version, so a
-    rerun replaces the rows of the run before.
-    """
-    flagged = classified.withColumn("clean", F.col("reason").isNull())
-    versioned.write_version(flagged, table_root, partition_by=["clean"])
-    return versioned.read_version(classified.sparkSession, table_root, flagged.schema)
-
-
 def clean_receipts(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Split goods movements into clean and quarantined rows and write both.
 
-    Returns every distinct movement with its reason, as the table
-    ``receipts`` below ``output_root`` now holds them.
+    One pass writes both, split by ``clean``, to a folder of its own for each
+    run below ``output_root``.  Returns every distinct movement with its
+    reason, as written.
     """
     root = (output_root or f"{shared_folder(spark)}/procura/tables").rstrip("/")
     classified = classify_receipts(load_extracts(spark, folder))
-    return write_receipt_split(classified, f"{root}/receipts").select(*classified.columns)
+    flagged = classified.withColumn("clean", F.col("reason").isNull())
+    return tables.write_run(flagged, f"{root}/receipts", "clean").select(*classified.columns)
 
 
 CLEAN_RECEIPTS_SQL = """

@@ -1,4 +1,4 @@
-"""Extract schemas, loading and versioned result tables."""
+"""Extract schemas, loading and result tables."""
 
 from procura.sources.extracts import Extracts, MissingColumnsError, conform, load_extracts, read_extract
 

@@ -120,3 +120,8 @@ EXTRACTS = {
     "vendor_master": VENDOR_MASTER,
     "material_master": MATERIAL_MASTER,
 }
+
+
+def ddl(schema: T.StructType) -> str:
+    """The columns of ``schema`` as text, to which a table may add more."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

@@ -1,14 +1,13 @@
-"""Stream sources and exactly-once keyed sinks.
+"""Stream sources, and sinks that each micro-batch appends to.
 
 Extracts arrive as Parquet files in a landing folder, named after their
 extract (``goods_receipt*.parquet``), either single files or folders of part
 files.  A stream reads them with the declared schema, in file arrival order.
 
-Keyed sinks are versioned tables (see :mod:`procura.sources.versioned`)
-updated by ``foreachBatch``.  The commit of each version records the
-micro-batch id; a batch replayed after a failure finds its id already
-committed and is skipped, so output is exactly once even though Spark
-delivers a batch to the sink at least once.
+Spark hands a micro-batch to ``foreachBatch`` at least once, with the same number
+each time.  Sinks only append, and every row carries that number; what a batch
+writes does not depend on earlier tries.  So readers, which take the newest row of
+each key, see each batch once.
 """
 
 from __future__ import annotations
@@ -16,11 +15,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from procura.sources import schemas, versioned
+from procura.sources import schemas
 
 # Order ids in one folder of an order snapshot.
 ORDER_RANGE = 1_000_000
@@ -35,55 +34,9 @@ def stream_extract(spark: SparkSession, landing_folder: str, name: str,
     return reader.parquet(f"{landing_folder.rstrip('/')}/{name}*.parquet")
 
 
-def keyed_sink(table_root: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
-    """A ``foreachBatch`` function merging each micro-batch into a table.
-
-    ``merge(current, batch)`` returns the table's next content; ``current``
-    is None before the first commit.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last = versioned.last_commit(spark, table_root)
-        if last.marks.get("batch_id", -1) >= batch_id:
-            return
-        current = versioned.read_version(spark, table_root)
-        batch = batch.persist()
-        try:
-            versioned.write_version(
-                merge(current, batch), table_root, step=f"batch {batch_id}", marks={"batch_id": batch_id}
-            )
-        finally:
-            batch.unpersist()
-
-    return write
-
-
-def partitioned_sink(table_root: str, keys: list[str], part_col: str, prepare=None, merge=None):
-    """A ``foreachBatch`` function upserting each micro-batch by ``keys``,
-    rewriting only the partitions (values of ``part_col``) the batch touches.
-
-    ``prepare(batch)`` may reshape the batch first (e.g. attach the
-    partition column); replayed batches are skipped by their id.  ``merge``
-    combines the touched partitions' rows with the batch, which by default
-    replaces the rows of its keys.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last = versioned.last_commit(spark, table_root)
-        if last.marks.get("batch_id", -1) >= batch_id:
-            return
-        batch = batch.persist()
-        rows = (prepare(batch) if prepare else batch).persist()
-        try:
-            versioned.upsert_partitions(rows, table_root, keys, part_col, step=f"batch {batch_id}",
-                                        marks={"batch_id": batch_id}, merge=merge)
-        finally:
-            rows.unpersist()
-            batch.unpersist()
-
-    return write
+def touched_values(batch: DataFrame, column: Column) -> list:
+    """The values of ``column`` in a micro-batch: months or ranges of ids, a few at most."""
+    return [row["value"] for row in batch.select(column.alias("value")).distinct().collect()]
 
 
 def order_snapshot(orders: DataFrame, root: str) -> Callable[[DataFrame], DataFrame]:
@@ -105,15 +58,6 @@ def order_snapshot(orders: DataFrame, root: str) -> Callable[[DataFrame], DataFr
     return near
 
 
-def add_new(keys: list[str]):
-    """Merge that adds the batch's rows whose keys the table does not have yet."""
-
-    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.unionByName(batch.join(stored.select(*keys), keys, "left_anti"))
-
-    return merge
-
-
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, raising its error if any."""
     query.awaitTermination()

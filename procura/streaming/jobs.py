@@ -12,26 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from procura.operators import documents as D
 from procura.plans.matching import PO_MATCH_STATUS_SQL, existence_status
 from procura.session import run_folder
-from procura.sources import schemas, versioned
+from procura.sources import schemas, tables
 from procura.sources.extracts import load_extracts
 from procura.sources.schemas import MONEY_TOTAL
 from procura.functions import columns as C
-from procura.streaming.common import (
-    add_new,
-    keyed_sink,
-    order_snapshot,
-    partitioned_sink,
-    run_until_caught_up,
-    stream_extract,
-)
+from procura.streaming.common import order_snapshot, run_until_caught_up, stream_extract, touched_values
 
-# Invoice ids in one partition of the stream's invoice table.
+# Invoice ids in one folder of the stored clearing documents.
 INVOICE_RANGE = 1_000_000
 
 
@@ -48,27 +40,18 @@ def _start(df: DataFrame, checkpoint: str, trigger_once: bool, **sink) -> Stream
 
 def invoice_dedup_job(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
                       trigger_once: bool = True) -> StreamingQuery:
-    """Keep each invoice document once per ``invoice_id`` in a table.
+    """Append each invoice document to a table once per ``invoice_id``.
 
-    The table itself tells which invoices are known, so a copy is recognised
-    however late it arrives and in whatever order files land.  It is split by
-    ranges of invoice ids, and a micro-batch reads and rewrites only the
-    ranges that its invoices fall in.
+    The stream's state remembers the ids it has seen, so a copy is recognised
+    however late it arrives and in whatever order files land.
     """
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.dropDuplicates(["invoice_id"]).withColumn("id_range", F.expr(f"invoice_id div {INVOICE_RANGE}"))
-
-    keys = ["invoice_id"]
-    sink = partitioned_sink(table_root, keys, "id_range", prepare, add_new(keys))
-    return _start(stream_extract(spark, landing, "invoice_header"), checkpoint, trigger_once,
-                  mode="append", foreach_batch=sink)
+    invoices = stream_extract(spark, landing, "invoice_header").dropDuplicates(["invoice_id"])
+    return _start(invoices, checkpoint, trigger_once, path=table_root)
 
 
 def read_invoices(spark: SparkSession, table_root: str) -> DataFrame:
     """The invoices that :func:`invoice_dedup_job` has kept."""
-    schema = schemas.EXTRACTS["invoice_header"]
-    stored = versioned.read_partitions(spark, table_root, schema)
-    return stored if stored is not None else spark.createDataFrame([], schema)
+    return tables.read_table(spark, table_root, schemas.ddl(schemas.INVOICE_HEADER))
 
 
 def streaming_invoice_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,37 +84,30 @@ def daily_receipts_job(spark: SparkSession, landing: str, table_root: str, check
                        trigger_once: bool = True) -> StreamingQuery:
     """Keep per-day receipt totals current, however late movements arrive.
 
-    Movements are stored once per document line, split by receipt month.
-    After each micro-batch the totals of the months it touched are derived
-    from their stored movements, so no state grows outside the tables.
+    Movements are stored split by receipt month.  After each micro-batch the
+    totals of the days it touched are derived from the stored movements of
+    their months, where copies count once, and appended.
     """
     moves_root, totals_root = f"{table_root}/movements", f"{table_root}/totals"
-    month = F.coalesce(F.date_format("receipt_date", "yyyy-MM"), F.lit("none")).alias("month")
-    keys = ["receipt_id", "receipt_line"]
-    store = partitioned_sink(
-        moves_root, keys, "month", lambda batch: batch.dropDuplicates(keys).select("*", month), add_new(keys)
-    )
-
-    def totals_of_touched_months(batch: DataFrame) -> DataFrame:
-        touched = [row["month"] for row in batch.select(month).distinct().collect()]
-        schema = schemas.EXTRACTS["goods_receipt"]
-        stored = versioned.read_partitions(spark, moves_root, schema, touched)
-        return daily_totals(stored if stored is not None else spark.createDataFrame([], schema)).select("*", month)
-
-    update = partitioned_sink(totals_root, ["receipt_date"], "month", totals_of_touched_months)
+    month = F.coalesce(F.date_format("receipt_date", "yyyy-MM"), F.lit("none"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store(batch, batch_id)
-        update(batch, batch_id)
+        batch = batch.persist()
+        tables.add_rows(batch.withColumn("month", month), moves_root, "month")
+        stored = tables.read_table(batch.sparkSession, moves_root, f"{schemas.ddl(schemas.GOODS_RECEIPT)}, month string")
+        near = stored.filter(F.col("month").isin(touched_values(batch, month)))
+        totals = daily_totals(near.dropDuplicates(["receipt_id", "receipt_line"]))
+        changed = totals.join(batch.select("receipt_date").distinct(), "receipt_date", "left_semi")
+        tables.add_rows(changed.withColumn("batch", F.lit(batch_id).cast("long")), totals_root)
+        batch.unpersist()
 
     return _start(stream_extract(spark, landing, "goods_receipt"), checkpoint, trigger_once,
                   mode="append", foreach_batch=write)
 
 
 def read_daily_receipts(spark: SparkSession, table_root: str) -> DataFrame:
-    """The totals that :func:`daily_receipts_job` has written."""
-    totals = versioned.read_partitions(spark, f"{table_root}/totals", T.StructType.fromDDL(DAILY_RECEIPTS))
-    return totals if totals is not None else spark.createDataFrame([], DAILY_RECEIPTS)
+    """The newest totals of each day that :func:`daily_receipts_job` has written."""
+    return tables.newest(tables.read_table(spark, f"{table_root}/totals", f"{DAILY_RECEIPTS}, batch long"), "receipt_date", "batch")
 
 
 def streaming_daily_receipts(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,17 +129,16 @@ FROM mv GROUP BY receipt_date
 # -- match status ----------------------------------------------------------------------
 
 
-STATUS_SCHEMA = "po_id bigint, has_gr boolean, has_invoice boolean, match_status string, order_month string"
+STATUS = "po_id long, has_gr boolean, has_invoice boolean, match_status string"
 
 
-def match_status_job(spark: SparkSession, landing: str, po_header: DataFrame, table_root: str,
-                     checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+def match_status_job(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
+                     trigger_once: bool = True) -> StreamingQuery:
     """Keep per-order document flags and match status current.
 
     Movements and invoices are merged into one stream of (order, flag)
-    events and folded per order; each micro-batch upserts the orders whose
-    flags changed, restricted to known orders, with their status into the
-    status table.  Current headers are prepared once when the job starts.
+    events and folded per order; each micro-batch appends the orders whose
+    documents it brought, with their new status.
     """
     receipts = stream_extract(spark, landing, "goods_receipt").select(
         "po_id", F.lit(True).alias("gr"), F.lit(False).alias("inv")
@@ -177,26 +152,17 @@ def match_status_job(spark: SparkSession, landing: str, po_header: DataFrame, ta
         .groupBy("po_id")
         .agg(F.max("gr").alias("has_gr"), F.max("inv").alias("has_invoice"))
     )
-    orders = order_snapshot(
-        D.current_headers(po_header).select("po_id", C.month_text("order_date").alias("order_month")), table_root
-    )
 
-    def known_orders(batch: DataFrame) -> DataFrame:
-        return batch.join(orders(batch), "po_id").select(
-            "po_id", "has_gr", "has_invoice", existence_status().alias("match_status"), "order_month"
-        )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stamp = {"match_status": existence_status(), "batch": F.lit(batch_id).cast("long")}
+        tables.add_rows(batch.withColumns(stamp), table_root)
 
-    # Documents mostly concern recent orders, so a micro-batch rewrites the
-    # few order months it touches, not the whole status table.
-    sink = partitioned_sink(table_root, ["po_id"], "order_month", prepare=known_orders)
-    return _start(flags, checkpoint, trigger_once, foreach_batch=sink)
+    return _start(flags, checkpoint, trigger_once, foreach_batch=write)
 
 
 def read_match_status(spark: SparkSession, table_root: str, po_header: DataFrame) -> DataFrame:
     """Status of every current order: documents seen so far, 'open' without."""
-    stored = versioned.read_partitions(spark, table_root, STATUS_SCHEMA)
-    if stored is None:
-        stored = spark.createDataFrame([], STATUS_SCHEMA)
+    stored = tables.newest(tables.read_table(spark, table_root, f"{STATUS}, batch long"), "po_id", "batch")
     orders = D.current_headers(po_header).select("po_id")
     return orders.join(stored, "po_id", "left").select(
         "po_id",
@@ -214,13 +180,16 @@ def streaming_match_status(spark: SparkSession, folder: str) -> DataFrame:
     """Match status per order kept current from the movement and invoice streams."""
     run = run_folder(spark, "match_status")
     po_header = load_extracts(spark, folder).po_header
-    run_until_caught_up(match_status_job(spark, folder, po_header, f"{run}/status", f"{run}/checkpoint"))
+    run_until_caught_up(match_status_job(spark, folder, f"{run}/status", f"{run}/checkpoint"))
     return read_match_status(spark, f"{run}/status", po_header)
 
 
 # -- vendor spend as header versions arrive ----------------------------------------------
 
 
+VENDOR_CHANGES = "vendor_id long, spend decimal(38,2), n_pos long, batch long, run long"
+
+
 def vendor_moves(versions: DataFrame) -> DataFrame:
     """Per order touched in a micro-batch: its vendor before and after the batch.
 
@@ -249,9 +218,9 @@ def vendor_spend_job(spark: SparkSession, landing: str, po_item: DataFrame, tabl
     The per-order state is a streaming aggregation: the set of versions seen
     (change time, vendor, micro-batch time), a handful per order, kept in the
     state store.  Each micro-batch emits the orders it touched; their vendor
-    before and after the batch become signed spend and order-count deltas
-    (order values come from the order-line table) that are added to the
-    vendor table.  Order values are summed once when the job starts.
+    before and after the batch become signed changes of spend and order count
+    (order values come from the order-line table), summed per vendor and
+    appended.  Order values are summed once when the job starts.
     Everything runs as built-in expressions.
     """
     headers = (
@@ -264,7 +233,7 @@ def vendor_spend_job(spark: SparkSession, landing: str, po_item: DataFrame, tabl
     )
     values = order_snapshot(D.order_values(D.valued_items(po_item)).select("po_id", "po_value"), table_root)
 
-    def add(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    def write(batch: DataFrame, batch_id: int) -> None:
         valued = vendor_moves(batch).join(values(batch), "po_id", "left").withColumn(
             "v", F.coalesce(F.col("po_value"), F.lit(0)).cast(MONEY_TOTAL)
         )
@@ -275,20 +244,22 @@ def vendor_spend_job(spark: SparkSession, landing: str, po_item: DataFrame, tabl
             F.col("old_vendor").alias("vendor_id"), (-F.col("v")).cast(MONEY_TOTAL).alias("spend"),
             F.lit(-1).cast("long").alias("n_pos"),
         )
-        deltas = gains.unionByName(losses)
-        pool = deltas if current is None else current.unionByName(deltas)
-        return pool.groupBy("vendor_id").agg(
+        changes = gains.unionByName(losses).groupBy("vendor_id").agg(
             F.sum("spend").cast(MONEY_TOTAL).alias("spend"), F.sum("n_pos").cast("long").alias("n_pos")
         )
+        stamp = {"batch": F.lit(batch_id).cast("long"), "run": F.lit(tables.new_run())}
+        # One file, at most one row per vendor: it appears whole or not at all.
+        tables.add_rows(changes.withColumns(stamp).coalesce(1), f"{table_root}/changes")
 
-    return _start(versions, checkpoint, trigger_once, mode="update", foreach_batch=keyed_sink(table_root, add))
+    return _start(versions, checkpoint, trigger_once, mode="update", foreach_batch=write)
 
 
 def read_vendor_spend(spark: SparkSession, table_root: str) -> DataFrame:
-    table = versioned.read_version(spark, table_root)
-    if table is None:
-        return spark.createDataFrame([], "vendor_id bigint, spend decimal(38,2), n_pos bigint")
-    return table.filter(F.col("n_pos") > 0).select("vendor_id", "spend", "n_pos")
+    """Each vendor's spend and orders: the sum of all changes, each micro-batch as last written."""
+    written = tables.read_table(spark, f"{table_root}/changes", VENDOR_CHANGES)
+    changes = written.join(written.groupBy("batch").agg(F.max("run").alias("run")), ["batch", "run"])
+    totals = changes.groupBy("vendor_id").agg(F.sum("spend").cast(MONEY_TOTAL).alias("spend"), F.sum("n_pos").alias("n_pos"))
+    return totals.filter("n_pos > 0")
 
 
 def streaming_vendor_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,10 +309,10 @@ def payment_clearing_job(spark: SparkSession, landing: str, table_root: str, che
                          trigger_once: bool = True) -> StreamingQuery:
     """Keep the open balance of every invoice current, whichever of its documents comes first.
 
-    Invoices and payments are one stream.  They are stored once per document
-    line, split by ranges of invoice ids, so a payment waits there for its
-    invoice.  After each micro-batch the balances of the ranges it touched
-    are derived from their stored documents.
+    Invoices and payments are one stream.  They are stored split by ranges of
+    invoice ids, so a payment waits there for its invoice.  After each
+    micro-batch the balances of the invoices it touched are derived from the
+    stored documents, where copies count once, and appended.
     """
     documents_root, balances_root = f"{table_root}/documents", f"{table_root}/balances"
     invoices = stream_extract(spark, landing, "invoice_header").select(
@@ -353,29 +324,24 @@ def payment_clearing_job(spark: SparkSession, landing: str, table_root: str, che
         F.lit(None).cast(schemas.MONEY).alias("invoice_amount"),
         (F.col("amount") + F.coalesce("discount", F.lit(0))).cast(MONEY_TOTAL).alias("settled"), "payment_date",
     )
-    id_range, keys = F.expr(f"invoice_id div {INVOICE_RANGE}").alias("id_range"), ["invoice_id", "entry"]
-    store = partitioned_sink(
-        documents_root, keys, "id_range", lambda batch: batch.dropDuplicates(keys).select("*", id_range), add_new(keys)
-    )
-
-    def touched_balances(batch: DataFrame) -> DataFrame:
-        touched = [str(row["id_range"]) for row in batch.select(id_range).distinct().collect()]
-        stored = versioned.read_partitions(spark, documents_root, T.StructType.fromDDL(CLEARING_DOCUMENTS), touched)
-        return balances(stored if stored is not None else spark.createDataFrame([], CLEARING_DOCUMENTS)).select("*", id_range)
-
-    update = partitioned_sink(balances_root, ["invoice_id"], "id_range", touched_balances)
+    id_range = F.expr(f"invoice_id div {INVOICE_RANGE}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store(batch, batch_id)
-        update(batch, batch_id)
+        batch = batch.persist()
+        tables.add_rows(batch.withColumn("id_range", id_range), documents_root, "id_range")
+        stored = tables.read_table(batch.sparkSession, documents_root, f"{CLEARING_DOCUMENTS}, id_range long")
+        near = stored.filter(F.col("id_range").isin(touched_values(batch, id_range)))
+        near = near.join(batch.select("invoice_id").distinct(), "invoice_id", "left_semi")
+        changed = balances(near.dropDuplicates(["invoice_id", "entry"])).withColumn("batch", F.lit(batch_id).cast("long"))
+        tables.add_rows(changed, balances_root)
+        batch.unpersist()
 
     return _start(invoices.unionByName(payments), checkpoint, trigger_once, mode="append", foreach_batch=write)
 
 
 def read_balances(spark: SparkSession, table_root: str) -> DataFrame:
-    """The balances that :func:`payment_clearing_job` has written."""
-    stored = versioned.read_partitions(spark, f"{table_root}/balances", T.StructType.fromDDL(BALANCES))
-    return stored if stored is not None else spark.createDataFrame([], BALANCES)
+    """The newest balance of each invoice that :func:`payment_clearing_job` has written."""
+    return tables.newest(tables.read_table(spark, f"{table_root}/balances", f"{BALANCES}, batch long"), "invoice_id", "batch")
 
 
 def streaming_payment_clearing(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Building blocks: strict extract loading, versioned tables, global
+"""Building blocks: strict extract loading, result tables, global
 numbering under a skewed sort key, stratified sampling, connected components."""
 
 import datetime as dt
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from procura.operators.components import bipartite_components
 from procura.operators.ranking import global_row_number
 from procura.operators.sampling import stratified_sample
-from procura.sources import schemas, versioned
+from procura.sources import schemas, tables
 from procura.sources.extracts import MissingColumnsError, read_extract
 
 
@@ -21,24 +21,20 @@ def test_strict_read_fails_on_missing_column(spark):
         read_extract(spark, f"{folder}/po_item.parquet", schemas.PO_ITEM, strict=True)
 
 
-def test_versions_become_visible_only_when_committed(spark):
-    root = tempfile.mkdtemp(prefix="procura-table-")
-    assert versioned.read_version(spark, root) is None
-    first = versioned.write_version(spark.range(3), root, marks={"m": "a"})
-    assert first.version == 1 and versioned.read_version(spark, root).count() == 3
-    # Data written without a commit, as by a job stopped half-way, stays unseen.
-    spark.range(100).write.parquet(f"{root}/data/unfinished")
-    assert versioned.read_version(spark, root).count() == 3
-    second = versioned.write_version(spark.range(5), root, marks={"m": "b"})
-    assert second.version == 2 and versioned.last_commit(spark, root).marks == {"m": "b"}
-    assert versioned.read_version(spark, root).count() == 5
+def test_newest_rows_win_and_missing_tables_are_empty(spark):
+    root = tempfile.mkdtemp(prefix="procura-table-") + "/table"
+    columns = "k bigint, v bigint, batch bigint"
+    assert tables.read_table(spark, root, columns).count() == 0
+    for batch, rows in enumerate([[(1, 10), (2, 20)], [(2, 21), (4, 40)], [(2, None)]]):
+        tables.add_rows(spark.createDataFrame([(*r, batch) for r in rows], columns), root)
+    got = tables.newest(tables.read_table(spark, root, columns), "k", "batch").collect()
+    assert sorted(map(tuple, got)) == [(1, 10), (2, None), (4, 40)]
 
 
-def test_bundle_parts_commit_together(spark):
-    root = tempfile.mkdtemp(prefix="procura-bundle-")
-    versioned.write_bundle({"a": spark.range(2), "b": spark.range(4)}, root, marks={"k": 1})
-    assert versioned.read_version(spark, root, part="a").count() == 2
-    assert versioned.read_version(spark, root, part="b").count() == 4
+def test_runs_have_folders_of_their_own(spark):
+    root = tempfile.mkdtemp(prefix="procura-runs-")
+    first, second = tables.write_run(spark.range(3), root), tables.write_run(spark.range(5), root)
+    assert (first.count(), second.count()) == (3, 5)
 
 
 def test_global_numbering_with_a_hot_sort_value(spark):
@@ -70,30 +66,3 @@ def test_components_follow_long_chains(spark):
     df = spark.createDataFrame(edges, "vendor_id bigint, material_id string")
     got = {r.vendor_id: r.component_id for r in bipartite_components(df, "vendor_id", "material_id").collect()}
     assert got == {**{i: 0 for i in range(13)}, 100: 100, 101: 100}
-
-
-def test_partitioned_upsert_rewrites_only_touched_partitions(spark):
-    root = tempfile.mkdtemp(prefix="procura-parts-")
-    schema = "k bigint, part string, v bigint"
-    first = spark.createDataFrame([(1, "a", 10), (2, "a", 20), (3, "b", 30)], schema)
-    c1 = versioned.upsert_partitions(first, root, ["k"], "part")
-    second = spark.createDataFrame([(2, "a", 21), (4, "a", 40)], schema)
-    c2 = versioned.upsert_partitions(second, root, ["k"], "part")
-    # Partition "b" was not touched and still points at the first version's files.
-    assert c2.marks["parts"]["b"] == c1.marks["parts"]["b"]
-    assert c2.marks["parts"]["a"] != c1.marks["parts"]["a"]
-    rows = {(r.k, r.v) for r in versioned.read_partitions(spark, root, spark.createDataFrame([], schema).schema).collect()}
-    assert rows == {(1, 10), (2, 21), (3, 30), (4, 40)}
-
-
-def test_partitioned_upsert_with_merge(spark):
-    root = tempfile.mkdtemp(prefix="procura-merge-")
-    schema = "k bigint, part string, v bigint"
-
-    def add(old, new):
-        return old.unionByName(new).groupBy("k", "part").agg(F.sum("v").alias("v"))
-
-    versioned.upsert_partitions(spark.createDataFrame([(1, "a", 1)], schema), root, ["k"], "part", merge=add)
-    versioned.upsert_partitions(spark.createDataFrame([(1, "a", 2), (2, "a", 5)], schema), root, ["k"], "part", merge=add)
-    table = versioned.read_partitions(spark, root, spark.createDataFrame([], schema).schema)
-    assert {(r.k, r.v) for r in table.collect()} == {(1, 3), (2, 5)}

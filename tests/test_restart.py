@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from compare import check_against_sql
 from procura.plans import publish
 from procura.plans.matching import PO_MATCH_STATUS_SQL
-from procura.sources import versioned
+from procura.sources import tables
 from procura.sources.extracts import load_extracts
 from procura.streaming import jobs
 
@@ -70,17 +70,22 @@ def test_streams_read_extracts_stored_as_folders(spark, small, scratch):
         assert not check_against_sql(spark, lambda s, f: out, sql, small)
 
 
-def test_commit_after_a_stop_and_with_two_writers(spark, scratch):
-    root = f"{scratch}/table"
-    versioned.write_version(spark.range(3), root)
-    before = versioned.last_commit(spark, root)
-    # A stop while the record is written leaves part of it behind.
-    os.makedirs(f"{root}/pending/stopped/_temporary")
-    versioned.write_version(spark.range(5), root)
-    assert versioned.read_version(spark, root).count() == 5
-    with pytest.raises(Exception, match="[Ee]xist"):
-        versioned._commit(spark, root, before, f"{root}/data/late", None, None)
-    assert versioned.last_commit(spark, root).version == 2
+def test_replayed_micro_batches_count_once(spark, small, scratch, monkeypatch):
+    """Every micro-batch reaches its sink twice, as after a stop before Spark noted that it was done."""
+    def twice(df, checkpoint, trigger_once, **sink):
+        once = sink["foreach_batch"]
+        sink["foreach_batch"] = lambda batch, batch_id: (once(batch, batch_id), once(batch, batch_id))
+        return start(df, checkpoint, trigger_once, **sink)
+
+    start = jobs._start
+    monkeypatch.setattr(jobs, "_start", twice)
+    for report, sql in (
+        (jobs.streaming_daily_receipts, jobs.STREAMING_DAILY_RECEIPTS_SQL),
+        (jobs.streaming_match_status, jobs.STREAMING_MATCH_STATUS_SQL),
+        (jobs.streaming_vendor_spend, jobs.STREAMING_VENDOR_SPEND_SQL),
+        (jobs.streaming_payment_clearing, jobs.STREAMING_PAYMENT_CLEARING_SQL),
+    ):
+        assert not check_against_sql(spark, report, sql, small)
 
 
 def _publish(spark, written, feed, name, i):
@@ -113,7 +118,7 @@ def test_match_status_with_restarts(spark, small, scratch):
     receipts = feed_slices(spark, ex.goods_receipt, "entered_at", 2, scratch, "goods_receipt")
     invoices = feed_slices(spark, ex.invoice_header, "entered_at", 2, scratch, "invoice_header")
     for _ in zip(receipts, invoices):
-        jobs.run_until_caught_up(jobs.match_status_job(spark, f"{scratch}/feed", ex.po_header, table, checkpoint))
+        jobs.run_until_caught_up(jobs.match_status_job(spark, f"{scratch}/feed", table, checkpoint))
     out = jobs.read_match_status(spark, table, ex.po_header)
     assert not check_against_sql(spark, lambda s, f: out, PO_MATCH_STATUS_SQL, small)
 
@@ -138,22 +143,23 @@ def test_header_upsert_in_any_order_and_rerun(spark, small, scratch):
         assert not check_against_sql(spark, lambda s, f: out, publish.CURRENT_PO_HEADER_SQL, small)
 
 
-def test_incremental_flow_after_stop_and_rerun(spark, small, scratch):
+def test_incremental_flow_after_stop_and_rerun(spark, small, scratch, monkeypatch):
     ex = load_extracts(spark, small)
     root = f"{scratch}/flow"
     cuts = cut_points(ex.goods_receipt, "entered_at", 3)
     publish.refresh_flow(ex, root, upto=cuts[0])
-    first = versioned.last_commit(spark, root)
-    # A run stopped after writing data but before committing leaves an
-    # orphan data folder that readers never see.
-    publish.read_flow(spark, root).write.parquet(f"{root}/data/stopped-run/flow")
-    assert versioned.last_commit(spark, root).version == first.version
+    before = publish.read_flow(spark, root)
+    rows = before.count()
+    # A run that stops before it notes its marks leaves rows that readers pass over.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(tables, "finish_run", lambda *_: None)
+        publish.refresh_flow(ex, root, upto=cuts[1])
+    assert publish.read_flow(spark, root).exceptAll(before).isEmpty() and publish.read_flow(spark, root).count() == rows
     publish.refresh_flow(ex, root, upto=cuts[1])
-    publish.refresh_flow(ex, root)
-    done = versioned.last_commit(spark, root)
-    assert publish.refresh_flow(ex, root).version == done.version
-    # Months no later run touched still point at the first run's files.
-    folders = {path.rsplit("/flow/", 1)[0] for path in done.marks["flow_parts"].values()}
-    assert len(folders) > 1
+    last = publish.refresh_flow(ex, root)
+    assert publish.refresh_flow(ex, root) is None
+    # The last run wrote only the orders that its new rows concern.
+    written = spark.read.parquet(f"{root}/flow/run={last}").select("po_id").distinct().count()
+    assert 0 < written < publish.read_flow(spark, root).select("po_id").distinct().count()
     out = publish.read_flow(spark, root)
     assert not check_against_sql(spark, lambda s, f: out, publish.INCREMENTAL_FLOW_REFRESH_SQL, small)
