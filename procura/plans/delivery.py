@@ -9,7 +9,9 @@ literal key table, so empty groups still appear.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procura.functions import columns as C
@@ -339,3 +341,103 @@ SELECT po_id, item_no, vendor_id, order_date, material_id, quantity,
 FROM fl WHERE gr_date IS NULL AND order_date <= (SELECT as_of FROM a) - INTERVAL 14 DAY
 """
 )
+
+
+# -- delivery time curve -------------------------------------------------------
+
+
+def delivered_share_by_age(ex: Extracts, as_of=None) -> DataFrame:
+    """Per vendor and age in days: lines still awaited at that age, lines received, and the share delivered by then.
+
+    A line that is still open counts as awaited up to its age on ``as_of``,
+    by default the day of the latest receipt.  So recent orders neither
+    flatter nor spoil a vendor's curve (the estimate is Kaplan and Meier's).
+    Lines are counted per vendor and age first; the running figures then see
+    at most one row for each day.
+    """
+    if as_of is None:
+        as_of = ex.goods_receipt.filter("movement_type = '101'").agg(F.max("receipt_date")).first()[0]
+    until = F.coalesce("gr_date", F.lit(as_of).cast("date"))
+    age = F.greatest(C.days_between(until, "order_date"), F.lit(0))
+    lines = D.flow_lines(ex.po_header, ex.po_item.select("po_id", "item_no"), ex.goods_receipt).filter("vendor_id is not null")
+    counts = lines.groupBy("vendor_id", age.alias("days")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count("gr_date").alias("n_received")
+    )
+    older = Window.partitionBy("vendor_id").orderBy(F.desc("days"))
+    younger = Window.partitionBy("vendor_id").orderBy("days")
+    received = counts.withColumn("at_risk", F.sum("n_lines").over(older)).filter("n_received > 0")
+    still_open = F.product(1 - F.col("n_received") / F.col("at_risk")).over(younger)
+    return received.select("vendor_id", "days", "at_risk", "n_received", (100 * (1 - still_open)).alias("pct_received"))
+
+
+def delivery_time_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each vendor's lines delivered within any number of days."""
+    return delivered_share_by_age(load_extracts(spark, folder))
+
+
+DELIVERY_TIME_CURVE_SQL = with_documents("""
+WITH ages AS (
+  SELECT DISTINCT po_id, item_no, vendor_id, gr_date,
+    greatest(0, coalesce(gr_date, (SELECT max(receipt_date) FROM goods_receipt WHERE movement_type = '101')) - order_date) AS days
+  FROM fl WHERE vendor_id IS NOT NULL
+),
+c AS (SELECT vendor_id, days, count(*) AS n, count(gr_date) AS received FROM ages GROUP BY vendor_id, days),
+r AS (SELECT *, sum(n) OVER (PARTITION BY vendor_id ORDER BY days DESC) AS at_risk FROM c)
+SELECT vendor_id, days::INTEGER AS days, at_risk::BIGINT AS at_risk, received AS n_received,
+  100 * (1 - product(1 - received / at_risk) OVER (PARTITION BY vendor_id ORDER BY days)) AS pct_received
+FROM r WHERE received > 0
+""")
+
+
+# -- inbound deliveries of the next weeks ---------------------------------------------
+
+FORECAST_WEEKS = 4
+
+
+def survival_by_age(lines: DataFrame, as_of: Column) -> list[float]:
+    """Share of lines still awaited after each age in days, from 0 on, as known the day before ``as_of``.
+
+    At most one figure for each day of the order history.
+    """
+    known = F.when(F.col("gr_date") < as_of, F.col("gr_date"))
+    age = F.greatest(F.datediff(F.coalesce(known, F.date_sub(as_of, 1)), "order_date"), F.lit(0))
+    counts = lines.groupBy(age.alias("age")).agg(F.count(F.lit(1)).alias("n"), F.count(known).alias("received")).orderBy("age").collect()
+    at_risk, awaited, curve = sum(row["n"] for row in counts), 1.0, []
+    for row in counts:
+        curve += [awaited] * (row["age"] - len(curve))
+        awaited *= 1 - row["received"] / at_risk
+        at_risk -= row["n"]
+        curve.append(awaited)
+    return curve
+
+
+def forecast_inbound(ex: Extracts, as_of: dt.date) -> DataFrame:
+    """Open lines per plant expected, and later received, in each of the four weeks from ``as_of`` on.
+
+    How long lines of earlier orders took gives the chance that a line of a
+    certain age arrives in a given week; lines that have waited long are
+    unlikely to come at all.  Chances are added up over a plant's open lines,
+    which are counted by age first.
+    """
+    today = F.lit(as_of).cast("date")
+    flow = D.flow_lines(ex.po_header, ex.po_item.select("po_id", "item_no", "plant"), ex.goods_receipt)
+    flow = flow.select("plant", "order_date", "gr_date").filter(F.col("order_date") < today)
+    curve = survival_by_age(flow, today)
+    waiting = flow.filter(F.col("gr_date").isNull() | (F.col("gr_date") >= today)).withColumn("age", F.datediff(today, "order_date"))
+    by_age = waiting.groupBy("plant", "age", "gr_date").agg(F.count(F.lit(1)).alias("n"))
+
+    awaited_after = lambda age: F.get(F.lit([*curve, 0.0]), F.least(age, F.lit(max(len(curve) - 1, 0))))
+    week = F.explode(F.sequence(F.lit(0), F.lit(FORECAST_WEEKS - 1)))
+    start = F.date_add(today, 7 * F.col("week"))
+    first = F.col("age") + 7 * F.col("week")
+    chance = F.try_divide(awaited_after(first - 1) - awaited_after(first + 6), awaited_after(F.col("age") - 1))
+    arrived = (F.col("gr_date") >= start) & (F.col("gr_date") < F.date_add(start, 7))
+    return by_age.withColumn("week", week).groupBy("plant", start.alias("week_start")).agg(
+        F.coalesce(F.sum(F.when(arrived, F.col("n"))), F.lit(0)).alias("n_received"),
+        F.coalesce(F.sum(F.col("n") * chance), F.lit(0.0)).alias("n_expected"),
+    )
+
+
+def inbound_delivery_forecast(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Open order lines expected at each plant in each of the next four weeks."""
+    return forecast_inbound(load_extracts(spark, folder), as_of)

@@ -7,6 +7,8 @@ invoices; those without an invoice settle nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from procura.functions import columns as C
 from procura.functions.text import reference_key
 from procura.operators import documents as D
 from procura.session import run_folder
+from procura.sources import tables
 from procura.sources.extracts import Extracts, load_extracts
 from procura.sources.schemas import MONEY_TOTAL
 
@@ -32,16 +35,16 @@ def paid_per_invoice(payment: DataFrame) -> DataFrame:
     return settlements(payment).groupBy("invoice_id").agg(C.money_sum("settled").alias("paid"))
 
 
-def with_net_days(invoices: DataFrame, vendor_terms: DataFrame) -> DataFrame:
-    """``invoices`` with ``net_days`` of the terms in force on the posting date, null without any.
+def with_terms(invoices: DataFrame, vendor_terms: DataFrame, *columns: str) -> DataFrame:
+    """``invoices`` with ``columns`` of the terms in force on the posting date, null without any.
 
     A vendor's few agreements travel as one array, newest first, so an invoice
     meets one row instead of a range of dates.
     """
-    terms = F.struct("valid_from", "terms_id", "net_days")
+    terms = F.struct("valid_from", "terms_id", *columns)
     agreed = vendor_terms.groupBy("vendor_id").agg(F.sort_array(F.collect_list(terms), asc=False).alias("_terms"))
-    in_force = F.filter("_terms", lambda t: t["valid_from"] <= F.col("posting_date"))
-    return invoices.join(agreed, "vendor_id", "left").withColumn("net_days", F.get(in_force, F.lit(0))["net_days"]).drop("_terms")
+    in_force = F.get(F.filter("_terms", lambda t: t["valid_from"] <= F.col("posting_date")), F.lit(0))
+    return invoices.join(agreed, "vendor_id", "left").withColumns({c: in_force[c] for c in columns}).drop("_terms")
 
 
 def payment_terms(ex: Extracts) -> DataFrame:
@@ -60,7 +63,7 @@ def payment_terms(ex: Extracts) -> DataFrame:
         F.min(F.when(reached, F.col("payment_date"))).alias("paid_on")
     )
     days = C.days_between("paid_on", "posting_date")
-    return with_net_days(paid, ex.vendor_terms).select(
+    return with_terms(paid, ex.vendor_terms, "net_days").select(
         "invoice_id", "vendor_id", "posting_date", "paid_on", days.alias("days_to_pay"), "net_days",
         (days - F.col("net_days")).alias("days_late"),
     )
@@ -101,7 +104,7 @@ def open_invoices(ex: Extracts) -> DataFrame:
     invoices = D.unique_invoices(ex.invoice_header, "vendor_id", "posting_date", "invoice_amount", "invoice_status")
     left = (F.col("invoice_amount") - F.coalesce("paid", F.lit(0))).cast(MONEY_TOTAL)
     unpaid = invoices.join(paid_per_invoice(ex.payment), "invoice_id", "left").withColumn("open_amount", left)
-    return with_net_days(unpaid.filter("open_amount <> 0"), ex.vendor_terms).select(
+    return with_terms(unpaid.filter("open_amount <> 0"), ex.vendor_terms, "net_days").select(
         "invoice_id", "vendor_id", "invoice_status", "open_amount",
         F.date_add("posting_date", F.coalesce("net_days", F.lit(0))).alias("due_date"),
     )
@@ -203,3 +206,68 @@ bills AS (
 )
 SELECT *, (paid - invoice_amount)::DECIMAL(38,2) AS overpaid FROM bills WHERE paid > invoice_amount
 """
+
+
+# -- the next payment run ------------------------------------------------------------
+
+
+def propose_payments(ex: Extracts, run_date: dt.date, days_between_runs: int = 7) -> DataFrame:
+    """Open invoices to pay on ``run_date``: those due, or losing their discount, before the next run.
+
+    Credit memos are taken off at once; a vendor that owes more than it is owed
+    gets nothing.
+    """
+    today = F.lit(run_date).cast("date")
+    next_run = F.date_add(today, days_between_runs)
+    posted = D.unique_invoices(ex.invoice_header, "vendor_id", "posting_date", "invoice_amount", "invoice_status").filter(
+        (F.col("posting_date") <= today) & F.col("vendor_id").isNotNull() & ~F.col("invoice_status").eqNullSafe("A")
+    )
+    paid = settlements(ex.payment).filter(F.col("payment_date") < today).groupBy("invoice_id").agg(C.money_sum("settled").alias("paid"))
+    left = (F.col("invoice_amount") - F.coalesce("paid", F.lit(0))).cast(MONEY_TOTAL)
+    unpaid = posted.join(paid, "invoice_id", "left").withColumn("open_amount", left).filter("open_amount <> 0")
+    agreed = with_terms(unpaid, ex.vendor_terms, "net_days", "discount_days", "discount_pct")
+    discount_until = F.date_add("posting_date", F.col("discount_days"))
+    in_time = (F.col("open_amount") > 0) & F.col("discount_pct").isNotNull() & (today <= discount_until)
+    discount = F.round(F.col("open_amount").cast("decimal(20,2)") * F.col("discount_pct").cast("decimal(5,2)") / 100, 2)
+    priced = agreed.withColumns({
+        "due_date": F.date_add("posting_date", F.coalesce("net_days", F.lit(0))),
+        "discount": F.when(in_time, discount).otherwise(0).cast(MONEY_TOTAL),
+    })
+    picked = priced.filter(
+        (F.col("open_amount") < 0) | (F.col("due_date") < next_run) | ((F.col("discount") > 0) & (discount_until < next_run))
+    ).withColumn("to_pay", (F.col("open_amount") - F.col("discount")).cast(MONEY_TOTAL))
+    owed = picked.groupBy("vendor_id").agg(F.sum("to_pay").alias("total")).filter("total > 0").select("vendor_id")
+    return picked.join(owed, "vendor_id").select("invoice_id", "vendor_id", "due_date", "open_amount", "discount", "to_pay")
+
+
+def payment_run_proposal(spark: SparkSession, folder: str, run_date: dt.date = dt.date(2025, 12, 18)) -> DataFrame:
+    """Invoices to pay in the run of ``run_date``; one payment for each vendor is written to the shared work folder."""
+    root = run_folder(spark, "payment_run")
+    picked = tables.write_run(propose_payments(load_extracts(spark, folder), run_date), f"{root}/invoices")
+    tables.write_run(picked.groupBy("vendor_id").agg(C.money_sum("to_pay").alias("amount")), f"{root}/payments")
+    return picked
+
+
+PAYMENT_RUN_PROPOSAL_SQL = "WITH " + PAYMENT_CTES + """,
+terms AS (
+  SELECT i.invoice_id, arg_max((t.net_days, t.discount_days, t.discount_pct), (t.valid_from, t.terms_id)) AS t
+  FROM invs i JOIN vendor_terms t ON t.vendor_id = i.vendor_id AND t.valid_from <= i.posting_date GROUP BY i.invoice_id
+),
+o AS (
+  SELECT invoice_id, vendor_id, posting_date, t, invoice_amount - coalesce((SELECT sum(settled) FROM pays
+    WHERE pays.invoice_id = invs.invoice_id AND payment_date < DATE '2025-12-18'), 0) AS open_amount
+  FROM invs LEFT JOIN terms USING (invoice_id)
+  WHERE posting_date <= DATE '2025-12-18' AND vendor_id IS NOT NULL AND coalesce(invoice_status, '') <> 'A'
+),
+d AS (
+  SELECT *, posting_date + coalesce(t[1], 0) AS due_date, posting_date + t[2] AS until,
+    CASE WHEN open_amount > 0 AND t[3] IS NOT NULL AND DATE '2025-12-18' <= posting_date + t[2]
+      THEN round(open_amount * t[3] / 100 + 0.0000001, 2) ELSE 0 END AS discount
+  FROM o
+),
+p AS (SELECT *, open_amount - discount AS to_pay FROM d
+  WHERE open_amount < 0 OR (open_amount > 0 AND (due_date < DATE '2025-12-25' OR (discount > 0 AND until < DATE '2025-12-25'))))
+SELECT invoice_id, vendor_id, due_date, open_amount::DECIMAL(38,2) AS open_amount, discount::DECIMAL(38,2) AS discount,
+  to_pay::DECIMAL(38,2) AS to_pay
+FROM p WHERE vendor_id IN (SELECT vendor_id FROM p GROUP BY vendor_id HAVING sum(to_pay) > 0)
+"""

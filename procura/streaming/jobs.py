@@ -10,7 +10,7 @@ content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -360,3 +360,68 @@ SELECT invoice_id, invoice_amount, coalesce(n, 0) AS n_payments, coalesce(paid,
   (invoice_amount - coalesce(paid, 0))::DECIMAL(38,2) AS open_amount, last_paid
 FROM (SELECT DISTINCT invoice_id, invoice_amount FROM invoice_header) LEFT JOIN p USING (invoice_id)
 """
+
+# -- vendors that fall silent ---------------------------------------------------------
+
+DELIVERY_DAYS = "vendor_id long, day date"
+SILENCES = "vendor_id long, last_delivery date, silences array<struct<silent_since:date,resumed_on:date>>"
+
+
+def vendor_silence_job(spark: SparkSession, landing: str, po_header: DataFrame, table_root: str, checkpoint: str,
+                       trigger_once: bool = True, most_days: int = 30) -> StreamingQuery:
+    """Keep the days between which each vendor delivered nothing for more than ``most_days`` current.
+
+    Each micro-batch adds its delivery days to those stored per vendor, one row
+    for each day at most after copies are dropped.  The silences of the vendors
+    it touched are then derived again, so a late movement shortens, splits or
+    withdraws one.  Movements of unknown vendors only move the clock.
+    """
+    days_root, silences_root = f"{table_root}/days", f"{table_root}/silences"
+    vendors = order_snapshot(D.current_headers(po_header).select("po_id", "vendor_id"), table_root)
+    received = stream_extract(spark, landing, "goods_receipt").filter("movement_type = '101'")
+    vendor_range = F.pmod(F.xxhash64("vendor_id"), F.lit(64)).cast("long")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.join(vendors(batch), "po_id", "left").select("vendor_id", F.col("receipt_date").alias("day")).distinct().persist()
+        tables.add_rows(dated.withColumn("vendor_range", vendor_range), days_root, "vendor_range")
+        stored = tables.read_table(batch.sparkSession, days_root, f"{DELIVERY_DAYS}, vendor_range long")
+        near = stored.filter(F.col("vendor_range").isin(touched_values(dated, vendor_range)))
+        touched = dated.select(F.col("vendor_id").alias("touched")).distinct()
+        near = near.join(touched, near["vendor_id"].eqNullSafe(touched["touched"]), "left_semi").select("vendor_id", "day").distinct()
+        following = F.lead("day").over(Window.partitionBy("vendor_id").orderBy("day"))
+        gap = F.when(F.datediff("next", "day") > most_days, F.struct(F.col("day").alias("silent_since"), F.col("next").alias("resumed_on")))
+        silences = near.withColumn("next", following).groupBy("vendor_id").agg(
+            F.max("day").alias("last_delivery"), F.collect_list(gap).alias("silences")
+        )
+        tables.add_rows(silences.withColumn("batch", F.lit(batch_id).cast("long")), silences_root)
+        dated.unpersist()
+
+    return _start(received, checkpoint, trigger_once, mode="append", foreach_batch=write)
+
+
+def read_vendor_silences(spark: SparkSession, table_root: str, most_days: int = 30) -> DataFrame:
+    """All silences so far; one that lasts has no ``resumed_on`` and counts up to the latest delivery of any vendor."""
+    newest = tables.newest(tables.read_table(spark, f"{table_root}/silences", f"{SILENCES}, batch long"), "vendor_id", "batch")
+    last_day = F.lit(newest.agg(F.max("last_delivery")).first()[0]).cast("date")
+    lasting = F.array(F.struct(F.col("last_delivery").alias("silent_since"), F.lit(None).cast("date").alias("resumed_on")))
+    every = newest.filter("vendor_id is not null").select("vendor_id", F.explode(F.concat("silences", lasting)).alias("s"))
+    days = C.days_between(F.coalesce("resumed_on", last_day), "silent_since")
+    return every.select("vendor_id", "s.*").withColumn("days_silent", days).filter(F.col("days_silent") > most_days)
+
+
+def streaming_vendor_silence(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for vendors whose deliveries stop for more than 30 days, from the movement stream."""
+    run = run_folder(spark, "vendor_silence")
+    po_header = load_extracts(spark, folder).po_header
+    run_until_caught_up(vendor_silence_job(spark, folder, po_header, f"{run}/tables", f"{run}/checkpoint"))
+    return read_vendor_silences(spark, f"{run}/tables")
+
+
+STREAMING_VENDOR_SILENCE_SQL = """
+WITH hdr AS (SELECT po_id, arg_max(coalesce(vendor_id, -1), changed_at) AS vendor_id FROM po_header GROUP BY po_id),
+d AS (SELECT DISTINCT vendor_id, receipt_date AS day FROM goods_receipt JOIN hdr USING (po_id) WHERE movement_type = '101' AND vendor_id <> -1),
+n AS (SELECT *, lead(day) OVER (PARTITION BY vendor_id ORDER BY day) AS resumed_on FROM d)
+SELECT vendor_id, day AS silent_since, resumed_on,
+  (coalesce(resumed_on, (SELECT max(receipt_date) FROM goods_receipt WHERE movement_type = '101')) - day)::INTEGER AS days_silent
+FROM n WHERE coalesce(resumed_on, (SELECT max(receipt_date) FROM goods_receipt WHERE movement_type = '101')) - day > 30
+"""

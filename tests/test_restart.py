@@ -84,6 +84,7 @@ def test_replayed_micro_batches_count_once(spark, small, scratch, monkeypatch):
         (jobs.streaming_match_status, jobs.STREAMING_MATCH_STATUS_SQL),
         (jobs.streaming_vendor_spend, jobs.STREAMING_VENDOR_SPEND_SQL),
         (jobs.streaming_payment_clearing, jobs.STREAMING_PAYMENT_CLEARING_SQL),
+        (jobs.streaming_vendor_silence, jobs.STREAMING_VENDOR_SILENCE_SQL),
     ):
         assert not check_against_sql(spark, report, sql, small)
 
@@ -123,6 +124,17 @@ def test_match_status_with_restarts(spark, small, scratch):
     assert not check_against_sql(spark, lambda s, f: out, PO_MATCH_STATUS_SQL, small)
 
 
+def test_late_movements_withdraw_silences(spark, small, scratch):
+    ex = load_extracts(spark, small)
+    table, checkpoint = f"{scratch}/silence", f"{scratch}/checkpoint"
+    # Movements arrive in no order of their dates, so most silences seen first are shortened or withdrawn later.
+    shuffled = ex.goods_receipt.withColumn("slice", F.pmod(F.xxhash64("receipt_id"), F.lit(1000)))
+    for _ in feed_slices(spark, shuffled, "slice", 3, scratch, "goods_receipt"):
+        jobs.run_until_caught_up(jobs.vendor_silence_job(spark, f"{scratch}/feed", ex.po_header, table, checkpoint))
+    out = jobs.read_vendor_silences(spark, table)
+    assert not check_against_sql(spark, lambda s, f: out, jobs.STREAMING_VENDOR_SILENCE_SQL, small)
+
+
 def test_vendor_spend_moves_with_vendor_changes(spark, small, scratch):
     ex = load_extracts(spark, small)
     table, checkpoint = f"{scratch}/spend", f"{scratch}/checkpoint"
