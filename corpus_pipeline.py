@@ -20,7 +20,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
+    """Keep the first document of every group of near duplicates.
+
+    Texts without words are near duplicates of each other.  Rows without an id
+    count as later than all others, and of repeated rows one stays.
+    """
     return simhash.one_per_group(docs)
 
 
@@ -30,13 +34,19 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take documents by the weight of their source, some of them several times."""
+    """Take documents by the weight of their source, some of them several times.
+
+    Documents without a source are one source; texts without words have no size.
+    """
     return mixing.mixed_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and cut them into sequences."""
-    return packing.pack_documents(docs)
+    """Tokenize the documents and cut them into sequences, with equal lengths side by side.
+
+    A null text is one sequence that holds only the end of the document.
+    """
+    return packing.grouped_by_length(packing.pack_documents(docs))
 
 
 STAGES = [

@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings by dual traversal of cover trees.
+"""Near-duplicate embeddings by dual traversal of a cover tree.
 
 Unit vectors with a cosine of at least ``c`` are at most ``sqrt(2 - 2c)``
 apart.  A cover tree nests its points in levels whose radii halve; two nodes
@@ -7,9 +7,12 @@ hold no linked pair, and if they are close enough, all their pairs are linked.
 What the bounds leave open is decided by the cosines themselves, so the pairs
 are exact.
 
-Vectors of one label are dealt to blocks of bounded size, each pair of blocks
-is one task, and a block pair returns counts and a star of links for each
-group, never the pairs.
+The top level spans the cluster: the vectors of a label gather around centres
+drawn from them, in blocks of bounded size, and only blocks whose radii leave
+room for a link meet in a task, which builds the lower levels.  Where points lie
+so far from each other that halving a radius hardly groups them, no bound can
+prune, and a node is compared in one matrix product.  A pair of blocks returns
+counts and a star of links for each group, never the pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +34,10 @@ LEAST_COSINE = 0.93
 BLOCK_ROWS = 2048
 #: Nodes with no more points than this are compared point by point.
 LEAF_POINTS = 48
+#: Children that a node is split into before it shows whether they group its points.
+FIRST_CHILDREN = 32
+#: Rows of a node that are compared at once.
+ROWS_AT_ONCE = 1024
 #: Kept between bounds and distances, so that rounding decides nothing.
 MARGIN = 1e-7
 
@@ -44,7 +51,10 @@ class Node:
         self._children: list[Node] | None = None
 
     def children(self) -> list[Node]:
-        """Nodes of at most half the radius: each uncovered point in turn covers those near it."""
+        """Nodes of at most half the radius: each uncovered point in turn covers those near it.
+
+        Empty if the first of them cover hardly more than themselves.
+        """
         if self._children is None:
             self._children, rest = [], self.rows
             nearest = 1 - (self.radius / 2) ** 2 / 2
@@ -53,8 +63,15 @@ class Node:
                 near[0] = True
                 self._children.append(Node(self.points, rest[near]))
                 rest = rest[~near]
+                if len(self._children) == FIRST_CHILDREN and len(self.rows) - len(rest) < 4 * FIRST_CHILDREN:
+                    self._children = []
+                    break
         return self._children
 
+    def is_leaf(self) -> bool:
+        """Whether the node is compared point by point."""
+        return len(self.rows) <= LEAF_POINTS or self.radius < MARGIN or not self.children()
+
 
 def linked_pairs(left: Node, right: Node, least: float, counts: tuple, links: list) -> None:
     """Count the links of every point between two trees, or within one, and gather stars of links."""
@@ -71,18 +88,20 @@ def linked_pairs(left: Node, right: Node, least: float, counts: tuple, links: li
                 counts[1][b.rows] += len(a.rows)
                 links.append((np.full(len(b.rows), a.rows[0]), b.rows))
             links.append((a.rows, np.full(len(a.rows), b.rows[0])))
-        elif max(len(a.rows), len(b.rows)) <= LEAF_POINTS or max(a.radius, b.radius) < MARGIN:
-            near = a.points[a.rows] @ b.points[b.rows].T >= least
-            if same:
-                np.fill_diagonal(near, False)
-            counts[0][a.rows] += near.sum(axis=1)
-            if not same:
-                counts[1][b.rows] += near.sum(axis=0)
-            i, j = np.nonzero(near)
-            links.append((a.rows[i], b.rows[j]))
+        elif a.is_leaf() and b.is_leaf():
+            for at in range(0, len(a.rows), ROWS_AT_ONCE):
+                rows = a.rows[at : at + ROWS_AT_ONCE]
+                near = a.points[rows] @ b.points[b.rows].T >= least
+                if same:
+                    near[np.arange(len(rows)), np.arange(at, at + len(rows))] = False
+                counts[0][rows] += near.sum(axis=1)
+                if not same:
+                    counts[1][b.rows] += near.sum(axis=0)
+                i, j = np.nonzero(near)
+                links.append((rows[i], b.rows[j]))
         else:
-            own = a.children() if same or a.radius >= b.radius or len(b.rows) == 1 else [a]
-            others = own if same else b.children() if b.radius >= a.radius or len(a.rows) == 1 else [b]
+            own = [a] if a.is_leaf() or (a.radius < b.radius and not b.is_leaf()) else a.children()
+            others = own if same else b.children() if own == [a] else [b]
             centres, radii = zip(*((n.centre, n.radius) for n in own))
             far, wide = zip(*((n.centre, n.radius) for n in others))
             cosines = np.array(centres) @ np.array(far).T
@@ -95,15 +114,13 @@ def linked_pairs(left: Node, right: Node, least: float, counts: tuple, links: li
 def _compare_blocks(least: float):
     """A function that links the vectors of one pair of blocks."""
 
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("vec_id")
-        ids, blocks = rows["vec_id"].to_numpy(np.int64), rows["block"].to_numpy()
+        ids, side = rows["vec_id"].to_numpy(np.int64), rows["side"].to_numpy()
         points = np.stack([np.asarray(v, np.float64) for v in rows["unit"]])
         counts, links = np.zeros(len(ids), np.int64), []
-        sides = [np.flatnonzero(blocks == b) for b in sorted({key[1], key[2]})]
-        if all(map(len, sides)):
-            trees = [Node(points, side) for side in sides]
-            linked_pairs(trees[0], trees[-1], least, (counts, counts), links)
+        trees = [Node(points, np.flatnonzero(side == s)) for s in np.unique(side)]
+        linked_pairs(trees[0], trees[-1], least, (counts, counts), links)
         a, b = (np.concatenate(x) for x in zip(*links)) if links else (np.empty(0, np.int64),) * 2
         label = smallest_reachable(len(ids), a, b)
         linked = counts > 0
@@ -112,6 +129,51 @@ def _compare_blocks(least: float):
     return compare
 
 
+def _nearest_centre(key: tuple, rows: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+    """Rows with the centre nearest to each and the distance to it; ties go to the first centre."""
+    centres = centres.sort_values("node")
+    points, middle = (np.stack([np.asarray(v, np.float64) for v in side]) for side in (rows["unit"], centres["centre"]))
+    cosines = points @ middle.T
+    best = cosines.argmax(axis=1)
+    away = np.sqrt(np.maximum(2 - 2 * cosines[np.arange(len(best)), best], 0))
+    return pd.DataFrame({"vec_id": rows["vec_id"], "part": rows["part"], "unit": rows["unit"], "node": centres["node"].to_numpy()[best], "away": away})
+
+
+def gather(unit: DataFrame) -> DataFrame:
+    """``unit`` (``vec_id``, ``part``, ``unit``) with the ``block`` of each vector, its ``centre`` and distance ``away``.
+
+    A part has one centre for every ``BLOCK_ROWS`` vectors.  Vectors around one
+    centre are dealt to several blocks if there are more than a block holds, as
+    with many copies of one vector.
+    """
+    sizes = unit.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("nodes"))
+    dealt = unit.join(sizes, "part").withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.col("nodes")).cast("int"))
+    centres = dealt.groupBy("part", "nodes", F.col("chunk").alias("node")).agg(F.min_by("unit", F.xxhash64("vec_id", F.lit(1))).alias("centre"))
+    copies = centres.select(
+        F.col("part").alias("of"), F.col("node").alias("node"), F.col("centre").alias("centre"),
+        F.explode(F.sequence(F.lit(0), F.col("nodes") - 1)).alias("for"),
+    )
+    schema = f"vec_id long, part {dict(unit.dtypes)['part']}, unit array<double>, node int, away double"
+    near = dealt.groupBy("part", "chunk").cogroup(copies.groupBy("of", "for")).applyInPandas(_nearest_centre, schema).checkpoint()
+    wide = near.groupBy("part", "node").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("pieces"))
+    piece = F.pmod(F.xxhash64("vec_id", F.lit(2)), F.col("pieces"))
+    return near.join(wide.join(centres.drop("nodes"), ["part", "node"]), ["part", "node"]).withColumn("block", F.struct("node", piece.alias("piece")))
+
+
+def meeting_blocks(placed: DataFrame, least: float) -> DataFrame:
+    """``part``, ``low`` and ``high``: the pairs of blocks, each with itself too, whose radii leave room for a link."""
+    blocks = placed.groupBy("part", "block").agg(F.max("away").alias("radius"), F.first("centre").alias("centre"))
+    low, high = (blocks.select("part", *(F.col(c).alias(f"{side}_{c}") for c in ("block", "radius", "centre"))) for side in ("low", "high"))
+    cosine = F.aggregate(F.zip_with("low_centre", "high_centre", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    reach = F.col("low_radius") + F.col("high_radius") + math.sqrt(2 - 2 * least) + MARGIN
+    return (
+        low.join(high, "part")
+        .filter(F.col("low_block") <= F.col("high_block"))
+        .filter((F.col("low_block") == F.col("high_block")) | (2 - 2 * cosine <= reach * reach))
+        .select("part", F.col("low_block").alias("low"), F.col("high_block").alias("high"))
+    )
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every vector.
 
@@ -138,12 +200,14 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
         .select("vec_id", F.struct("label", F.size("scaled")).alias("part"), F.transform("scaled", lambda x: x / F.col("norm")).alias("unit"))
         .checkpoint()
     )
-    blocks = unit.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    placed = unit.join(blocks, "part").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-    pairs = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = gather(unit).select("part", "block", "vec_id", "unit", "away", "centre")
+    pairs = meeting_blocks(placed, least)
+    meeting = pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
     compared = (
-        pairs.withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")})
-        .select("part", "low", "high", "block", "vec_id", "unit")
+        placed.drop("away", "centre")
+        .join(meeting, ["part", "block"])
+        .withColumn("side", (F.col("block") == F.col("high")).cast("int"))
+        .select("part", "low", "high", "side", "vec_id", "unit")
         .groupBy("part", "low", "high")
         .applyInPandas(_compare_blocks(least), "vec_id long, n_links long, other long")
         .checkpoint()

@@ -4,7 +4,7 @@ Each document's tokens are split into pieces whose lengths are powers of two,
 the longest first, and none above the sequence length: 9,000 tokens become
 4096 + 4096 + 512 + 256 + 32 + 8.  Every piece is a sequence of its own, so
 no sequence needs padding or mixes documents.  Batches are made of equal
-lengths; ``write_buckets`` stores each length in its own folder.
+lengths; ``grouped_by_length`` puts them side by side.
 
 A document is cut in the task that reads it, and nothing is shuffled.
 """
@@ -12,6 +12,7 @@ A document is cut in the task that reads it, and nothing is shuffled.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,23 +43,24 @@ def binary_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
 class WordEncoder:
     """Token ids of texts, with each distinct word tokenized once.
 
-    The vocabulary's tokens never span white space, and a run of letters is
-    apart from the punctuation behind it.  So the ids of a text are those of
-    its words in order.  A worker remembers words between batches.
+    The vocabulary's tokens never span white space, and a run of Latin letters
+    is apart from the punctuation behind it.  So the ids of a text are those of
+    its words in order.  Words with other characters, which the tokenizer may
+    compose or split, are left to it whole.  A worker remembers words between
+    batches.
     """
 
     PUNCTUATION = ".,;:!?|%$#&*"
-    #: Letters whose lower case depends on more than themselves; the tokenizer handles them.
-    SPECIAL = ("Σ", "İ")
+    #: Latin letters and signs that stay one character each when composed and in lower case.
+    LATIN = re.compile(r"[!-\u012f\u0132-\u017f]*")
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of new words; runs of letters are tokenized many at a time."""
-        others = [w for w in words if not w.isalpha() or any(c in w for c in self.SPECIAL)]
+        others = [w for w in words if not w.isalpha() or not self.LATIN.fullmatch(w)]
         letters = list(words.difference(others))
         for at in range(0, len(letters), 256):
             some = letters[at : at + 256]
@@ -75,7 +77,7 @@ class WordEncoder:
 
     def _parts(self, word: str) -> tuple[str, str]:
         """A word in lower case, and the punctuation behind it."""
-        if any(c in word for c in self.SPECIAL):
+        if not self.LATIN.fullmatch(word) or "<|" in word:
             return word, ""
         word = word.lower()
         core = word.rstrip(self.PUNCTUATION)
@@ -159,9 +161,12 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, longest: int
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 
-def write_buckets(sequences: DataFrame, folder: str) -> None:
-    """Write sequences with equal lengths to one subfolder each, ready for even batches."""
-    sequences.write.partitionBy("length").parquet(folder)
+def grouped_by_length(sequences: DataFrame) -> DataFrame:
+    """The same sequences with equal lengths side by side, ready for even batches.
+
+    Spark spreads a length that has many sequences over several tasks.
+    """
+    return sequences.hint("rebalance", "length").sortWithinPartitions("length", "sequence_id")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

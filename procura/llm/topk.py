@@ -105,11 +105,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     query_blocks, candidate_blocks = (max(1, -(-side.count() // BLOCK_ROWS)) for side in (queries, candidates))
     packed = _blocks(queries, query_blocks).select("block", F.col("ids").alias("query_ids"), F.col("weights").alias("queries"))
     met = _blocks(candidates, candidate_blocks).select(
-        "ids", "weights", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("block")
-    )
-    found = met.join(packed, "block").select("query_ids", "queries", "ids", "weights").mapInPandas(
-        _best_in_block(k), "query_id long, vec_id long, score long"
+        "ids", "weights", (F.col("block") * query_blocks).alias("first"),
+        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("block"),
     )
+    pairs = met.join(packed, "block").withColumn("pair", (F.col("first") + F.col("block")).cast("int"))
+    alone = pairs.repartitionById(query_blocks * candidate_blocks, "pair").select("query_ids", "queries", "ids", "weights")
+    found = alone.mapInPandas(_best_in_block(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

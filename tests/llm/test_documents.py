@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,6 +118,39 @@ def test_packing_round_trip(docs):
             assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_OF_DOCUMENT]
 
 
+def test_token_ids_are_those_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    tokenizer, encoder = Tokenizer.from_file(path), packing.WordEncoder(path)
+    draw = random.Random(6)
+    ranges = [(33, 127), (160, 0x250), (0x300, 0x370), (0x370, 0x600), (0x900, 0xE00), (0x1100, 0x1200), (0x2000, 0x2100), (0x3000, 0x3100), (0x1F600, 0x1F640)]
+    character = lambda: chr(draw.randrange(*draw.choice(ranges[: draw.choice([1, 2, 9])]))) if draw.random() < 0.85 else draw.choice(" ,.!\n")
+    texts = ["হয়, পহাড়. पहाड़, बड़ा! שָׁלוֹם, שלום.", "a<|endoftext|>b, <|endoftext|>. <|ENDOFTEXT|>, <|startoftext|>", "it's, We'll! O'S. x²,", "ΑΣ, İi. ŉ, Ǆ!"]
+    texts += ["".join(character() for _ in range(200)) for _ in range(300)]
+    ids, stops = encoder.encode(pa.array(texts))
+    for text, start, stop in zip(texts, [0, *stops], stops):
+        assert ids[start:stop].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_sequences_of_one_length_lie_side_by_side(docs):
+    packed = packing.pack_documents(docs).persist()
+    grouped = packing.grouped_by_length(packed)
+    assert sorted(map(tuple, grouped.collect()), key=str) == sorted(map(tuple, packed.collect()), key=str)
+    for part in grouped.select("length").withColumn("part", F.spark_partition_id()).groupBy("part").agg(F.collect_list("length").alias("lengths")).collect():
+        assert part.lengths == sorted(part.lengths)
+
+
+def test_mix_comes_near_its_targets(spark):
+    draw = random.Random(15)
+    rows = [(i, " ".join(["w"] * draw.randrange(1, 90)), draw.choice("aaabbc")) for i in range(3000)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for row in mixed.join(spark.createDataFrame(rows, "doc_id long, text string, source string"), "doc_id").groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target")
+    ).collect():
+        assert abs(row.taken - row.target) <= 1
+
+
 def test_mix_meets_targets_and_reruns_agree(docs):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == len(made_up_documents())

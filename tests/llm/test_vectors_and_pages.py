@@ -4,7 +4,10 @@ All vectors and pages here are made up for the tests.
 """
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from procura.llm import covertree, topk, webtext
 from procura.llm.grouping import smallest_reachable
@@ -38,6 +41,43 @@ def test_near_duplicate_vectors_match_all_pairs(spark, rows, monkeypatch):
     assert all(found[r[0]].n_links == 0 and found[r[0]].kept for r in rows if r[0] >= 900)
 
 
+def test_distant_blocks_never_meet(spark, monkeypatch):
+    monkeypatch.setattr(covertree, "BLOCK_ROWS", 50)
+    draw = np.random.default_rng(8)
+    corners = np.eye(8)[draw.integers(0, 4, 1000)]
+    units = corners + draw.normal(scale=0.02, size=(1000, 8))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    rows = [(i, "one", v.tolist()) for i, v in enumerate(units)]
+    placed = covertree.gather(spark.createDataFrame(rows, "vec_id long, part string, unit array<double>")).persist()
+    near = {r.block: set(np.argmax(r.units, axis=1)) for r in placed.groupBy("block").agg(F.collect_list("unit").alias("units")).collect()}
+    pairs = covertree.meeting_blocks(placed, 0.93).collect()
+    assert max(r["count"] for r in placed.groupBy("block").count().collect()) < 120 and len(near) >= 20
+    assert len(pairs) < len(near) * (len(near) + 1) / 4
+    narrow = [p for p in pairs if len(near[p.low]) == len(near[p.high]) == 1]
+    assert narrow and all(near[p.low] == near[p.high] for p in narrow)
+    linked = {(i, j) for i, j in zip(*np.nonzero(units @ units.T >= 0.93))}
+    block = {r.vec_id: r.block for r in placed.select("vec_id", "block").collect()}
+    met = {(p.low, p.high) for p in pairs}
+    assert all((min(block[i], block[j]), max(block[i], block[j])) in met for i, j in linked)
+
+
+@pytest.mark.parametrize("spread", [0.05, 0.5, 5.0])
+def test_trees_find_all_links_in_clustered_and_scattered_points(spread):
+    draw = np.random.default_rng(9)
+    points = draw.normal(size=(12, 16))[draw.integers(0, 12, 700)] + draw.normal(scale=spread, size=(700, 16))
+    points[600:] = points[5]
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    near = points @ points.T >= 0.93
+    np.fill_diagonal(near, False)
+    for sides in ([np.arange(700)], [np.arange(300), np.arange(300, 700)]):
+        counts, trees = np.zeros(700, int), [covertree.Node(points, side) for side in sides]
+        covertree.linked_pairs(trees[0], trees[-1], 0.93, (counts, counts), [])
+        expected = near.copy()
+        if len(sides) == 2:
+            expected[:300, :300] = expected[300:, 300:] = False
+        assert counts.tolist() == expected.sum(axis=1).tolist()
+
+
 def test_top_k_matches_a_full_sort(spark, rows, monkeypatch):
     monkeypatch.setattr(topk, "BLOCK_ROWS", 50)
     vectors = topk.whole_weights(spark.createDataFrame(rows, SCHEMA))
@@ -50,6 +90,20 @@ def test_top_k_matches_a_full_sort(spark, rows, monkeypatch):
     assert sorted(map(tuple, topk.top_k(vectors.filter("vec_id % 50 = 0"), vectors).collect())) == sorted(expected)
 
 
+def test_every_pair_of_blocks_is_a_task_of_its_own(spark, rows, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(topk, "_best_in_block", lambda k: count_pairs)
+
+    def count_pairs(batches):
+        pairs = sum(len(batch) for batch in batches)
+        yield pd.DataFrame({"query_id": [TaskContext.get().partitionId()], "vec_id": [0], "score": [pairs]})
+
+    vectors = topk.whole_weights(spark.createDataFrame(rows, SCHEMA))
+    tasks = topk.top_k(vectors, vectors).collect()
+    blocks = -(-vectors.count() // 50)
+    assert len(tasks) == blocks**2 and all(t.score == 1 for t in tasks)
+
+
 def test_empty_vector_tables(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert covertree.near_duplicate_vectors(nothing).count() == 0
