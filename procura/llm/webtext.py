@@ -3,9 +3,11 @@
 Pages of one host are made from one template.  A few pages of each host are
 parsed into trees and aligned by simple tree matching.  Nodes whose text is
 the same on all of them belong to the template; where it varies, there is a
-slot.  The path to the elements that hold most of the slots' text is the
-wrapper: these are content, whatever their classes say, while menus, adverts
-and the like beside or inside them are left out.  Every page is then read through the wrapper of its host.
+slot.  The wrapper leads to the smallest element around the slots that hold
+running text, and only that element is read.  Slots of links, like menus and
+lists of other stories, are no running text.  Where prose varies that is not the
+article's, as in adverts and readers' comments, only its class can tell; an
+element that holds most of the text is content whatever its class says.
 
 The sample for each host is a documented number of pages, so a host with a
 third of all pages needs no large task.  It only finds the path.  Text that
@@ -35,12 +37,17 @@ TEMPLATE_PAGES = 3
 SKIPPED = frozenset("head script style noscript template nav footer button select textarea iframe svg object menu".split())
 #: Elements that hold other text than the article's, unless the article itself lies in them.
 ASIDE = frozenset("header aside form dialog".split())
-#: Class and id words of such parts in other elements.
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|nav\w*|menu|header|footer|sidebar|cookies?|notice|consent"
-    r"|promo\w*|comments?|share|social|newsletter|subscribe|related|breadcrumbs?|popup|modal)(?:$|[\s_-])",
-    re.IGNORECASE,
-)
+#: Words of class names for such parts in other elements.
+BOILERPLATE = frozenset((
+    "ad ads advert adverts advertisement advertising sponsor sponsors sponsored banner banners nav navbar navigation menu menus header footer"
+    " sidebar cookie cookies notice notices consent promo promos promotion comment comments share social newsletter subscribe related"
+    " breadcrumb breadcrumbs popup modal"
+).split())
+#: Words that go with these without changing what they say; with any other, as in ``share-price``, a name says something else.
+PLAIN_WORDS = frozenset((
+    "area articles bar block bottom box button buttons column container content form group inner item items left links list main"
+    " outer page panel posts primary right secondary section site slot stories thread top unit user widget wrap wrapper"
+).split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: An element that starts ends an open element of these kinds: paragraphs, items, cells.
@@ -49,48 +56,63 @@ ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",
 ARTICLES = frozenset(("article", "main"))
 
 
+def names_boilerplate(marks: str) -> bool:
+    """Whether one of an element's class names, ids or roles stands for a menu, an advert or the like."""
+    for name in marks.lower().split():
+        words = {w.rstrip("0123456789") for w in re.split(r"[_-]+", name)} - {""}
+        if words & BOILERPLATE and words <= BOILERPLATE | PLAIN_WORDS:
+            return True
+    return False
+
+
 class Element:
-    """An element with its children, which are elements and strings."""
+    """An element with its children, which are elements and strings.
+
+    ``shape`` stands for its and its descendants' labels, ``nodes`` counts them.
+    """
 
-    __slots__ = ("name", "label", "boilerplate", "children")
+    __slots__ = ("name", "label", "boilerplate", "children", "shape", "nodes")
 
     def __init__(self, name: str, attributes: list[tuple[str, str | None]] = ()) -> None:
         marks = " ".join(v or "" for k, v in attributes if k in ("class", "id", "role"))
         self.name = name
         self.label = ".".join([name, *re.sub(r"\d+", "", marks).split()])
-        self.boilerplate = name in SKIPPED or name in ASIDE or bool(marks and BOILERPLATE.search(marks))
+        self.boilerplate = name in SKIPPED or name in ASIDE or bool(marks and names_boilerplate(marks))
         self.children: list[Element | str] = []
 
     def elements(self) -> list[Element]:
         return [c for c in self.children if isinstance(c, Element)]
 
-    def runs(self, content: set[int] | None = None) -> list[tuple[int, str]]:
+    def runs(self, content: set[int] | None = None, read: set[int] | None = None) -> list[tuple[int, str]]:
         """Text outside of boilerplate, block by block, with white space as one space.
 
         Each run comes with a key of its text and the names of the elements
         around it.  Elements whose ids are in ``content`` are no boilerplate;
-        without it, only ``SKIPPED`` elements are.
+        without it, only ``SKIPPED`` elements are.  With ``read``, only text
+        inside those elements counts.
         """
         found: list[tuple[int, str]] = []
         parts: list[str] = []
         place = 0
-        waiting: list = [(self, 0), (None, 0)][::-1]
+        waiting: list = [(self, 0, read is None), (None, 0, True)][::-1]
         while waiting:
-            node, path = waiting.pop()
+            node, path, inside = waiting.pop()
             if isinstance(node, str):
-                parts.append(node)
-                place = path
+                if inside:
+                    parts.append(node)
+                    place = path
             elif node is None:
                 if run := " ".join("".join(parts).split()):
                     digest = hashlib.blake2b(run.encode("utf-8", "replace"), digest_size=8, salt=place.to_bytes(4)).digest()
                     found.append((int.from_bytes(digest, signed=True), run))
                 parts = []
-            elif node is self or not node.boilerplate or (node.name not in SKIPPED if content is None else id(node) in content):
+            elif node is self or (inside and not node.boilerplate) or (node.name not in SKIPPED if content is None else id(node) in content):
+                inside = inside or id(node) in read
                 if node.name in INLINE:
-                    waiting += [(c, path) for c in reversed(node.children)]
+                    waiting += [(c, path, inside) for c in reversed(node.children)]
                 else:
                     inner = zlib.crc32(node.name.encode("utf-8", "replace"), path)
-                    waiting += [(None, 0), *[(c, inner) for c in reversed(node.children)], (None, 0)]
+                    waiting += [(None, 0, True), *[(c, inner, inside) for c in reversed(node.children)], (None, 0, True)]
         return found
 
     def text(self) -> str:
@@ -132,28 +154,61 @@ class TreeBuilder(HTMLParser):
 
 
 def parse(html: str | None) -> Element:
-    """The tree of a page; null is an empty page."""
+    """The tree of a page; null is an empty page.
+
+    Elements whose text is mostly that of two or more links count as boilerplate.
+    """
     builder = TreeBuilder()
     builder.feed(html if isinstance(html, str) else "")
     builder.close()
-    return builder.open[0]
-
-
-def align(a: Element, b: Element) -> tuple[int, list[tuple[Element, Element]]]:
-    """Simple tree matching: the largest number of nodes that match in order, and the pairs.
-
-    Two elements match if their labels are equal; their children are aligned
-    in order by dynamic programming.
+    page = builder.open[0]
+    measured: dict[int, tuple[int, int, int]] = {}
+    for node in reversed(descendants(page)):
+        inner = [measured[id(c)] for c in node.elements()]
+        size = sum(len(c.strip()) for c in node.children if isinstance(c, str)) + sum(i[0] for i in inner)
+        linked, links = (size, 1) if node.name == "a" else (sum(i[1] for i in inner), sum(i[2] for i in inner))
+        measured[id(node)] = size, linked, links
+        if links > 1 and 2 * linked > size and node.name not in INLINE and node.name not in ARTICLES and node is not page:
+            node.boilerplate = True
+        node.shape = hash((node.label, *(c.shape for c in node.elements())))
+        node.nodes = 1 + sum(c.nodes for c in node.elements())
+    return page
+
+
+def descendants(root: Element) -> list[Element]:
+    """An element and all below it, parents first."""
+    found = [root]
+    for node in found:
+        found += node.elements()
+    return found
+
+
+def _match_children(a: Element, b: Element, known: dict) -> tuple[int, list[tuple[int, int]]] | list[tuple[Element, Element]]:
+    """How many nodes of two elements match, and which children; or the pairs that must be ``known`` first.
+
+    Equal shapes at both ends of the lists match each other; no other match
+    could do better.  The rest is aligned in order by dynamic programming.
     """
-    if a.label != b.label:
-        return 0, []
     left, right = a.elements(), b.elements()
-    inner = [[align(x, y) for y in right] for x in left]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in range(1, len(left) + 1):
-        for j in range(1, len(right) + 1):
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + inner[i - 1][j - 1][0])
-    pairs, i, j = [(a, b)], len(left), len(right)
+    shorter, start, end = min(len(left), len(right)), 0, 0
+    while start < shorter and left[start].shape == right[start].shape:
+        start += 1
+    while end < shorter - start and left[-1 - end].shape == right[-1 - end].shape:
+        end += 1
+    rows, columns = range(start, len(left) - end), range(start, len(right) - end)
+    unlike = {(left[i].shape, right[j].shape): (left[i], right[j]) for i in rows for j in columns if left[i].label == right[j].label}
+    missing = [pair for key, pair in unlike.items() if key[0] != key[1] and key not in known]
+    if missing:
+        return missing
+    worth = {key: x.nodes if key[0] == key[1] else known[key][0] for key, (x, _) in unlike.items()}
+    best = [[0] * (len(columns) + 1)]
+    for i in rows:
+        above, line = best[-1], [0]
+        for j, diagonal, up in zip(columns, above, above[1:]):
+            line.append(max(up, line[-1], diagonal + worth.get((left[i].shape, right[j].shape), 0)))
+        best.append(line)
+    pairs = [(k, k) for k in range(start)] + [(len(left) - k, len(right) - k) for k in range(1, end + 1)]
+    total, i, j = 1 + sum(left[k].nodes for k, _ in pairs) + best[-1][-1], len(rows), len(columns)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -161,38 +216,72 @@ def align(a: Element, b: Element) -> tuple[int, list[tuple[Element, Element]]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs += inner[i][j][1]
-    return best[-1][-1] + 1, pairs
+            pairs.append((start + i, start + j))
+    return total, pairs
+
+
+def align(a: Element, b: Element) -> tuple[int, list[tuple[Element, Element]]]:
+    """Simple tree matching: the largest number of nodes that match in order, and the pairs.
+
+    Two elements match if their labels are equal.  Elements of equal shape
+    match node by node, and others are aligned once for each pair of shapes, so
+    that long lists and deep pages take little time and no recursion.
+    """
+    if a.label != b.label:
+        return 0, []
+    known: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
+    waiting = [(a, b)]
+    while waiting:
+        x, y = waiting[-1]
+        found = None if (x.shape, y.shape) in known else _match_children(x, y, known)
+        if isinstance(found, list):
+            waiting += found
+            continue
+        if found:
+            known[x.shape, y.shape] = found
+        waiting.pop()
+    pairs = [(a, b)]
+    for x, y in pairs:
+        left, right = x.elements(), y.elements()
+        pairs += zip(left, right) if x.shape == y.shape else [(left[i], right[j]) for i, j in known[x.shape, y.shape][1]]
+    return known[a.shape, b.shape][0], pairs
 
 
 def induce(pages: list[str]) -> str:
-    """The path to the content that same-host pages share, from the document down.
+    """The wrapper of same-host pages: how deep to read, and the path to most of their varying text.
 
-    It leads through the elements that hold most of the pages' varying text,
-    whatever their classes say.  Where nothing varies, as with one page or
-    copies of it, all text counts.
+    The path leads through the elements that hold most of the text in slots,
+    whatever their classes say.  Reading starts at the first element on it that
+    has running text beside the next one, or at an article.  Where nothing
+    varies, as with one page or copies of it, all text counts.
     """
     first, *others = trees = [parse(p) for p in pages]
-    same = [[(id(x), id(y)) for x, y in align(first, other)[1] if x.text() == y.text()] for other in others]
+    texts: dict[int, str] = {}
+    text = lambda node: texts.get(id(node)) or texts.setdefault(id(node), node.text())
+    same = [[(id(x), id(y)) for x, y in align(first, other)[1] if not x.elements() and text(x) == text(y)] for other in others]
     template = set.intersection(*[{x for x, _ in pairs} for pairs in same]) if same else set()
-    template |= {y for pairs in same for _, y in pairs}
-    if id(first) in template:
+    kept = {x: {x, *(y for pairs in same for z, y in pairs if z == x)} for x in template}
+    template = set().union(*kept.values())
+    if all(id(node) in template for node in descendants(first) if not node.elements() and node.name not in SKIPPED):
         template = set()
     weights = {i: w for tree in trees for i, w in _weigh(tree, template).items()}
-    nodes, path = trees, [first.label]
+    nodes, path, start = trees, [first.label], None
     while nodes[0].name not in ARTICLES:
         inside: dict[str, list[Element]] = {}
         for child in (c for node in nodes for c in node.elements() if id(c) in weights):
             inside.setdefault(child.label, []).append(child)
         total = {label: _total(weights[id(c)] for c in some) for label, some in inside.items()}
         largest = max(total, key=lambda label: (total[label], label), default=None)
-        beside = [total[label] for label, some in inside.items() if label != largest and not some[0].boilerplate]
+        beside = [total[label] for label, some in inside.items() if label != largest and not all(c.boilerplate for c in some)]
         loose = sum(len(c.strip()) for node in nodes for c in node.children if isinstance(c, str))
-        if largest is None or total[largest] <= _total([*beside, (False, loose)]):
+        others_hold = _total([*beside, (False, loose)])
+        if start is None and others_hold[1] and not (largest and total[largest][0]):
+            start = len(path)
+        if largest is None or total[largest] <= others_hold:
             break
         nodes = inside[largest]
         path.append(largest)
-    return " ".join(path)
+    return " ".join([str(start or len(path)), *path])
 
 
 def _total(weights: Iterable[tuple[bool, int]]) -> tuple[bool, int]:
@@ -214,23 +303,27 @@ def _weigh(tree: Element, template: set[int]) -> dict[int, tuple[bool, int]]:
 
 
 def extract(html: str | None, wrapper: str | None, template: Collection[int] = ()) -> str:
-    """A page's text outside of menus, adverts and the like, and of the host's ``template``.
+    """The text inside a page's content, without adverts and the like and the host's ``template``.
 
     Elements on the path that the wrapper names hold the content and are
-    never left out.  A page without that path, or without text beside
-    boilerplate, is read through a wrapper of its own.
+    never left out.  A page without that path, or without text there, is read
+    through a wrapper of its own.  Text that makes up most of a page is no
+    template of it, as on a host with many versions of one page.
     """
     page = parse(html)
     for path in (wrapper, None):
-        labels = (path if path is not None else induce([html])).split(" ")
-        found, content = [page] if labels[0] == page.label else [], {id(page)}
-        for label in labels[1:]:
+        start, *labels = (path if path is not None else induce([html])).split(" ")
+        found, content, read = [page] if labels[0] == page.label else [], {id(page)}, [page]
+        for depth, label in enumerate(labels[1:], 2):
             found = [c for node in found for c in node.elements() if c.label == label]
             content.update(map(id, found))
-        runs = page.runs(content)
+            if depth <= int(start):
+                read = found
+        runs = page.runs(content, set(map(id, read)))
         if found and runs:
             break
-    return " ".join(run for key, run in runs if key not in template)
+    own = [run for key, run in runs if key not in template]
+    return " ".join(own if 2 * sum(map(len, own)) >= sum(len(run) for _, run in runs) else [run for _, run in runs])
 
 
 def host(url: str) -> Column:

@@ -3,6 +3,8 @@
 All vectors and pages here are made up for the tests.
 """
 
+import time
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -180,3 +182,50 @@ def test_adverts_longer_than_a_short_article_are_left_out():
 def test_alignment_counts_matching_nodes_in_order():
     a, b = (webtext.parse(h) for h in ("<ul><li>a<li>b</ul><p>x", "<ul><li>c</ul><div>y</div><p>z"))
     assert webtext.align(a, b)[0] == 4
+
+
+def test_deep_pages_and_long_lists_are_aligned_quickly():
+    deep = lambda n: "<div>" * 3000 + f"<p>Story {n}" + "</div>" * 3000
+    assert webtext.align(webtext.parse(deep(1)), webtext.parse(deep(2)))[0] == 3002
+    items = lambda n: "<ul>" + "".join(f"<li>{'<b>x</b>' if k % n == 0 else k}</li>" for k in range(2000)) + "</ul>"
+    begun = time.monotonic()
+    assert webtext.align(webtext.parse(items(7)), webtext.parse(items(9)))[0] > 4000 - 300 - 2000
+    assert time.monotonic() - begun < 10
+    wrapper = webtext.induce([deep(1), deep(2)])
+    assert webtext.extract(deep(3), wrapper) == "Story 3"
+
+
+def test_class_names_that_only_resemble_boilerplate_stay(spark):
+    words = lambda n: " ".join(f"story{n}x{k}" for k in range(40))
+    body = "<article><h1>Title {0}</h1><section class=related-work><p>{1}</p></section><div class=share-price>Up {0}</div><div class=related-posts>More {0}</div></article>"
+    assert texts_of(spark, [body.format(n, words(n)) for n in range(8)]) == [f"Title {n} {words(n)} Up {n}" for n in range(8)]
+
+
+def test_unnamed_lists_of_other_stories_are_left_out(spark):
+    words = lambda n: " ".join(f"story{n}x{k}" for k in range(40))
+    links = "".join(f"<li><a href=/{k}>Other story {{0}} number {k}</a></li>" for k in range(9))
+    for body in (
+        f"<body><div><h1>Title {{0}}</h1><p>{{1}}</p></div><div><p>More stories</p><ul>{links}</ul></div>",
+        f"<body><article><h1>Title {{0}}</h1><p>{{1}}</p></article><div><p>Teaser {{0}} of another story</p><ul>{links}</ul></div>",
+    ):
+        assert texts_of(spark, [body.format(n, words(n)) for n in range(8)]) == [f"Title {n} {words(n)}" for n in range(8)]
+
+
+def test_extracted_words_are_those_of_made_up_articles(spark):
+    """Hosts with different templates: nearly all words of the articles, and nearly no others."""
+    draw = np.random.default_rng(10)
+    prose = lambda kind, n: " ".join(f"{kind}{k}" for k in draw.integers(0, 5000, n))
+    templates = [
+        "<body><div id=top-nav><a>{nav}</a><a>{nav}</a></div><article>{text}</article><section class=comments><p>{comment}</p></section><footer>{nav}</footer>",
+        "<body><header>{nav}</header><div class=wrap><div class=post>{text}</div><div class='widget ads'>{nav}</div></div><div class=comment-list>{comment}</div>",
+        "<body><form><table><tr><td>{text}<td><ul><li><a>{nav}</a><li><a>{nav}</a></ul></table><input value=x></form><div role=navigation>{nav}</div>",
+    ]
+    rows, articles = [], []
+    for n in range(60):
+        parts = [f"<p>{prose('word', int(draw.integers(5, 60)))}</p>" for _ in range(draw.integers(1, 9))]
+        html = templates[n % 3].format(text=f"<h1>{prose('word', 5)}</h1>" + "".join(parts), nav=prose("nav", 4), comment=prose("comment", 12))
+        rows.append((n, f"http://host{n % 3}.example.com/{n}", html))
+        articles.append(html.count("word"))
+    found = webtext.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    right = sum(r.text.count("word") for r in found)
+    assert right >= 0.99 * sum(articles) and sum(len(r.text.split()) for r in found) <= 1.01 * right
