@@ -32,53 +32,51 @@ def _median(col: str, accuracy: int = 10_000):
     return F.percentile_approx(col, 0.5, accuracy)
 
 
+# What is known of a line when it is ordered, and may tell how long it takes.
+LEAD_TIME_INPUTS = ("vendor", "material", "plant", "doc_type", "quantity", "month")
+
+
 def lead_time_predictions(ex: Extracts, split: dt.date = LEAD_TIME_SPLIT, holdout_months: int = 3,
                           min_lines: int = 20) -> DataFrame:
     """Predicted lead time of every delivered line ordered on or after ``split``.
 
     Lead times are skewed (most deliveries on time, a long tail of late
     ones), so the absolute error is minimised by medians, not means.  The
-    model holds an overall median and a median per vendor.  Which of the two
-    serves a vendor is learned on a holdout: the last ``holdout_months`` of
-    the training period are predicted from the months before, and a vendor
-    keeps its own median only where it did better there and has at least
-    ``min_lines`` training lines.  Both medians are then refitted on the
-    whole training period.
+    model starts from the overall median.  Vendor, material, plant, document
+    type, quantity band and month of the year are then looked at in turn: a
+    value with at least ``min_lines`` earlier lines adds the median of what is
+    still unexplained for its lines.  The last ``holdout_months`` of the
+    training period decide; an addition stays only where it lowers the error
+    there.
     """
+    shared_folder(ex.spark)
     lines = D.flow_lines(ex.po_header, ex.po_item, ex.goods_receipt).filter(F.col("gr_date").isNotNull())
-    split_col = F.lit(split).cast("date")
-    train = lines.filter(F.col("order_date") < split_col)
-    test = lines.filter(F.col("order_date") >= split_col)
-    holdout_start = F.add_months(split_col, -holdout_months)
-    early = train.filter(F.col("order_date") < holdout_start)
-    holdout = train.filter(F.col("order_date") >= holdout_start)
-
-    early_overall = early.agg(_median("lead_time_days").alias("m")).first().m
-    early_vendor = early.groupBy("vendor_id").agg(_median("lead_time_days").alias("vendor_median"))
-    judged = (
-        holdout.join(early_vendor, "vendor_id", "left")
-        .groupBy("vendor_id")
-        .agg(
-            F.avg(F.abs(F.col("lead_time_days") - F.coalesce("vendor_median", F.lit(early_overall)))).alias("_own"),
-            F.avg(F.abs(F.col("lead_time_days") - F.lit(early_overall))).alias("_overall"),
+    rows = lines.select(
+        "po_id", "item_no", "order_date", "lead_time_days",
+        F.struct(
+            F.col("vendor_id").cast("string").alias("vendor"), F.col("material_id").alias("material"), "plant", "doc_type",
+            F.floor(F.log2(F.greatest("quantity", F.lit(1)))).cast("string").alias("quantity"),
+            F.month("order_date").cast("string").alias("month"),
+        ).alias("known"),
+    ).checkpoint()
+    start = F.lit(split).cast("date")
+    early, training = F.col("order_date") < F.add_months(start, -holdout_months), F.col("order_date") < start
+    overall = rows.filter(training).agg(_median("lead_time_days").alias("m")).first().m or 0
+    rows = rows.withColumn("predicted", F.lit(overall).cast("double"))
+    for name in LEAD_TIME_INPUTS:
+        value, left = F.col(f"known.{name}").alias("value"), F.col("lead_time_days") - F.col("predicted")
+        learned = rows.filter(early).groupBy(value).agg(F.percentile_approx(left, 0.5).alias("more"), F.count(F.lit(1)).alias("n"))
+        learned = learned.filter((F.col("n") >= min_lines) & (F.col("more") != 0)).select("value", "more")
+        better = F.sum(F.abs(left) - F.abs(left - F.col("more"))) > 0
+        kept = (
+            rows.filter(training & ~early).withColumn("value", value).join(learned, "value")
+            .groupBy("value", "more").agg(better.alias("better")).filter("better").drop("better")
         )
-        .select("vendor_id", (F.col("_own") < F.col("_overall")).alias("use_own"))
-    )
-    overall = train.agg(_median("lead_time_days").alias("m")).first().m
-    if overall is None:
-        overall = 0
-    vendor_model = (
-        train.groupBy("vendor_id")
-        .agg(_median("lead_time_days").alias("vendor_median"), F.count(F.lit(1)).alias("_n"))
-        .join(judged, "vendor_id", "left")
-        .filter(F.coalesce("use_own", F.lit(False)) & (F.col("_n") >= min_lines))
-        .select("vendor_id", "vendor_median")
-    )
-    scored = test.join(vendor_model, "vendor_id", "left")
-    return scored.select(
-        "po_id", "item_no",
-        F.col("lead_time_days").alias("actual_lead"),
-        F.coalesce(F.col("vendor_median"), F.lit(overall)).cast("double").alias("predicted_lead"),
+        rows = rows.withColumn("value", value).join(kept, "value", "left").withColumn(
+            "predicted", F.col("predicted") + F.coalesce("more", F.lit(0.0))
+        ).drop("value", "more").checkpoint()
+    return rows.filter(~training).select(
+        "po_id", "item_no", F.col("lead_time_days").alias("actual_lead"), F.col("predicted").alias("predicted_lead")
     )
 
 

@@ -71,3 +71,15 @@ def test_demand_forecast_beats_last_years_month(spark, small):
     rows = rows.merge(earlier.toPandas(), "left", ["material_id", "month"]).fillna({"before": 0})
     assert len(rows) == 6 * rows["material_id"].nunique() > 0
     assert (rows["forecast_qty"] - rows["actual_qty"]).abs().sum() <= (rows["before"] - rows["actual_qty"]).abs().sum()
+
+
+def test_lead_times_follow_every_input(spark, small):
+    """Made-up receipts: one plant takes 12 days longer, and one document type 5 days more."""
+    ex = load_extracts(spark, small)
+    kinds = ex.po_header.groupBy("po_id").agg(F.max_by("doc_type", "changed_at").alias("kind"))
+    moved = ex.goods_receipt.join(ex.po_item.select("po_id", "item_no", F.col("plant").alias("to")).distinct(), ["po_id", "item_no"])
+    days = F.when(F.col("to") == "IN01", 12).otherwise(0) + F.when(F.col("kind") == "FO", 5).otherwise(0)
+    receipts = moved.join(kinds, "po_id").withColumn("receipt_date", F.date_add("receipt_date", days)).select(ex.goods_receipt.columns)
+    changed = ex.replace(goods_receipt=receipts)
+    error = lambda rows: rows.agg(F.avg(F.abs(F.col("actual_lead") - F.col("predicted_lead")))).first()[0]
+    assert error(models.lead_time_predictions(changed)) < 0.9 * error(models.lead_time_baseline(changed))
