@@ -1,20 +1,31 @@
 """Remove passages that an earlier document already has.
 
-Every position of a text starts a suffix, and in a tree of all suffixes the
-inner nodes at a depth of 13 words or more are the passages that repeat.  The
-tree is cut at that depth: a suffix is known by a 64-bit hash of its first 13
-words, suffixes are partitioned by that hash, and equal ones meet in one task.
-
-Documents are grouped into shards of consecutive ids.  A shard sends each
-distinct suffix once, without naming documents: the first shard that has a
-suffix holds its first document.  All other shards get the suffix back and
-remove it; within a shard, the documents are compared directly.  So a passage
-that very many documents share arrives once from each shard, and neither
+Every word of a text starts a suffix.  In a tree of all suffixes, the inner
+nodes at a depth of 13 words or more are the passages that repeat.  The tree is
+built in parts, each small enough for one task:
+
+1. Documents are grouped into shards of consecutive ids.  Each shard sends short
+   hashes of its distinct suffixes, cut at 13 words, and learns which of them
+   other shards may have too.  All others are leaves right below the depth that
+   matters and need no tree.
+2. The remaining suffixes are sent as words, once from each shard.  Prefixes of
+   as many words as needed part them, in the order of their words, into groups
+   that fit a task.  Each group is a subtree, held as its sorted suffixes: those
+   under one deep node lie side by side.
+3. Below a deep node, the first shard holds the first document.  All other
+   shards get the suffix back and remove it; within a shard, the documents are
+   compared directly.  Overlapping suffixes join up to whole passages.
+
+Hashes only rule suffixes out; what is removed was compared word by word.  A
+passage that very many documents share arrives once from each shard, so neither
 documents nor passages can crowd one task.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -24,88 +35,171 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 13
-#: Text in one shard, and text whose suffixes meet in one task, in bytes, about.
+#: Text in one shard, text whose hashes meet in one task, and text whose suffixes share a subtree, in bytes, about.
 SHARD_BYTES = 8 << 20
-PARTITION_BYTES = 16 << 20
+PARTITION_BYTES = 32 << 20
+SUBTREE_BYTES = 8 << 20
+#: Suffixes drawn for each subtree to place its borders.
+DRAWS_PER_SUBTREE = 20
+SPACE = r"[\x20\x09-\x0D]+"
 LAST = (1 << 63) - 1
 
 
-def suffixes(texts: pa.Array | pa.ChunkedArray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``window`` words, the text each is from, and the words of each text.
+class Suffixes(NamedTuple):
+    """The words of some texts, one after another, and the suffixes of at least one window's length."""
 
-    Words end at ASCII white space.  Each distinct word is hashed once.
-    """
+    dictionary: pa.Array
+    words: np.ndarray  # places in the dictionary
+    counts: np.ndarray  # words of each text
+    starts: np.ndarray  # first word of each suffix
+    owner: np.ndarray  # text of each suffix
+    hashes: np.ndarray  # of each suffix's window
+
+
+def read_suffixes(texts: pa.Array | pa.ChunkedArray, window: int) -> Suffixes:
+    """Split texts at ASCII white space and hash every run of ``window`` words, each distinct word once."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
-    words = split.flatten().dictionary_encode()
-    codes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words.dictionary.to_pylist()), np.uint64, len(words.dictionary))
-    codes = codes[words.indices.to_numpy(zero_copy_only=False)]
+    coded = split.flatten().dictionary_encode()
+    words = coded.indices.to_numpy(zero_copy_only=False)
     owner = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
-    filled = pc.not_equal(words.dictionary, "").to_numpy(zero_copy_only=False)[words.indices.to_numpy(zero_copy_only=False)]
-    codes, owner = codes[filled], owner[filled]
-    counts = np.bincount(owner, minlength=len(texts))
-    starts = max(len(codes) - window + 1, 0)
-    hashes = np.zeros(starts, np.uint64)
+    filled = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)[words]
+    words, owner = words[filled], owner[filled]
+    codes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))[words]
+    n = max(len(words) - window + 1, 0)
+    hashes = np.zeros(n, np.uint64)
     for k in range(window):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + starts]
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + n]
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    whole = owner[:starts] == owner[window - 1 :] if starts else np.zeros(0, bool)
-    return hashes, np.where(whole, owner[:starts], -1), counts
+    starts = np.flatnonzero(owner[:n] == owner[window - 1 :]) if n else np.zeros(0, np.int64)
+    return Suffixes(coded.dictionary, words, np.bincount(owner, minlength=len(texts)), starts, owner[starts], hashes[starts])
+
+
+def equal_windows(read: Suffixes, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first suffix of each distinct window, and the distinct window of each suffix, compared word by word."""
+    _, first, group = np.unique(read.hashes, return_index=True, return_inverse=True)
+    copies = np.flatnonzero(first[group] != np.arange(len(group)))
+    here, there = read.starts[copies], read.starts[first[group[copies]]]
+    if any((read.words[here + k] != read.words[there + k]).any() for k in range(window)):
+        # Different windows share a hash: tell them apart by their words.
+        spelled = np.column_stack([read.words[read.starts + k] for k in range(window)])
+        _, first, group = np.unique(spelled, axis=0, return_index=True, return_inverse=True)
+    return first, group.reshape(-1)
+
 
+def _parts(hashes: np.ndarray, partitions: int) -> list[int]:
+    """Where each partition's share of sorted hashes starts, and where the last ends."""
+    place = ((hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
+    return np.searchsorted(place, np.arange(partitions + 1)).tolist()
 
-def _send_suffixes(partitions: int, window: int):
-    """A function that sends a shard's distinct suffixes, sorted, to their partitions."""
+
+def _send_hashes(partitions: int, window: int):
+    """A function that sends the distinct hashes of a shard to their partitions, as their lower halves."""
 
     def send(key: tuple, docs: pa.Table) -> pa.Table:
-        hashes, owner, _ = suffixes(docs["text"], window)
-        hashes = np.unique(hashes[owner >= 0])
-        # Equal shares of the hash range, in order.
-        place = ((hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
-        stops = np.searchsorted(place, np.arange(partitions), side="right").tolist()
-        parts = [hashes[a:b].tobytes() for a, b in zip([0, *stops], stops)]
+        hashes = np.unique(read_suffixes(docs["text"], window).hashes)
+        edges, halves = _parts(hashes, partitions), hashes.astype(np.uint32)
+        parts = [p for p in range(partitions) if edges[p] < edges[p + 1]]
         return pa.table({
-            "part": pa.array(range(partitions), pa.int32()),
-            "shard": pa.array([key[0].as_py()] * partitions, pa.int32()),
-            "hashes": pa.array(parts, pa.binary()),
+            "part": pa.array(parts, pa.int32()),
+            "shard": pa.array([key[0].as_py()] * len(parts), pa.int32()),
+            "hashes": pa.array([halves[edges[p] : edges[p + 1]].tobytes() for p in parts], pa.binary()),
         })
 
     return send
 
 
-def _not_first(key: tuple, sent: pa.Table) -> pa.Table:
-    """For each shard, the suffixes that an earlier shard has too."""
-    sent = sent.sort_by("shard")
-    arrays = [np.frombuffer(h, np.uint64) for h in sent["hashes"].to_pylist()]
+def _mark_shared(key: tuple, sent: pa.Table) -> pa.Table:
+    """For each shard, one bit for each hash it sent: whether the hash came more than once."""
+    arrays = [np.frombuffer(h, np.uint32) for h in sent["hashes"].to_pylist()]
     hashes = np.concatenate(arrays)
-    shard = np.repeat(np.arange(len(arrays), dtype=np.int32), [len(a) for a in arrays])
-    order = np.argsort(hashes, kind="stable")
-    again = np.zeros(len(hashes), bool)
-    again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
-    stops = np.searchsorted(shard[again], np.arange(len(arrays)), side="right").tolist()
-    late = hashes[again]
+    order = np.argsort(hashes)
+    equal = hashes[order[1:]] == hashes[order[:-1]]
+    shared = np.zeros(len(hashes), bool)
+    shared[order[1:][equal]] = True
+    shared[order[:-1][equal]] = True
+    edges = np.cumsum([0, *map(len, arrays)]).tolist()
     return pa.table({
         "shard": sent["shard"].cast(pa.int32()),
-        "late": pa.array([late[a:b].tobytes() for a, b in zip([0, *stops], stops)], pa.binary()),
+        "part": sent["part"].cast(pa.int32()),
+        "shared": pa.array([np.packbits(shared[a:b]).tobytes() for a, b in zip(edges, edges[1:])], pa.binary()),
     })
 
 
+def _send_suffixes(partitions: int, borders: list[bytes], window: int):
+    """A function that sends a shard's suffixes that others may have to their subtrees, sorted, as words."""
+
+    def send(docs: pa.Table, marks: pa.Table) -> pa.Table:
+        read = read_suffixes(docs["text"], window)
+        first, _ = equal_windows(read, window)
+        hashes = np.unique(read.hashes)
+        edges, shared = _parts(hashes, partitions), np.zeros(len(hashes), bool)
+        for part, bits in zip(marks["part"].to_pylist(), marks["shared"].to_pylist()):
+            a, b = edges[part], edges[part + 1]
+            shared[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
+        chosen = np.flatnonzero(shared[np.searchsorted(hashes, read.hashes[first])])
+        spelled = read.dictionary.take(pa.array(read.words)).cast(pa.large_binary()).to_pylist()
+        text, edge = b" ".join(spelled), np.cumsum([0, *(len(w) + 1 for w in spelled)])
+        starts = read.starts[first[chosen]]
+        suffixes = [text[a:b] for a, b in zip(edge[starts].tolist(), (edge[starts + window] - 1).tolist())]
+        order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
+        suffixes, chosen = [suffixes[i] for i in order], chosen[order].astype(np.int32)
+        cuts = [0, *(bisect_left(suffixes, border) for border in borders), len(suffixes)]
+        rows = [(tree, a, b) for tree, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        joined = [b"\n".join(suffixes[a:b]) for _, a, b in rows]
+        shard = docs["shard"][0].as_py() if len(docs) else None
+        return pa.table({
+            "subtree": pa.array([tree for tree, _, _ in rows], pa.int32()),
+            "shard": pa.array([shard] * len(rows), pa.int32()),
+            "n_bytes": pa.array(map(len, joined), pa.int64()),
+            "suffixes": pa.array([pa.compress(j, codec="zstd", asbytes=True) for j in joined], pa.binary()),
+            "numbers": pa.array([chosen[a:b].tobytes() for _, a, b in rows], pa.binary()),
+        })
+
+    return send
+
+
+def under_deep_nodes(suffixes: list[bytes]) -> list[int]:
+    """Places of the suffixes that share a deep node with an earlier one of the list.
+
+    Sorting brings the suffixes below a node side by side, in the order of the list.
+    """
+    order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
+    return [b for a, b in zip(order, order[1:]) if suffixes[a] == suffixes[b]]
+
+
+def _not_first(key: tuple, sent: pa.Table) -> pa.Table:
+    """For each shard, the numbers of the suffixes in this subtree that an earlier shard has too."""
+    sent = sent.sort_by("shard")
+    suffixes: list[bytes] = []
+    edges = [0]
+    for data, size in zip(sent["suffixes"].to_pylist(), sent["n_bytes"].to_pylist()):
+        suffixes += pa.decompress(data, size, codec="zstd", asbytes=True).split(b"\n")
+        edges.append(len(suffixes))
+    late = np.zeros(len(suffixes), bool)
+    late[under_deep_nodes(suffixes)] = True
+    numbers = [np.frombuffer(n, np.int32)[late[a:b]] for n, a, b in zip(sent["numbers"].to_pylist(), edges, edges[1:])]
+    return pa.table({"shard": sent["shard"].cast(pa.int32()), "late": pa.array([n.tobytes() for n in numbers], pa.binary())})
+
+
 def _remove(window: int):
     """A function that removes late suffixes from a shard's documents."""
 
     def remove(docs: pa.Table, late: pa.Table) -> pa.Table:
-        hashes, owner, counts = suffixes(docs["text"], window)
-        place = docs["place"].to_numpy()
-        elsewhere = np.concatenate([np.frombuffer(h, np.uint64) for h in late["late"].to_pylist()] or [np.empty(0, np.uint64)])
-        inside = np.flatnonzero(owner >= 0)
-        found, group = np.unique(hashes[inside], return_inverse=True)
-        first = np.full(len(found), LAST)
-        np.minimum.at(first, group, place[owner[inside]])
-        gone = (first[group] < place[owner[inside]]) | np.isin(found, elsewhere)[group]
+        read = read_suffixes(docs["text"], window)
+        windows, group = equal_windows(read, window)
+        place, counts = docs["place"].to_numpy(), read.counts
+        elsewhere = np.zeros(len(windows), bool)
+        for numbers in late["late"].to_pylist():
+            elsewhere[np.frombuffer(numbers, np.int32)] = True
+        first = np.full(len(windows), LAST)
+        np.minimum.at(first, group, place[read.owner])
+        gone = read.starts[(first[group] < place[read.owner]) | elsewhere[group]]
         edges = np.zeros(int(counts.sum()) + 1, np.int64)
-        np.add.at(edges, inside[gone], 1)
-        np.add.at(edges, inside[gone] + window, -1)
+        np.add.at(edges, gone, 1)
+        np.add.at(edges, gone + window, -1)
         keep = np.cumsum(edges[:-1]) == 0
         stops = np.cumsum(counts)
         texts = []
@@ -124,6 +218,28 @@ def _remove(window: int):
     return remove
 
 
+def subtree_borders(docs: DataFrame, subtrees: int, size: int) -> list[bytes]:
+    """Prefixes that part the suffixes of all texts into ``subtrees`` groups of about equal size.
+
+    They come from suffixes drawn at random places, more from longer texts, and
+    are cut to the fewest words that tell each from the one before.  They decide
+    only which task a suffix goes to.
+    """
+    draw = F.xxhash64("doc_id", "text")
+    share = F.octet_length("text") * F.lit(DRAWS_PER_SUBTREE * subtrees / max(size, 1))
+    place = F.pmod(draw, F.greatest(F.length("text"), F.lit(1))) + 1
+    passage = F.split(F.substring("text", place.cast("int"), F.lit(100)), SPACE)
+    drawn = docs.filter(F.pmod(draw, F.lit(1 << 30)) < share * (1 << 30)).select(F.array_join(F.slice(passage, 2, 20), " "))
+    ordered = sorted(row[0].encode() for row in drawn.collect())
+    borders: list[bytes] = []
+    for k in range(1, subtrees):
+        words, before = ordered[k * len(ordered) // subtrees].split(b" ") if ordered else [], borders[-1] if borders else b""
+        border = next((p for n in range(len(words)) if (p := b" ".join(words[: n + 1])) > before), before)
+        if border > before:
+            borders.append(border)
+    return borders
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and the ``text`` that is left of every document.
 
@@ -143,10 +259,20 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         return pd.Series(np.searchsorted(bounds, places.to_numpy(np.int64), side="left").astype(np.int32))
 
     placed = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("place"), "text").withColumn("shard", shard("place"))
-    late = (
+    shared = (
         placed.groupBy("shard")
-        .applyInArrow(_send_suffixes(partitions, window), "part int, shard int, hashes binary")
+        .applyInArrow(_send_hashes(partitions, window), "part int, shard int, hashes binary")
         .groupBy("part")
+        .applyInArrow(_mark_shared, "shard int, part int, shared binary")
+    )
+    borders = subtree_borders(docs, size // SUBTREE_BYTES + 1, size)
+    late = (
+        placed.groupBy("shard")
+        .cogroup(shared.groupBy("shard"))
+        .applyInArrow(
+            _send_suffixes(partitions, borders, window), "subtree int, shard int, n_bytes long, suffixes binary, numbers binary"
+        )
+        .groupBy("subtree")
         .applyInArrow(_not_first, "shard int, late binary")
     )
     return placed.groupBy("shard").cogroup(late.groupBy("shard")).applyInArrow(

@@ -3,6 +3,7 @@
 All texts, names and secrets here are made up for the tests.
 """
 
+import bisect
 import hashlib
 import os
 import random
@@ -80,7 +81,7 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(i for i in kept if i is not None) == sorted(set(kept) - {None}) and 0 in kept and 2 not in kept and None in kept
 
 
-def test_repeats_match_brute_force(docs):
+def test_repeats_match_brute_force(docs, monkeypatch):
     rows = made_up_documents()
     split = [(r[0] if r[0] is not None else repeats.LAST, (r[1] or "").encode().split()) for r in rows]
     first: dict = {}
@@ -95,13 +96,35 @@ def test_repeats_match_brute_force(docs):
             if first[tuple(words[k : k + 13])] < place:
                 keep[k : k + 13] = [False] * 13
         expected.append((str(row[0]), len(words), keep.count(False), b" ".join(w for w, k in zip(words, keep) if k).decode()))
-    for size in (repeats.SHARD_BYTES, 20_000):
-        repeats.SHARD_BYTES, before = size, repeats.SHARD_BYTES
-        try:
-            got = sorted((str(r[0]), *r[1:]) for r in repeats.remove_repeats(docs).collect())
-        finally:
-            repeats.SHARD_BYTES = before
-        assert got == sorted(expected)
+    for size in (None, 20_000):
+        for name in ("SHARD_BYTES", "PARTITION_BYTES", "SUBTREE_BYTES") if size else ():
+            monkeypatch.setattr(repeats, name, size)
+        assert sorted((str(r[0]), *r[1:]) for r in repeats.remove_repeats(docs).collect()) == sorted(expected)
+
+
+def test_passages_with_one_hash_are_told_apart():
+    read = repeats.read_suffixes(pa.array(["a b c d", "a b c", "c d a b c", None]), 3)
+    spelled = [tuple(read.dictionary[int(w)].as_py() for w in read.words[s : s + 3]) for s in read.starts]
+    for hashes in (read.hashes, np.zeros_like(read.hashes)):
+        first, group = repeats.equal_windows(read._replace(hashes=hashes), 3)
+        assert [spelled[first[g]] for g in group] == spelled and len(first) == len(set(spelled)) == 4
+
+
+def test_deep_nodes_hold_the_repeats_of_sorted_suffixes():
+    assert sorted(repeats.under_deep_nodes([b"b c", b"a b", b"b c", b"b", b"a b", b"b c"])) == [2, 4, 5]
+
+
+def test_borders_part_suffixes_evenly(spark):
+    draw = random.Random(4)
+    # A third of all words are the same, so one word is too short to part their suffixes.
+    words = [["w", *draw.choices(WORDS, k=2)][i % 3] for i in range(60_000)]
+    rows = [(i, " ".join(words[i * 60 : i * 60 + 60])) for i in range(1000)]
+    size = sum(len(t) for _, t in rows)
+    borders = repeats.subtree_borders(spark.createDataFrame(rows, "doc_id long, text string"), 12, size)
+    suffixes = [" ".join(words[i : i + 13]).encode() for i in range(len(words))]
+    sizes = np.bincount([bisect.bisect_right(borders, s) for s in suffixes], minlength=12)
+    assert borders == sorted(set(borders)) and len({b.count(b" ") for b in borders}) > 1
+    assert sizes.max() < 3 * len(suffixes) / 12
 
 
 def test_packing_round_trip(docs):
