@@ -89,6 +89,12 @@ def equal_windows(read: Suffixes, window: int) -> tuple[np.ndarray, np.ndarray]:
     return first, group.reshape(-1)
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The distinct hashes, sorted."""
+    hashes = np.sort(hashes)
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
+
+
 def _parts(hashes: np.ndarray, partitions: int) -> list[int]:
     """Where each partition's share of sorted hashes starts, and where the last ends."""
     place = ((hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
@@ -99,7 +105,7 @@ def _send_hashes(partitions: int, window: int):
     """A function that sends the distinct hashes of a shard to their partitions, as their lower halves."""
 
     def send(key: tuple, docs: pa.Table) -> pa.Table:
-        hashes = np.unique(read_suffixes(docs["text"], window).hashes)
+        hashes = distinct(read_suffixes(docs["text"], window).hashes)
         edges, halves = _parts(hashes, partitions), hashes.astype(np.uint32)
         parts = [p for p in range(partitions) if edges[p] < edges[p + 1]]
         return pa.table({
@@ -134,14 +140,16 @@ def _send_suffixes(partitions: int, borders: list[bytes], window: int):
     def send(docs: pa.Table, marks: pa.Table) -> pa.Table:
         read = read_suffixes(docs["text"], window)
         first, _ = equal_windows(read, window)
-        hashes = np.unique(read.hashes)
+        hashes = distinct(read.hashes)
         edges, shared = _parts(hashes, partitions), np.zeros(len(hashes), bool)
         for part, bits in zip(marks["part"].to_pylist(), marks["shared"].to_pylist()):
             a, b = edges[part], edges[part + 1]
             shared[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
         chosen = np.flatnonzero(shared[np.searchsorted(hashes, read.hashes[first])])
-        spelled = read.dictionary.take(pa.array(read.words)).cast(pa.large_binary()).to_pylist()
-        text, edge = b" ".join(spelled), np.cumsum([0, *(len(w) + 1 for w in spelled)])
+        lists = pa.LargeListArray.from_arrays([0, len(read.words)], read.dictionary.take(pa.array(read.words)))
+        text = pc.binary_join(lists, pa.scalar(" ", pa.large_string()))[0].as_buffer().to_pybytes()
+        lengths = pc.binary_length(read.dictionary).to_numpy(zero_copy_only=False)
+        edge = np.concatenate(([0], np.cumsum(lengths[read.words] + 1)))
         starts = read.starts[first[chosen]]
         suffixes = [text[a:b] for a, b in zip(edge[starts].tolist(), (edge[starts + window] - 1).tolist())]
         order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
