@@ -89,29 +89,37 @@ def equal_windows(read: Suffixes, window: int) -> tuple[np.ndarray, np.ndarray]:
     return first, group.reshape(-1)
 
 
-def distinct(hashes: np.ndarray) -> np.ndarray:
-    """The distinct hashes, sorted."""
-    hashes = np.sort(hashes)
-    return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
+def partition_keys(hashes: np.ndarray, partitions: int) -> np.ndarray:
+    """For each hash its partition, chosen by the lower half, and below that the upper half."""
+    part = (hashes & np.uint64(0xFFFFFFFF)) * np.uint64(partitions) >> np.uint64(32)
+    return part << np.uint64(32) | hashes >> np.uint64(32)
 
 
-def _parts(hashes: np.ndarray, partitions: int) -> list[int]:
-    """Where each partition's share of sorted hashes starts, and where the last ends."""
-    place = ((hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
-    return np.searchsorted(place, np.arange(partitions + 1)).tolist()
+def distinct(keys: np.ndarray, partitions: int) -> tuple[np.ndarray, list[int]]:
+    """The distinct keys, sorted, and where each partition starts and the last ends."""
+    keys = np.sort(keys)
+    if len(keys):
+        keys = keys[np.append(True, keys[1:] != keys[:-1])]
+    return keys, np.searchsorted(keys, np.arange(partitions + 1, dtype=np.uint64) << np.uint64(32)).tolist()
+
+
+def compress(data: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=3).compress(data, asbytes=True)
 
 
 def _send_hashes(partitions: int, window: int):
-    """A function that sends the distinct hashes of a shard to their partitions, as their lower halves."""
+    """A function that sends the distinct hashes of a shard to their partitions, as steps between their upper halves."""
 
     def send(key: tuple, docs: pa.Table) -> pa.Table:
-        hashes = distinct(read_suffixes(docs["text"], window).hashes)
-        edges, halves = _parts(hashes, partitions), hashes.astype(np.uint32)
+        keys, edges = distinct(partition_keys(read_suffixes(docs["text"], window).hashes, partitions), partitions)
+        halves = keys.astype(np.uint32)
         parts = [p for p in range(partitions) if edges[p] < edges[p + 1]]
+        steps = [np.diff(halves[edges[p] : edges[p + 1]], prepend=np.uint32(0)) for p in parts]
         return pa.table({
             "part": pa.array(parts, pa.int32()),
             "shard": pa.array([key[0].as_py()] * len(parts), pa.int32()),
-            "hashes": pa.array([halves[edges[p] : edges[p + 1]].tobytes() for p in parts], pa.binary()),
+            "n_hashes": pa.array(map(len, steps), pa.int32()),
+            "steps": pa.array([compress(s.tobytes()) for s in steps], pa.binary()),
         })
 
     return send
@@ -119,14 +127,15 @@ def _send_hashes(partitions: int, window: int):
 
 def _mark_shared(key: tuple, sent: pa.Table) -> pa.Table:
     """For each shard, one bit for each hash it sent: whether the hash came more than once."""
-    arrays = [np.frombuffer(h, np.uint32) for h in sent["hashes"].to_pylist()]
-    hashes = np.concatenate(arrays)
+    counts = sent["n_hashes"].to_pylist()
+    steps = [pa.decompress(s, 4 * n, codec="zstd", asbytes=True) for s, n in zip(sent["steps"].to_pylist(), counts)]
+    hashes = np.concatenate([np.cumsum(np.frombuffer(s, np.uint32), dtype=np.uint32) for s in steps])
     order = np.argsort(hashes)
     equal = hashes[order[1:]] == hashes[order[:-1]]
     shared = np.zeros(len(hashes), bool)
     shared[order[1:][equal]] = True
     shared[order[:-1][equal]] = True
-    edges = np.cumsum([0, *map(len, arrays)]).tolist()
+    edges = np.cumsum([0, *counts]).tolist()
     return pa.table({
         "shard": sent["shard"].cast(pa.int32()),
         "part": sent["part"].cast(pa.int32()),
@@ -140,12 +149,13 @@ def _send_suffixes(partitions: int, borders: list[bytes], window: int):
     def send(docs: pa.Table, marks: pa.Table) -> pa.Table:
         read = read_suffixes(docs["text"], window)
         first, _ = equal_windows(read, window)
-        hashes = distinct(read.hashes)
-        edges, shared = _parts(hashes, partitions), np.zeros(len(hashes), bool)
+        keys = partition_keys(read.hashes, partitions)
+        sent, edges = distinct(keys, partitions)
+        shared = np.zeros(len(sent), bool)
         for part, bits in zip(marks["part"].to_pylist(), marks["shared"].to_pylist()):
             a, b = edges[part], edges[part + 1]
             shared[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
-        chosen = np.flatnonzero(shared[np.searchsorted(hashes, read.hashes[first])])
+        chosen = np.flatnonzero(shared[np.searchsorted(sent, keys[first])])
         lists = pa.LargeListArray.from_arrays([0, len(read.words)], read.dictionary.take(pa.array(read.words)))
         text = pc.binary_join(lists, pa.scalar(" ", pa.large_string()))[0].as_buffer().to_pybytes()
         lengths = pc.binary_length(read.dictionary).to_numpy(zero_copy_only=False)
@@ -162,7 +172,7 @@ def _send_suffixes(partitions: int, borders: list[bytes], window: int):
             "subtree": pa.array([tree for tree, _, _ in rows], pa.int32()),
             "shard": pa.array([shard] * len(rows), pa.int32()),
             "n_bytes": pa.array(map(len, joined), pa.int64()),
-            "suffixes": pa.array([pa.compress(j, codec="zstd", asbytes=True) for j in joined], pa.binary()),
+            "suffixes": pa.array([compress(j) for j in joined], pa.binary()),
             "numbers": pa.array([chosen[a:b].tobytes() for _, a, b in rows], pa.binary()),
         })
 
@@ -269,7 +279,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     placed = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("place"), "text").withColumn("shard", shard("place"))
     shared = (
         placed.groupBy("shard")
-        .applyInArrow(_send_hashes(partitions, window), "part int, shard int, hashes binary")
+        .applyInArrow(_send_hashes(partitions, window), "part int, shard int, n_hashes int, steps binary")
         .groupBy("part")
         .applyInArrow(_mark_shared, "shard int, part int, shared binary")
     )
