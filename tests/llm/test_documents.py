@@ -279,3 +279,41 @@ def test_factorised_score_equals_all_pairs():
     x = draw.normal(size=6)
     raw = 0.1 + machine.weights @ x + sum(x[i] * x[j] * machine.vectors[i] @ machine.vectors[j] for j in range(6) for i in range(j))
     assert machine.score(np.arange(6), x) == pytest.approx(1 / (1 + np.exp(-raw)))
+
+
+def test_languages_match_plain_out_of_place_distances(spark):
+    def profile(texts: list[str]) -> list[int]:
+        counts: dict = {}
+        for text in texts:
+            for word in "".join(c.lower()[0] if c.isalpha() else " " for c in text).split(" "):
+                for gram in [f" {word} "[i : i + n] for n in (1, 2, 3) for i in range(len(word) + 3 - n)] if word else ():
+                    if gram != " ":
+                        code = sum(ord(c) << 21 * k for k, c in enumerate(reversed(gram)))
+                        counts[code] = counts.get(code, 0) + 1
+        return sorted(counts, key=lambda g: (-counts[g], g))[:size]
+
+    size, draw = 60, random.Random(8)
+    letters = {"x": "aaabcdeé", "y": "aabbcdfß", "z": "ΑΒγδ abc"}
+    rows = [(i, "".join(draw.choices(letters[lang] + " 1", k=80)), lang) for i in range(30) for lang in letters]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    profiles = {lang: profile([t for _, t, name in rows if name == lang]) for lang in letters}
+    learned = language.learn_profiles(docs, size)
+    assert {lang: codes.tolist() for lang, codes in learned.items()} == profiles
+
+    predict = language.predictor(learned, size)
+    for row in docs.select("text", predict("text").alias("found")).collect():
+        own = profile([row.text])
+        distance = {lang: sum(abs(p.index(g) - i) if g in p else size for i, g in enumerate(own)) for lang, p in profiles.items()}
+        best = min(sorted(distance), key=distance.get)
+        assert row.found.lang_pred == best and row.found.score == pytest.approx(1 - distance[best] / (size * len(own)))
+
+
+def test_quality_of_odd_rows(docs, spark):
+    """Labels that are null or repeated, or belong to no document, do no harm."""
+    marks = [(i, i % 2) for i in range(14)] + [(3, 1), (4, None), (None, 1), (99, 0)]
+    labels = spark.createDataFrame(marks, "doc_id long, quality int")
+    found = quality.score_quality(docs, labels).collect()
+    assert sorted(str(r.doc_id) for r in found) == sorted(str(r[0]) for r in made_up_documents())
+    scores = {r.doc_id: r.score for r in found}
+    assert scores[5] == scores[6] and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in found)
+    assert len({r.score for r in found if r.doc_id == 0}) == 1 and not any(r.held_out for r in found if r.doc_id is None)
