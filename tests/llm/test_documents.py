@@ -317,3 +317,38 @@ def test_quality_of_odd_rows(docs, spark):
     scores = {r.doc_id: r.score for r in found}
     assert scores[5] == scores[6] and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in found)
     assert len({r.score for r in found if r.doc_id == 0}) == 1 and not any(r.held_out for r in found if r.doc_id is None)
+
+
+def test_random_strings_match_plain_likelihoods(spark):
+    """Made-up keys and identifiers; every model span is found again in plain Python."""
+    draw = random.Random(9)
+    key = lambda n: "".join(draw.choices(secrets.ALPHABET, k=n))
+    name = lambda: "_".join(draw.choices(["customer", "order", "total", "value", "index", "buffer", "reader"], k=4))
+    texts = [f"é {name()} {'token=' + key(40) if i % 20 else key(26)} {name()}, {'-' * 30}" for i in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    pairs, strings = {True: {}, False: {}}, {True: set(), False: set()}
+    patterns = [(re.compile(p), group, least) for p, group, least in secrets.PATTERNS.values()]
+    for text in texts:
+        values = [m[group] for p, group, _ in patterns for m in p.finditer(text)]
+        strings[True] |= {v for v in values if re.fullmatch("[A-Za-z0-9+/_=-]{12,}", v)}
+        strings[False] |= {s for s in re.findall(secrets.ORDINARY, text) if not any(v in s for v in values)}
+    for label, found in strings.items():
+        for string in found:
+            for pair in zip(string, string[1:]):
+                pairs[label][pair] = pairs[label].get(pair, 0) + 1
+    chance = {label: secrets._transitions([[n.get((a, b), 0) for b in secrets.ALPHABET] for a in secrets.ALPHABET]) for label, n in pairs.items()}
+    at = secrets.ALPHABET.index
+    ratio = lambda s: sum(np.log(chance[True][at(a)][at(b)] / chance[False][at(a)][at(b)]) for a, b in zip(s, s[1:])) / (len(s) - 1)
+
+    spans = {r.doc_id: r.spans.split(",") if r.spans else [] for r in secrets.secret_digest(docs).collect()}
+    total = 0
+    for i, text in enumerate(texts):
+        base = [m.span() for p, group, least in patterns for m in p.finditer(text) if len(m[group]) >= least]
+        expected = [
+            f"random:{m.start()}:{m.end()}" for m in re.finditer(secrets.CANDIDATE, text)
+            if not any(a < m.end() and b > m.start() for a, b in base) and len(set(m[0])) >= secrets.LEAST_CHARACTERS and ratio(m[0]) > secrets.THRESHOLD
+        ]
+        assert [s for s in spans[i] if s.startswith("random")] == expected
+        total += len(expected)
+    assert total
