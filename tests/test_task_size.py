@@ -1,5 +1,6 @@
 """Work stays spread over tasks, so that what one task holds in memory does not grow with the extracts."""
 
+from procura.operators import documents as D
 from procura.plans import prepare
 from procura.sources.extracts import load_extracts
 
@@ -11,3 +12,9 @@ def tasks(df):
 def test_order_lines_stay_spread(spark, small):
     every = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert tasks(prepare.received_order_lines(load_extracts(spark, small))) == every
+
+
+def test_order_values_stay_spread(spark, small):
+    ex = load_extracts(spark, small)
+    every = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tasks(D.order_values(D.valued_items(ex.po_item))) == every
