@@ -1,6 +1,7 @@
 """Work stays spread over tasks, so that what one task holds in memory does not grow with the extracts."""
 
 from procura.operators import documents as D
+from procura.operators.flow import flow_of
 from procura.plans import prepare
 from procura.sources.extracts import load_extracts
 
@@ -18,3 +19,14 @@ def test_order_values_stay_spread(spark, small):
     ex = load_extracts(spark, small)
     every = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert tasks(D.order_values(D.valued_items(ex.po_item))) == every
+
+
+def test_flow_lines_stay_spread(spark, small):
+    every = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Small extracts would be broadcast, large ones are not.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert tasks(flow_of(load_extracts(spark, small))) == every
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
