@@ -48,6 +48,9 @@ def lead_time_predictions(ex: Extracts, split: dt.date = LEAD_TIME_SPLIT, holdou
     still unexplained for its lines.  The last ``holdout_months`` of the
     training period decide; an addition stays only where it lowers the error
     there.
+
+    The additions, one row per value at most, are broadcast.  So the lines are
+    shuffled once, by order, and a plant or month with many lines stays spread.
     """
     shared_folder(ex.spark)
     lines = D.flow_lines(ex.po_header, ex.po_item, ex.goods_receipt).filter(F.col("gr_date").isNotNull())
@@ -69,10 +72,10 @@ def lead_time_predictions(ex: Extracts, split: dt.date = LEAD_TIME_SPLIT, holdou
         learned = learned.filter((F.col("n") >= min_lines) & (F.col("more") != 0)).select("value", "more")
         better = F.sum(F.abs(left) - F.abs(left - F.col("more"))) > 0
         kept = (
-            rows.filter(training & ~early).withColumn("value", value).join(learned, "value")
+            rows.filter(training & ~early).withColumn("value", value).join(F.broadcast(learned), "value")
             .groupBy("value", "more").agg(better.alias("better")).filter("better").drop("better")
         )
-        rows = rows.withColumn("value", value).join(kept, "value", "left").withColumn(
+        rows = rows.withColumn("value", value).join(F.broadcast(kept), "value", "left").withColumn(
             "predicted", F.col("predicted") + F.coalesce("more", F.lit(0.0))
         ).drop("value", "more").checkpoint()
     return rows.filter(~training).select(

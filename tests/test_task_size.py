@@ -2,7 +2,7 @@
 
 from procura.operators import documents as D
 from procura.operators.flow import flow_of
-from procura.plans import prepare
+from procura.plans import models, prepare
 from procura.sources.extracts import load_extracts
 
 
@@ -30,3 +30,8 @@ def test_flow_lines_stay_spread(spark, small):
         assert tasks(flow_of(load_extracts(spark, small))) == every
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_delivered_lines_stay_spread_while_lead_times_are_learned(spark, small):
+    every = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tasks(models.lead_time_predictions(load_extracts(spark, small))) >= every
