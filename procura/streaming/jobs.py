@@ -248,8 +248,9 @@ def vendor_spend_job(spark: SparkSession, landing: str, po_item: DataFrame, tabl
             F.sum("spend").cast(MONEY_TOTAL).alias("spend"), F.sum("n_pos").cast("long").alias("n_pos")
         )
         stamp = {"batch": F.lit(batch_id).cast("long"), "run": F.lit(tables.new_run())}
-        # One file, at most one row per vendor: it appears whole or not at all.
-        tables.add_rows(changes.withColumns(stamp).coalesce(1), f"{table_root}/changes")
+        # One file, at most one row per vendor: it appears whole or not at all.  The
+        # sums are spread over all tasks; only their results come together.
+        tables.add_rows(changes.withColumns(stamp).repartition(1), f"{table_root}/changes")
 
     return _start(versions, checkpoint, trigger_once, mode="update", foreach_batch=write)
 

@@ -1,9 +1,14 @@
 """Work stays spread over tasks, so that what one task holds in memory does not grow with the extracts."""
 
+from contextlib import redirect_stdout
+from io import StringIO
+
 from procura.operators import documents as D
 from procura.operators.flow import flow_of
 from procura.plans import models, prepare
+from procura.sources import tables
 from procura.sources.extracts import load_extracts
+from procura.streaming import jobs
 
 
 def tasks(df):
@@ -35,3 +40,17 @@ def test_flow_lines_stay_spread(spark, small):
 def test_delivered_lines_stay_spread_while_lead_times_are_learned(spark, small):
     every = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert tasks(models.lead_time_predictions(load_extracts(spark, small))) >= every
+
+
+def test_vendor_sums_are_not_all_made_in_one_task(spark, small, monkeypatch):
+    plans = StringIO()
+
+    def add_rows(df, folder, *split_by):
+        with redirect_stdout(plans):
+            df.explain()
+        return write(df, folder, *split_by)
+
+    write = tables.add_rows
+    monkeypatch.setattr(tables, "add_rows", add_rows)
+    jobs.streaming_vendor_spend(spark, small)
+    assert "HashAggregate" in plans.getvalue() and "Coalesce" not in plans.getvalue()
