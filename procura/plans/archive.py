@@ -18,30 +18,31 @@ from procura.sources.extracts import Extracts, load_extracts
 TABLES = ("po_header", "po_item", "goods_receipt", "invoice_header", "payment")
 
 
-def order_rows(ex: Extracts) -> dict[str, DataFrame]:
-    """The distinct rows of each document table; payments carry the ``po_id`` of their invoice."""
-    rows = {name: getattr(ex, name).distinct() for name in TABLES}
+def documents(ex: Extracts) -> dict[str, DataFrame]:
+    """The rows of each document table, copies included; payments carry the ``po_id`` of their invoice."""
     of_invoice = D.unique_invoices(ex.invoice_header, "po_id").filter("po_id is not null")
-    paying = rows["payment"].filter("invoice_id is not null").join(of_invoice, "invoice_id", "left")
-    rows["payment"] = paying.unionByName(rows["payment"].filter("invoice_id is null"), allowMissingColumns=True)
-    return rows
+    paying = ex.payment.filter("invoice_id is not null").join(of_invoice, "invoice_id", "left")
+    payments = paying.unionByName(ex.payment.filter("invoice_id is null"), allowMissingColumns=True)
+    return {name: getattr(ex, name) for name in TABLES} | {"payment": payments}
 
 
 def holdups(ex: Extracts) -> DataFrame:
-    """Per order what holds back its archiving (null when nothing does) and how many rows it has."""
-    rows = order_rows(ex)
+    """Per order what holds back its archiving (null when nothing does) and how many rows it has.
+
+    Each table is shuffled by order once, for removing copies, counting and joining alike.
+    """
+    rows = {name: D.by_order(table).distinct() for name, table in documents(ex).items()}
     line = ["po_id", "item_no"]
     signed = F.when(F.col("movement_type") == "101", F.col("quantity")).when(F.col("movement_type") == "102", -F.col("quantity"))
     received = rows["goods_receipt"].groupBy(*line).agg(F.sum(signed).alias("received"))
     short = F.coalesce("received", F.lit(0)) < F.coalesce("quantity", F.lit(0))
     lines = rows["po_item"].join(received, line, "left").groupBy("po_id").agg(F.max(short).alias("short"))
     unpaid = F.coalesce("paid", F.lit(0)) != F.col("invoice_amount")
-    billed = D.unique_invoices(ex.invoice_header, "po_id", "invoice_amount").filter("po_id is not null")
-    bills = billed.join(paid_per_invoice(ex.payment), "invoice_id", "left").groupBy("po_id").agg(F.max(unpaid).alias("unpaid"))
+    bills = rows["invoice_header"].select("po_id", "invoice_id", "invoice_amount").join(paid_per_invoice(ex.payment), "invoice_id", "left").groupBy("po_id").agg(F.max(unpaid).alias("unpaid"))
 
-    orders = D.current_headers(ex.po_header).select("po_id", "order_date").join(lines, "po_id", "left").join(bills, "po_id", "left")
+    orders = D.current_headers(rows["po_header"]).select("po_id", "order_date").join(lines, "po_id", "left").join(bills, "po_id", "left")
     for name, table in rows.items():
-        counted = table.filter("po_id is not null").groupBy("po_id").agg(F.count(F.lit(1)).alias(f"n_{name}"))
+        counted = table.groupBy("po_id").agg(F.count(F.lit(1)).alias(f"n_{name}"))
         orders = orders.join(counted, "po_id", "left")
     reason = F.when(F.col("short"), "not_received").when(F.col("unpaid").isNull(), "not_invoiced").when(F.col("unpaid"), "not_paid")
     n_rows = sum((F.coalesce(f"n_{name}", F.lit(0)) for name in TABLES), F.lit(0).cast("long"))
@@ -51,9 +52,11 @@ def holdups(ex: Extracts) -> DataFrame:
 def write_archive(ex: Extracts, orders: DataFrame, root: str) -> None:
     """Write every row of the five tables once below ``root``: in ``place=archive`` by order year, or in ``place=remaining``."""
     finished = orders.filter("holdup is null").select("po_id", F.year("order_date").alias("order_year"))
-    for name, rows in order_rows(ex).items():
+    for name, rows in documents(ex).items():
         place = F.when(F.col("order_year").isNotNull(), "archive").otherwise("remaining")
-        placed = D.with_order_facts(rows, finished).withColumn("place", place)
+        of_orders = D.by_order(rows).distinct().join(finished, "po_id", "left")
+        others = rows.filter("po_id is null").distinct()
+        placed = of_orders.unionByName(others, allowMissingColumns=True).withColumn("place", place)
         kept = placed.drop("po_id") if name == "payment" else placed
         kept.write.partitionBy("place", "order_year").parquet(f"{root}/{name}")
 

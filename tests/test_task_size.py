@@ -5,7 +5,7 @@ from io import StringIO
 
 from procura.operators import documents as D
 from procura.operators.flow import flow_of
-from procura.plans import models, prepare
+from procura.plans import archive, models, prepare
 from procura.sources import tables
 from procura.sources.extracts import load_extracts
 from procura.streaming import jobs
@@ -54,3 +54,8 @@ def test_vendor_sums_are_not_all_made_in_one_task(spark, small, monkeypatch):
     monkeypatch.setattr(tables, "add_rows", add_rows)
     jobs.streaming_vendor_spend(spark, small)
     assert "HashAggregate" in plans.getvalue() and "Coalesce" not in plans.getvalue()
+
+
+def test_orders_stay_spread_while_their_documents_are_checked(spark, small):
+    every = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tasks(archive.holdups(load_extracts(spark, small))) == every
