@@ -316,22 +316,28 @@ def anomaly_scores(ex: Extracts) -> DataFrame:
     from the same vendor's usual share.  Invoices without an order, billed
     by another vendor than the order's, or dated before any receipt add a
     fixed penalty each.  ``score`` is the sum.
+
+    Orders are valued before invoices are joined to them, with a checkpoint in
+    between.  Otherwise one task would hold the hash tables and sorts of both
+    steps at once.  A second checkpoint keeps the joined invoices, which the
+    medians, the spreads and the scores all read.
     """
-    hv = D.headers_with_values(ex.po_header, ex.po_item).select(
+    shared_folder(ex.spark)
+    orders = D.headers_with_values(ex.po_header, ex.po_item).select(
         "po_id", F.col("vendor_id").alias("order_vendor"), "po_value", F.lit(True).alias("_has_order")
-    )
+    ).checkpoint()
     first_receipt = ex.goods_receipt.filter(F.col("movement_type") == "101").groupBy("po_id").agg(
         F.min("receipt_date").alias("_first_receipt")
     )
     inv = D.unique_invoices(ex.invoice_header, "po_id", "vendor_id", "invoice_date", "invoice_amount")
-    base = D.with_order_facts(inv, hv, first_receipt).select(
+    base = D.with_order_facts(inv, D.spread(orders, "po_id"), first_receipt).select(
         "invoice_id", "po_id", "vendor_id", "invoice_amount", "po_value",
         F.when(F.col("po_value") != 0, F.col("invoice_amount").cast("double") / F.col("po_value").cast("double")).alias("amount_ratio"),
         F.datediff("invoice_date", "_first_receipt").alias("days_after_receipt"),
         F.col("_has_order").isNull().alias("_no_order"),
         (F.col("vendor_id").isNotNull() & F.col("order_vendor").isNotNull() & (F.col("vendor_id") != F.col("order_vendor"))).alias("vendor_mismatch"),
         (F.col("invoice_date") < F.col("_first_receipt")).alias("_before_receipt"),
-    )
+    ).checkpoint()
     stats = base.agg(
         _median("amount_ratio").alias("ratio_med"), _median("days_after_receipt").alias("days_med")
     ).first()

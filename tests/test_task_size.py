@@ -3,6 +3,7 @@
 from contextlib import redirect_stdout
 from io import StringIO
 
+import fixtures as fx
 from procura.operators import documents as D
 from procura.operators.flow import flow_of
 from procura.plans import archive, models, prepare
@@ -59,3 +60,25 @@ def test_vendor_sums_are_not_all_made_in_one_task(spark, small, monkeypatch):
 def test_orders_stay_spread_while_their_documents_are_checked(spark, small):
     every = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert tasks(archive.holdups(load_extracts(spark, small))) == every
+
+
+def test_no_task_values_orders_and_joins_invoices_at_once(spark, monkeypatch):
+    plans = []
+
+    def plan(df):
+        with redirect_stdout(StringIO()) as text:
+            df.explain()
+        plans.append(text.getvalue())
+
+    def checkpoint(df, *args, **kwargs):
+        plan(df)
+        return keep(df, *args, **kwargs)
+
+    frame = type(spark.range(0))
+    keep = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", checkpoint)
+    scores = models.anomaly_scores(fx.extracts(spark))
+    plan(scores)
+    assert sum("unit_price" in text for text in plans) == 1
+    assert not any("unit_price" in text and "invoice_id" in text for text in plans)
+    assert {row.invoice_id for row in scores.collect()} == {901, 903}
